@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.analyses.precursors import pre_failure_windows
+from spindlewatch.evaluation.reports import BY_MODEL, held_out_metrics
+from spindlewatch.evaluation.scores import score_counts
 from spindlewatch.evaluation.thresholds import STANDARD_COSTS, Costs
 from spindlewatch.functions.labels import type_at
 from spindlewatch.functions.numeric import rounded
@@ -15,6 +17,7 @@ from spindlewatch.operators.ordered import OrderedRows
 from spindlewatch.operators.quality import request_violations
 from spindlewatch.schema import LABEL, SENSORS
 from spindlewatch.session import checkpointed
+from spindlewatch.sources.storage import small_table
 
 # The sensor offsets at full drift: a weakening cooling system and a stiffening drive.
 DRIFT_OFFSETS = {"air_temp_k": 5.0, "torque_nm": 15.0}
@@ -55,6 +58,15 @@ def with_anomalies(readings: DataFrame, autoencoder: Bundle) -> DataFrame:
     return scored.withColumn("anomaly", F.expr("int(error >= threshold)"))
 
 
+def model_metrics(readings: DataFrame, bundles: Sequence[Bundle], costs: Costs = STANDARD_COSTS) -> DataFrame:
+    """Each model judged on labelled readings at its stored threshold. All models share one scan."""
+    outcomes = [F.struct(F.lit(bundle.model).alias("model"), bundle.score().alias("score")) for bundle in bundles]
+    scores = readings.select(F.col(LABEL).alias("label"), F.array(outcomes).alias("outcomes"))
+    records = ({"model": bundle.model, "threshold": bundle.threshold} for bundle in bundles)
+    thresholds = small_table(readings.sparkSession, records, "model string, threshold double")
+    return held_out_metrics(score_counts(scores.select("label", F.inline("outcomes")), BY_MODEL), thresholds, costs)
+
+
 def drift_sensitivity(
     readings: DataFrame, autoencoder: Bundle, offsets: Mapping[str, float] = DRIFT_OFFSETS, steps: int = DRIFT_STEPS
 ) -> DataFrame:

@@ -37,8 +37,8 @@ def valid_rows(feed: DataFrame) -> DataFrame:
 
 def accepted_rows(feed: DataFrame) -> DataFrame:
     """Per ``udi``, the valid row that arrived first. Every task thins out its own repeats before the shuffle."""
-    firsts = valid_rows(feed).groupBy("udi").agg(F.min_by(F.struct(feed.drop("udi").columns), "arrival_id").alias("row"))
-    return firsts.select("udi", "row.*").select(*feed.columns)
+    first = F.min_by(F.struct(feed.drop("udi").columns), "arrival_id")
+    return valid_rows(feed).groupBy("udi").agg(first.alias("row")).select("udi", "row.*").select(*feed.columns)
 
 
 def rejected_rows(feed: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def with_split(
         held_out = nearest_whole(test * count)
         return [held_out, nearest_whole(validation * (count - held_out))]
 
-    return rows.withColumn("split", F.get(F.lit(["test", "validation", "train"]), _deal(rows, sizes, draw("split", seed))))
+    part = _deal(rows, sizes, draw("split", seed))
+    return rows.withColumn("split", F.get(F.lit(["test", "validation", "train"]), part))
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

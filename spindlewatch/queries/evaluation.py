@@ -104,6 +104,13 @@ def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.reliability_bins(score_counts(test, BY_MODEL), BY_MODEL)
 
 
+def calibration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's reliability bins on the test rows, before and after calibration."""
+    validation, test = _splits(spark, data_dir)
+    knots = calibration.fit_isotonic(score_counts(validation, BY_MODEL), BY_MODEL)
+    return calibration.calibration_effect(calibration.calibrate(test, knots, BY_MODEL), BY_MODEL)
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of each model's test scores for healthy and for failed readings, in 60 bins."""
     _, test = _splits(spark, data_dir)

@@ -34,6 +34,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return Folder.fresh(spark, "split").write_all(tables)["split_assignments"]
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, failures and failure rate of the train, validation and test splits."""
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return sampling.split_summary(sampling.with_split(readings, validation=sampling.VALIDATION_SHARE))
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's fold out of three, even within each label."""
     return sampling.with_folds(read_table(spark, data_dir, "sensor_readings").select("udi", LABEL))

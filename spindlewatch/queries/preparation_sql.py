@@ -19,6 +19,17 @@ MODEL_INPUT_FEATURES = f"""
 SELECT *, {ALL_MEASURES} FROM (SELECT DISTINCT request_id, type, {_FINITE_SENSORS} FROM scoring_requests)
 """
 
+SPLIT_SUMMARY = """
+WITH sizes AS (
+    SELECT machine_failure, round(count(*) / 5) AS test, round((count(*) - test) / 5) AS validation,
+           count(*) - test - validation AS train
+    FROM sensor_readings GROUP BY machine_failure
+)
+SELECT split, sum(size)::BIGINT AS "rows", sum(size * machine_failure)::BIGINT AS failures,
+       failures / "rows" AS failure_rate
+FROM sizes UNPIVOT (size FOR split IN (test, validation, train)) WHERE size > 0 GROUP BY split
+"""
+
 CLASS_BALANCE_WEIGHTS = """
 SELECT machine_failure, count(*) AS readings, count(*) / sum(count(*)) OVER () AS class_share,
        avg(count(*)) OVER () / count(*) AS class_weight

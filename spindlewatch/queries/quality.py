@@ -12,6 +12,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.constraint_violations(read_table(spark, data_dir, "reading_feed"))
 
 
+def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows that a full load would put in quarantine, each with the rules it breaks."""
+    feed = read_table(spark, data_dir, "reading_feed")
+    return quality.rejected_rows(feed, quality.accepted_rows(feed))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed values that would break a unique key, with plain repeats told from conflicts."""
     return quality.duplicate_keys(read_table(spark, data_dir, "reading_feed"))

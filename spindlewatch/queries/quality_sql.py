@@ -1,6 +1,6 @@
 """What the queries of ``quality`` return, in DuckDB SQL."""
 
-from spindlewatch.queries.shared_sql import FLAGS, IS_VALID, READING, REQUEST_FAULTS, events_of
+from spindlewatch.queries.shared_sql import ACCEPTED_FEED, FLAGS, IS_VALID, READING, REQUEST_FAULTS, events_of
 from spindlewatch.schema import FEED_SCHEMA, READING_SCHEMA
 
 _COLUMNS = {
@@ -24,6 +24,12 @@ CONSTRAINT_VIOLATIONS = "\nUNION ALL ".join(
     for rule, broken in _BROKEN.items()
 )
 
+_ROW_FAULTS = ", ".join(f"if({broken}, '{rule}', NULL)" for rule, broken in _BROKEN.items() if rule != "unique:udi")
+REJECTED_FEED_ROWS = f"""
+SELECT *, if({IS_VALID}, 'unique:udi', concat_ws(',', {_ROW_FAULTS})) AS reason
+FROM reading_feed ANTI JOIN {ACCEPTED_FEED} USING (arrival_id)
+"""
+
 DUPLICATE_KEYS = f"""
 FROM (
     SELECT 'reading' AS key_name, udi::VARCHAR AS key_value, count(*) AS occurrences,

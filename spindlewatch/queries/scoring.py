@@ -8,10 +8,11 @@ from spindlewatch.evaluation.thresholds import percentile_thresholds
 from spindlewatch.models import importance, scoring, shapley
 from spindlewatch.models.bundle import Bundle, load_bundles
 from spindlewatch.models.inputs import AUTOENCODER
+from spindlewatch.operators.profiling import histogram
 from spindlewatch.plans.anomaly import EXPLAINED_READINGS
 from spindlewatch.plans.verdicts import RELEASED_CLASSIFIER, answer_requests, released_models
 from spindlewatch.schema import LABEL
-from spindlewatch.session import spread
+from spindlewatch.session import checkpointed, spread
 from spindlewatch.sources.storage import Folder, read_table
 
 
@@ -40,6 +41,18 @@ def reconstruction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("udi", "product_id", LABEL, "error", "threshold", "anomaly")
 
 
+def stored_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the released models still hold up: errors, cost, rates and areas on all labelled readings."""
+    models = released_models(read_table(spark, data_dir, "model_bundles"))
+    return scoring.model_metrics(spread(_readings(spark, data_dir)), models)
+
+
+def anomaly_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density of the reconstruction error for healthy and for failed readings, in 60 bins."""
+    errors, _ = _errors(spark, data_dir)
+    return histogram(checkpointed(errors.select(LABEL, "error")), "error", [LABEL])
+
+
 def anomaly_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of each error percentile from 80 to 99 as the alarm threshold, and the cheapest."""
     errors, _ = _errors(spark, data_dir)

@@ -1,6 +1,7 @@
 """What the queries of ``scoring`` return, in DuckDB SQL that evaluates the stored models by itself."""
 
 from spindlewatch.queries.analyses_sql import PRE_FAILURE_WINDOWS
+from spindlewatch.queries.evaluation_sql import CONFUSION, areas_of, histogram_of
 from spindlewatch.queries.shared_sql import ALL_MEASURES, REQUEST_FAULTS, SENSORS, each, rounded
 
 _NUMBERS = f"{SENSORS}, temp_diff_k, power_kw, wear_rate, temp_ratio, torque_per_rpm, temp_x_speed, torque_x_wear"
@@ -69,7 +70,8 @@ def _forest(rows: str, key: str) -> str:
         SELECT id, x, tree_no, if(x[input_no + 1] <= cut, low, high)
         FROM walk JOIN nodes USING (tree_no, place) WHERE probability IS NULL
     )
-    SELECT id, avg(probability) AS score FROM walk JOIN nodes USING (tree_no, place) GROUP BY id
+    SELECT id, sum(probability ORDER BY tree_no) / count(probability) AS score
+    FROM walk JOIN nodes USING (tree_no, place) GROUP BY id
 )"""
 
 
@@ -77,8 +79,11 @@ def _threshold(model: str) -> str:
     return f"(SELECT threshold FROM model_bundles WHERE model = '{model}')"
 
 
-def _verdict(model: str, scores: str, names: str) -> str:
-    limit = _threshold(model)
+_MODELS = {"forest": _forest, "network": _network, "autoencoder": _error}
+
+
+def _verdict(model: str, names: str) -> str:
+    limit, scores = _threshold(model), _MODELS[model]("allowed", "request_id")
     return f"(SELECT id, score, {limit}, (score >= {limit})::INT FROM {scores}) {model}(request_id, {names})"
 
 
@@ -86,12 +91,22 @@ SCORE_REQUESTS = f"""
 WITH asked AS (SELECT DISTINCT *, list_count({REQUEST_FAULTS}) = 0 AS accepted FROM scoring_requests),
      allowed AS (FROM asked WHERE accepted)
 FROM (SELECT request_id, accepted FROM asked)
-LEFT JOIN {_verdict("forest", _forest("allowed", "request_id"), "forest_probability, forest_threshold, forest_prediction")}
-USING (request_id)
-LEFT JOIN {_verdict("network", _network("allowed", "request_id"), "network_probability, network_threshold, network_prediction")}
-USING (request_id)
-LEFT JOIN {_verdict("autoencoder", _error("allowed", "request_id"), "anomaly_score, anomaly_threshold, anomaly")}
-USING (request_id)
+LEFT JOIN {_verdict("forest", "forest_probability, forest_threshold, forest_prediction")} USING (request_id)
+LEFT JOIN {_verdict("network", "network_probability, network_threshold, network_prediction")} USING (request_id)
+LEFT JOIN {_verdict("autoencoder", "anomaly_score, anomaly_threshold, anomaly")} USING (request_id)
+"""
+
+_ALL_SCORES = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, {_threshold(model)} AS threshold, id, score FROM {scores('sensor_readings', 'udi')}"
+    for model, scores in _MODELS.items()
+)
+STORED_MODEL_METRICS = f"""
+WITH scored AS (
+    SELECT model, threshold, score, machine_failure AS label FROM ({_ALL_SCORES}) JOIN sensor_readings ON id = udi
+)
+SELECT model, threshold, {CONFUSION},
+       false_negatives / nullif(false_negatives + true_positives, 0) AS false_negative_rate, roc_auc, pr_auc
+FROM scored JOIN ({areas_of("scored", "model")}) USING (model) GROUP BY model, threshold, roc_auc, pr_auc
 """
 
 RECONSTRUCTION_ERRORS = f"""
@@ -100,6 +115,10 @@ SELECT udi, product_id, machine_failure, score AS error, {_threshold("autoencode
 FROM sensor_readings JOIN {_error("sensor_readings", "udi")} ON id = udi
 """
 
+ANOMALY_ERROR_HISTOGRAM = histogram_of(
+    f"(SELECT machine_failure, error AS score FROM ({RECONSTRUCTION_ERRORS}))", "machine_failure"
+)
+
 ANOMALY_THRESHOLD_SEARCH = f"""
 WITH errors AS ({RECONSTRUCTION_ERRORS}), levels AS (
     SELECT unnest(range(80, 100))::INT AS pct,

@@ -20,6 +20,10 @@ def build_session(app_name: str = "spindlewatch", settings: dict[str, str] | Non
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # The request stream remembers every request, which is more than fits on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         # Recording a Python call site for every expression slows down building wide projections.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

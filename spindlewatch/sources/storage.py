@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
     """A handful of records, such as model settings, as a local relation that needs no Python worker."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema).coalesce(1)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ of them has a watermark.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from spindlewatch.models.bundle import Bundle
 from spindlewatch.models.scoring import verdicts
@@ -21,7 +21,7 @@ from spindlewatch.sources.storage import Folder
 
 def ingest_exports(landing: str, output: Folder, interval: str | None = None) -> list[StreamingQuery]:
     """Append each landed CSV export once to the tables ``cleaned`` and ``malformed_lines``."""
-    lines = read_exports(output.spark.readStream, landing)
+    lines = read_exports(_landed_files(output), landing)
     return [
         _append(cleaned_readings(lines), output, "cleaned", interval),
         _append(malformed_lines(lines), output, "malformed_lines", interval),
@@ -38,7 +38,7 @@ def ingest_feed(landing: str, warehouse: Warehouse, interval: str | None = None)
     def insert(batch: DataFrame, _batch_id: int) -> None:
         warehouse.append(batch)
 
-    feed = warehouse.folder.spark.readStream.schema(FEED_SCHEMA).parquet(landing)
+    feed = _landed_files(warehouse.folder).schema(FEED_SCHEMA).parquet(landing)
     return [_start(feed.writeStream.foreachBatch(insert), warehouse.folder, "feed", interval)]
 
 
@@ -46,7 +46,7 @@ def answer_request_stream(
     landing: str, models: Sequence[Bundle], output: Folder, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append one row per landed request to the table ``verdicts``. The state holds one key per request."""
-    requests = output.spark.readStream.schema(REQUEST_SCHEMA).parquet(landing)
+    requests = _landed_files(output).schema(REQUEST_SCHEMA).parquet(landing)
     return [_append(verdicts(requests.dropDuplicates(["request_id"]), models), output, "verdicts", interval)]
 
 
@@ -61,6 +61,11 @@ def await_all(streams: Iterable[StreamingQuery]) -> None:
             stream.stop()
 
 
+def _landed_files(folder: Folder) -> DataStreamReader:
+    """By default Spark would pass over a file that lands with a modification time more than a week old."""
+    return folder.spark.readStream.option("maxFileAge", "36500d")
+
+
 def _append(rows: DataFrame, output: Folder, table: str, interval: str | None) -> StreamingQuery:
     return _start(rows.writeStream.format("parquet").option("path", output.path_of(table)), output, table, interval)
 
