@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spindlewatch.evaluation.ranking import ranking_metrics
 from spindlewatch.evaluation.thresholds import STANDARD_COSTS, Costs, best_threshold, confusion, threshold_sweep
 from spindlewatch.functions.labels import column_prefix
+from spindlewatch.operators.totals import attach
 
 BY_MODEL = ["model"]
 
@@ -47,7 +48,7 @@ def held_out_metrics(
     """
     alarm = "score > threshold" if strict else "score >= threshold"
     return (
-        confusion(counts.join(thresholds, BY_MODEL), ["model", "threshold"], alarm, costs)
+        confusion(attach(counts, thresholds, BY_MODEL), ["model", "threshold"], alarm, costs)
         .withColumn("false_negative_rate", F.expr("try_divide(false_negatives, false_negatives + true_positives)"))
         .join(ranking_metrics(counts, BY_MODEL).select("model", "roc_auc", "pr_auc"), BY_MODEL)
     )
@@ -55,7 +56,7 @@ def held_out_metrics(
 
 def per_class_report(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per model: precision, recall, F1 and support of both classes, the accuracy and both averages."""
-    cells = confusion(scores.join(thresholds, BY_MODEL), BY_MODEL, "score >= threshold")
+    cells = confusion(attach(scores, thresholds, BY_MODEL), BY_MODEL, "score >= threshold")
     classes = cells.selectExpr(
         "model",
         """stack(2,
@@ -85,8 +86,7 @@ def predictions_wide(scores: DataFrame, thresholds: DataFrame, models: Sequence[
     """One row per reading with each named model's probability and prediction, null where there is none."""
     values = {"probability": F.col("score"), "prediction": F.expr("int(score >= threshold)")}
     return (
-        scores.where(F.col("model").isin(*models))
-        .join(thresholds, BY_MODEL, "left")
+        attach(scores.where(F.col("model").isin(*models)), thresholds, BY_MODEL, "left")
         .groupBy("udi")
         .agg(
             F.max("label").alias("actual_machine_failure"),
@@ -102,8 +102,7 @@ def predictions_wide(scores: DataFrame, thresholds: DataFrame, models: Sequence[
 def detection_by_failure_mode(scores: DataFrame, thresholds: DataFrame, events: DataFrame) -> DataFrame:
     """Per model and failure mode, how many of the scored events raised an alarm."""
     return (
-        scores.join(events.select("udi", "failure_type"), "udi")
-        .join(thresholds, BY_MODEL)
+        attach(scores.join(events.select("udi", "failure_type"), "udi"), thresholds, BY_MODEL)
         .groupBy("model", "failure_type", "threshold")
         .agg(F.count("*").alias("event_count"), F.expr("count_if(score >= threshold) AS detected"))
         .withColumn("detection_rate", F.expr("detected / event_count"))

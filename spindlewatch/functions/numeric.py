@@ -43,14 +43,3 @@ def finite(column: str) -> Column:
 def without_non_finite(rows: DataFrame) -> DataFrame:
     """``rows`` with every NaN and infinity replaced by null."""
     return rows.withColumns({name: finite(name) for name in floating_columns(rows)})
-
-
-def count_at_most(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, found by binary search."""
-    highest_bit = F.log2(F.greatest(F.size(ascending), F.lit(1)) + 0.5).cast("int")
-
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
-
-    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)

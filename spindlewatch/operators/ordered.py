@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from spindlewatch.functions.search import with_count_at_most
 from spindlewatch.session import checkpointed, task_count
 
 SAMPLED_KEYS_PER_SLICE = 128
@@ -51,6 +52,7 @@ class OrderedRows:
         self.count = rows.count()
         wanted = slices or task_count(rows.sparkSession, self.count, SAMPLED_KEYS_PER_SLICE, ROWS_PER_SLICE)
         self._cuts, self._lead_in, self._lead_out = self._choose_cuts(min(wanted, MAX_SLICES))
+        self.slice_count = len(self._cuts) + 1
 
     def windowed(
         self,
@@ -70,14 +72,14 @@ class OrderedRows:
             name: F.sum(F.expr(f"if(_slice = _home, coalesce({totals[name]}, 0), 0)")).over(so_far) + carried
             for name, carried in self._carried(homed, totals).items()
         }
-        return (
-            homed.withColumn("_slice", self._destinations())
+        overlapping = self._behind or self._ahead
+        evaluated = (
+            homed.withColumn("_slice", self._destinations() if overlapping else F.col("_home"))
             .drop("_key")
-            .repartitionById(len(self._cuts) + 1, "_slice")
+            .repartitionById(self.slice_count, "_slice")
             .withColumns({**columns, **(nearby(window) if nearby else {})})
-            .where("_slice = _home")
-            .drop("_slice", "_home")
         )
+        return (evaluated.where("_slice = _home") if overlapping else evaluated).drop("_slice", "_home")
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position in their sequence, from 1 and without gaps."""
@@ -94,9 +96,14 @@ class OrderedRows:
             position -= size
         raise IndexError("The sequence has no such position")
 
+    def partitioned(self, name: str) -> DataFrame:
+        """The rows with the number of their slice, from 0, and with one slice in each partition."""
+        homed = self._with_home(self._keyed).drop("_key").withColumnRenamed("_home", name)
+        return homed.repartitionById(self.slice_count, name)
+
     def slices(self) -> Iterator[DataFrame]:
         """The slices in order; together they hold every row once."""
-        return (self._slice(number).drop("_key") for number in range(len(self._cuts) + 1))
+        return (self._slice(number).drop("_key") for number in range(self.slice_count))
 
     def _choose_cuts(self, slices: int) -> tuple[list[str], list[str], list[str]]:
         """As JSON, the first key of every slice but the first, and the keys between which it overlaps.
@@ -136,17 +143,15 @@ class OrderedRows:
         return rows
 
     def _with_home(self, keyed: DataFrame) -> DataFrame:
-        """Add ``_home``, each row's slice: a binary search of the cuts, one bit per projection."""
-        homed = keyed.withColumn("_home", F.lit(0))
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            middle = self._lookup(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], "_home")
-            homed = homed.withColumn("_home", F.expr("2 * _home") + F.when(F.col("_key") >= middle, 1).otherwise(0))
-        return homed
+        """Add ``_home``, each row's slice. Every step of the search carries only the cuts that it can meet."""
+
+        def midpoint(step: int) -> Column:
+            return self._lookup(self._cuts[step - 1 :: 2 * step], "_home")
+
+        return with_count_at_most(keyed, "_home", F.col("_key"), len(self._cuts), midpoint)
 
     def _destinations(self) -> Column:
         """One row for the home slice, and one for a neighbour whose frames can reach the row."""
-        if not self._cuts or not (self._behind or self._ahead):
-            return F.col("_home")
         key, home = F.col("_key"), F.col("_home")
         first = last = home
         if self._ahead:

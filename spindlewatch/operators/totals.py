@@ -1,27 +1,38 @@
-"""Attaching a group's aggregates to its rows."""
+"""Attaching a group's aggregates to its rows without bringing the group's rows together.
+
+A window over the group would do that, and so would a plain join: Spark cannot tell the size of an aggregate in
+advance, so it first shuffles the rows by a key, such as the label or the model, that has only a few values.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_GROUPS = 4096
+SALTS = 32
 
 
-def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join ``per_group``, one row per group, onto ``rows``; without groups it is a scalar subquery.
+def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``per_group``, which has one row per group, onto ``rows``; ``how`` is ``inner`` or ``left``.
 
-    Spark broadcasts ``per_group`` if it measures it as small, and splits the hot groups otherwise.
+    Up to ``MAX_BROADCAST_GROUPS`` groups are broadcast. Beyond that, each group's rows are dealt out over
+    ``SALTS`` copies of its row. Without groups, the only row is a scalar subquery.
     """
-    if by:
-        return rows.join(per_group, list(by))
-    only_row = per_group.selectExpr("struct(*)").scalar()
-    return rows.withColumn("_attached", only_row).select(*rows.columns, "_attached.*")
+    if not by:
+        only_row = per_group.selectExpr("struct(*)").scalar()
+        return rows.withColumn("_attached", only_row).select(*rows.columns, "_attached.*")
+    groups = per_group.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
+    if len(groups) <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(groups, per_group.schema)), list(by), how)
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
+    copies = per_group.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(copies.hint("merge"), [*by, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column], source: DataFrame | None = None
 ) -> DataFrame:
-    """Add aggregates over each row's group, taken from ``source`` if that is a cheaper form of the rows.
-
-    Unlike a window over the group, this never brings a group's rows together in one task.
-    """
+    """Add aggregates over each row's group, taken from ``source`` if that is a cheaper form of the rows."""
     grouped = (rows if source is None else source).groupBy(*by)
     return attach(rows, grouped.agg(*(total.alias(name) for name, total in totals.items())), by)

@@ -243,15 +243,18 @@ FROM {EVENTS} raised JOIN {_HEALTHY} healthy USING (product_id)
 WHERE healthy.udi < raised.udi QUALIFY recency <= 10
 """
 
+_VARIABLES = f"{SENSORS}, machine_failure, {STORED_MEASURES}"
+_EACH_VARIABLE = f"unnest(string_split('{_VARIABLES}', ', '))"
 CORRELATION_MATRIX = f"""
 WITH cells AS (
-    FROM (SELECT udi, {each("{0}::DOUBLE AS {0}", f"{SENSORS}, machine_failure, {STORED_MEASURES}")} FROM {_MEASURED})
-    UNPIVOT INCLUDE NULLS (amount FOR variable IN ({SENSORS}, machine_failure, {STORED_MEASURES}))
+    FROM (SELECT udi, {each("{0}::DOUBLE AS {0}", _VARIABLES)} FROM {_MEASURED})
+    UNPIVOT (amount FOR variable IN ({_VARIABLES}))
+), defined AS (
+    SELECT a.variable AS x, b.variable AS y, corr(a.amount, b.amount) AS r
+    FROM cells a JOIN cells b USING (udi)
+    GROUP BY x, y HAVING min(a.amount) < max(a.amount) AND min(b.amount) < max(b.amount)
 )
-SELECT a.variable AS x, b.variable AS y,
-       CASE WHEN count(DISTINCT a.amount + 0 * b.amount) > 1 AND count(DISTINCT b.amount + 0 * a.amount) > 1
-            THEN corr(a.amount, b.amount) END AS r
-FROM cells a JOIN cells b USING (udi) GROUP BY x, y
+FROM (SELECT x, {_EACH_VARIABLE} AS y FROM (SELECT {_EACH_VARIABLE} AS x)) LEFT JOIN defined USING (x, y)
 """
 
 EXPLORE_READINGS = f"""

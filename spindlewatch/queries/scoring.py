@@ -12,7 +12,7 @@ from spindlewatch.operators.profiling import histogram
 from spindlewatch.plans.anomaly import EXPLAINED_READINGS
 from spindlewatch.plans.verdicts import RELEASED_CLASSIFIER, answer_requests, released_models
 from spindlewatch.schema import LABEL
-from spindlewatch.session import checkpointed, spread
+from spindlewatch.session import spread
 from spindlewatch.sources.storage import Folder, read_table
 
 
@@ -50,7 +50,7 @@ def stored_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of the reconstruction error for healthy and for failed readings, in 60 bins."""
     errors, _ = _errors(spark, data_dir)
-    return histogram(checkpointed(errors.select(LABEL, "error")), "error", [LABEL])
+    return histogram(errors, "error", [LABEL])
 
 
 def anomaly_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:

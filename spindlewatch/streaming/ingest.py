@@ -6,8 +6,10 @@ which suits a scheduler; with one, such as ``"30 seconds"``, it keeps running. N
 of them has a watermark.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -47,7 +49,8 @@ def answer_request_stream(
 ) -> list[StreamingQuery]:
     """Append one row per landed request to the table ``verdicts``. The state holds one key per request."""
     requests = _landed_files(output).schema(REQUEST_SCHEMA).parquet(landing)
-    return [_append(verdicts(requests.dropDuplicates(["request_id"]), models), output, "verdicts", interval)]
+    firsts = requests.mapInArrow(_without_repeats, REQUEST_SCHEMA).dropDuplicates(["request_id"])
+    return [_append(verdicts(firsts, models), output, "verdicts", interval)]
 
 
 def await_all(streams: Iterable[StreamingQuery]) -> None:
@@ -61,6 +64,13 @@ def await_all(streams: Iterable[StreamingQuery]) -> None:
             stream.stop()
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` has no partial step, so a storm of retries would all be sent to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"], return_index=True)
+        yield batch.take(firsts)
+
+
 def _landed_files(folder: Folder) -> DataStreamReader:
     """By default Spark would pass over a file that lands with a modification time more than a week old."""
     return folder.spark.readStream.option("maxFileAge", "36500d")
