@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.operators.ordered import OrderedRows, ranks_by_value, tile
+from spindlewatch.operators.totals import attach
+from spindlewatch.session import concurrently
 
 QUARTILE_NAMES = ["Highest wear (top 25%)", "Above average wear", "Below average wear", "Lowest wear (bottom 25%)"]
 MOST_WORN_FIRST = "-bigint(tool_wear_min)"
@@ -40,11 +42,15 @@ def top_wear_readings(readings: DataFrame, k: int = 20) -> DataFrame:
 
 def _ranked(leaders: DataFrame, table_size: int | None = None) -> DataFrame:
     """Rank the most worn readings of a table of ``table_size`` rows; by default they are the whole table."""
-    sequence = OrderedRows(leaders, [MOST_WORN_FIRST, "udi"])
-    ranks = ranks_by_value(leaders, "tool_wear_min", MOST_WORN_FIRST, "wear_rank", "wear_dense_rank")
+    sequence, ranks = concurrently(
+        leaders.sparkSession,
+        [
+            lambda: OrderedRows(leaders, [MOST_WORN_FIRST, "udi"]),
+            lambda: ranks_by_value(leaders, "tool_wear_min", MOST_WORN_FIRST, "wear_rank", "wear_dense_rank"),
+        ],
+    )
     return (
-        sequence.numbered("wear_position")
-        .join(ranks, "tool_wear_min")
+        attach(sequence.numbered("wear_position"), ranks, ["tool_wear_min"])
         .withColumn("wear_quartile", tile("wear_position", table_size or sequence.count, len(QUARTILE_NAMES)))
         .withColumn("wear_category", F.element_at(F.lit(QUARTILE_NAMES), F.col("wear_quartile")))
     )

@@ -116,8 +116,8 @@ class OrderedRows:
         expected = stride * slices - stride // 2
         sample = self._keyed.select("_key").sample(min(1.0, expected / self.count), seed=0)
         marks = dict(
-            sample.orderBy("_key")
-            .limit(2 * expected)
+            sample.limit(2 * expected)
+            .orderBy("_key")
             .select(F.monotonically_increasing_id().alias("place"), F.to_json("_key"))
             .where((F.col("place") % stride).isin(0, self._ahead, stride - self._behind))
             .collect()

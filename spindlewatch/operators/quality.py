@@ -102,7 +102,7 @@ def orphan_references(
     readings: DataFrame, events: DataFrame, machines: DataFrame, incoming: DataFrame | None = None
 ) -> DataFrame:
     """The orphans of the three foreign keys. Events may also refer to ``incoming`` readings."""
-    known = readings if incoming is None else readings.select("udi").union(incoming.select("udi"))
+    known = readings if incoming is None else readings.select("udi").union(incoming.select("udi").distinct())
     return (
         orphans("reading_machine", readings, machines, "product_id")
         .unionByName(orphans("event_machine", events, machines, "product_id"))

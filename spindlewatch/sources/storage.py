@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from spindlewatch.session import concurrently, run_folder
 
-# With these options any text survives writing and reading back, padding and quotes included.
+# With these options text survives writing and reading back, padding and quotes included; empty text becomes null.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
