@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.measures import MEASURES, derivable, with_measures
 from spindlewatch.functions.numeric import without_non_finite
-from spindlewatch.operators.quantiles import exact_quantiles, long_form, value_counts
+from spindlewatch.operators.quantiles import exact_quantiles, value_counts
+from spindlewatch.operators.reshape import long_form
 from spindlewatch.schema import LABEL, SENSORS, TYPE_INDICATORS, require_columns
 from spindlewatch.session import concurrently
 from spindlewatch.sources.storage import small_table
@@ -51,9 +52,11 @@ class Input:
         return "type" if self.feature in TYPE_INDICATORS else self.feature
 
     def filled(self) -> Column:
+        """The value in its own unit, derived from a row's ``type`` and sensors."""
         return F.expr(self._filled_sql())
 
     def scaled(self) -> Column:
+        """The value as the model takes it."""
         return F.expr(f"({self._filled_sql()} - double('{self.mean}')) / double('{self.scale}')")
 
     def _filled_sql(self) -> str:
@@ -87,25 +90,23 @@ def learn_inputs(rows: DataFrame, predictors: Sequence[str], fill_with_median: b
     Spark's ``Imputer`` and ``StandardScaler`` would give an approximate median and the sample deviation.
     """
     numeric = [name for name in predictors if name != "type"]
-    moments, medians, indicators = concurrently(
-        rows.sparkSession,
-        [
-            lambda: _moments(rows, numeric),
-            lambda: _medians(rows, numeric) if fill_with_median else {},
-            lambda: _indicators(rows) if "type" in predictors else [],
-        ],
+    variants = list(TYPE_INDICATORS) if "type" in predictors else []
+    summary = rows.selectExpr(*map(_moments, numeric), *(f"count_if({FORMULAS[name]}) AS {name}" for name in variants))
+    seen, medians = concurrently(
+        rows.sparkSession, [summary.first, lambda: _medians(rows, numeric) if fill_with_median else {}]
     )
-    return [_standardised(name, moments[name], medians.get(name)) for name in numeric] + indicators
+    usual = max(variants, key=lambda name: seen[name], default=None)
+    return [
+        *(_standardised(name, seen[name], medians.get(name)) for name in numeric),
+        *(Input(name, fill=float(name == usual)) for name in variants if seen[name]),
+    ]
 
 
-def _moments(rows: DataFrame, names: Sequence[str]) -> Row:
-    return rows.selectExpr(
-        *(
-            f"named_struct('present', avg(int({name} IS NOT NULL)), 'mean', avg({name}),"
-            f" 'variance', var_pop({name}), 'low', double(min({name})), 'high', double(max({name}))) AS {name}"
-            for name in names
-        )
-    ).first()
+def _moments(name: str) -> str:
+    return (
+        f"struct(avg(int({name} IS NOT NULL)) AS present, avg({name}) AS mean, var_pop({name}) AS variance,"
+        f" double(min({name})) AS low, double(max({name})) AS high) AS {name}"
+    )
 
 
 def _medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
@@ -113,12 +114,6 @@ def _medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
     return dict(exact_quantiles(counts, ["feature"], {"median": Fraction(1, 2)}).drop("value_count").collect())
 
 
-def _indicators(rows: DataFrame) -> list[Input]:
-    counted = rows.selectExpr(*(f"count_if({FORMULAS[name]}) AS {name}" for name in TYPE_INDICATORS)).first()
-    usual = max(TYPE_INDICATORS, key=lambda name: counted[name])
-    return [Input(name, fill=float(name == usual)) for name in TYPE_INDICATORS if counted[name]]
-
-
 def _standardised(name: str, seen: Row, median: float | None) -> Input:
     """Filling moves the mean and the variance by known amounts, so the rows need not be read again."""
     if seen.low == seen.high:

@@ -1,4 +1,4 @@
-"""Exact and sketched quantiles that never hold a group's values in one task."""
+"""Exact quantiles that never hold a group's values in one task."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -10,16 +10,6 @@ from spindlewatch.operators.ordered import OrderedRows
 from spindlewatch.operators.totals import with_group_totals
 from spindlewatch.session import checkpointed
 
-# A KLL sketch of this size misplaces a quantile by less than 0.04% of the values, 99 times out of 100.
-SKETCH_SIZE = 8192
-SKETCHES_PER_MERGE = 512
-
-
-def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(feature, value)`` row for each of ``features`` in every row."""
-    doubles = rows.selectExpr(*keep, *(f"double({feature}) AS {feature}" for feature in features))
-    return doubles.unpivot(list(keep), list(features), "feature", "value")
-
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
     """The stored ``row_count`` per group and distinct non-null value.
@@ -55,28 +45,3 @@ def exact_quantiles(
     return sized.groupBy(*by, "value_count").agg(
         *(F.expr(quantile(fraction)).alias(name) for name, fraction in fractions.items())
     )
-
-
-def sketched_quantiles(
-    rows: DataFrame, by: Sequence[str], features: Sequence[str], fractions: Sequence[float]
-) -> DataFrame:
-    """An ``estimate`` per group, ``feature`` and ``fraction``, with the exact ``value_count``, in one pass.
-
-    The tasks' sketches are merged in two levels, so no task has to merge those of the whole cluster.
-    """
-    partial = (
-        long_form(rows, features, by)
-        .withColumn("merge_group", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
-        .groupBy("feature", *by, "merge_group")
-        .agg(F.count("value").alias("value_count"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"))
-    )
-    merged = partial.groupBy("feature", *by).agg(
-        F.sum("value_count").alias("value_count"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
-    )
-    wanted = F.lit(list(fractions))
-    estimates = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", wanted))
-    return (
-        merged.withColumn("estimates", estimates)
-        .select("*", F.posexplode(wanted).alias("place", "fraction"))
-        .select("feature", *by, "fraction", "value_count", F.get("estimates", "place").alias("estimate"))
-    )

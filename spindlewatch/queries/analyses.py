@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlewatch.analyses import fleet, outliers, precursors, summaries, timeline, wear
 from spindlewatch.functions.measures import with_measures
 from spindlewatch.models.inputs import NUMERIC_PREDICTORS
-from spindlewatch.operators.profiling import estimated_machine_counts
-from spindlewatch.operators.quantiles import sketched_quantiles
+from spindlewatch.operators.sketches import estimated_machine_counts, estimated_quartiles
 from spindlewatch.plans.analysis_suite import run_analyses
 from spindlewatch.plans.exploration import explore, reading_correlations
 from spindlewatch.schema import LABEL
@@ -157,7 +156,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sensor_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of every numeric predictor per label, within 0.1% in rank."""
     readings = with_measures(spread(_readings(spark, data_dir)))
-    return sketched_quantiles(readings, [LABEL], NUMERIC_PREDICTORS, (0.25, 0.5, 0.75))
+    return estimated_quartiles(readings, NUMERIC_PREDICTORS, [LABEL])
 
 
 def approx_machine_counts(spark: SparkSession, data_dir: str) -> DataFrame:

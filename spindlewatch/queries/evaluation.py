@@ -9,6 +9,7 @@ from spindlewatch.evaluation.scores import score_counts, usable_scores
 from spindlewatch.evaluation.thresholds import TiePolicy, cheapest_thresholds
 from spindlewatch.operators.events import failure_events
 from spindlewatch.operators.profiling import histogram
+from spindlewatch.operators.reshape import stacked
 from spindlewatch.sources.storage import Folder, read_table
 
 BY_MODEL_AND_SPLIT = ["model", "split"]
@@ -38,7 +39,7 @@ def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cheapest threshold under both ways of breaking ties."""
     validation, _ = _splits(spark, data_dir)
     sweep = thresholds.threshold_sweep(validation, BY_MODEL)
-    return reports.stack_reports(
+    return stacked(
         thresholds.best_threshold(sweep, BY_MODEL, policy).withColumn("policy", F.lit(policy.name.lower()))
         for policy in TiePolicy
     ).select("model", "policy", "threshold", "false_negatives", "false_positives", "business_cost")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.models import inputs
+from spindlewatch.models.shapley import BACKGROUND_READINGS, EXPLAINED_READINGS
 from spindlewatch.operators import features, sampling
 from spindlewatch.operators.profiling import class_balance
-from spindlewatch.plans.anomaly import BACKGROUND_READINGS, EXPLAINED_READINGS
 from spindlewatch.schema import LABEL, SENSORS
 from spindlewatch.sources.storage import Folder, read_table
 

@@ -9,7 +9,6 @@ from spindlewatch.models import importance, scoring, shapley
 from spindlewatch.models.bundle import Bundle, load_bundles
 from spindlewatch.models.inputs import AUTOENCODER
 from spindlewatch.operators.profiling import histogram
-from spindlewatch.plans.anomaly import EXPLAINED_READINGS
 from spindlewatch.plans.verdicts import RELEASED_CLASSIFIER, answer_requests, released_models
 from spindlewatch.schema import LABEL
 from spindlewatch.session import spread
@@ -71,7 +70,7 @@ def anomaly_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs ranked by their exact Shapley values for the 100 readings with the highest error."""
     errors, autoencoder = _errors(spark, data_dir)
-    worst = errors.orderBy(F.desc("error"), "udi").limit(EXPLAINED_READINGS)
+    worst = errors.orderBy(F.desc("error"), "udi").limit(shapley.EXPLAINED_READINGS)
     return shapley.attribution_ranking(shapley.attributions(worst, autoencoder, shapley.all_subsets))
 
 

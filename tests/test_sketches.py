@@ -6,12 +6,16 @@ import pytest
 from spindlewatch.evaluation.ranking import estimated_ranking_metrics, ranking_metrics
 from spindlewatch.evaluation.scores import score_counts
 from spindlewatch.functions.measures import with_measures
-from spindlewatch.operators.profiling import estimated_machine_counts
-from spindlewatch.operators.quantiles import sketched_quantiles
+from spindlewatch.operators import sketches
 from spindlewatch.queries import analyses, evaluation
 from spindlewatch.sources.storage import read_table
 
 
+@pytest.fixture(autouse=True)
+def several_merge_groups(monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
+
+
 def assert_ranks_within_tolerance(estimates, rows):
     for row in estimates:
         values = rows[rows.machine_failure == row.machine_failure][row.feature].dropna()
@@ -41,7 +45,7 @@ def test_quartiles_of_more_values_than_a_sketch_holds(spark):
     rows = spark.range(400_000).selectExpr(
         "int(id % 25 = 0) AS machine_failure", "exp(3 * randn(1)) AS skewed", "id AS rising", "double(NULL) AS absent"
     )
-    estimates = sketched_quantiles(rows, ["machine_failure"], ["skewed", "rising", "absent"], [0.25, 0.5, 0.75])
+    estimates = sketches.estimated_quartiles(rows, ["skewed", "rising", "absent"], ["machine_failure"])
     assert estimates.count() == 18
     assert_ranks_within_tolerance(estimates.collect(), rows.toArrow().to_pandas())
 
@@ -60,7 +64,7 @@ def test_machine_counts_of_a_large_fleet(spark):
     rows = spark.range(600_000).selectExpr(
         "string(id div 2) AS product_id", "if(id % 2 = 0, 'L', 'H') AS type", "int(id % 20 = 0) AS machine_failure"
     )
-    for row in estimated_machine_counts(rows).collect():
+    for row in sketches.estimated_machine_counts(rows).collect():
         assert row.machines == pytest.approx(300_000, rel=0.03)
         assert row.failing_machines == pytest.approx(0 if row.type == "H" else 30_000, rel=0.03)
 
