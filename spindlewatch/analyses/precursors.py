@@ -38,7 +38,8 @@ def _healthy_before_events(readings: DataFrame, key: str, steps: int) -> DataFra
 def last_healthy_readings(readings: DataFrame, count: int = LOOKBACK_STEPS, key: str = "product_id") -> DataFrame:
     """For each event, the ``count`` latest earlier healthy readings with the same ``key``, at any distance.
 
-    Numbering each machine's healthy readings turns "however far back" into a fixed number of steps.
+    Numbering each machine's healthy readings turns "however far back" into a fixed number of steps. The
+    failures of one unbroken run share their partners; if a run is huge, Spark's skew handling splits it.
     """
     counted = OrderedRows(readings, ["udi"], [key]).windowed({"healthy_no": f"1 - {LABEL}"})
     failures = failures_with_modes(counted).selectExpr(
