@@ -115,9 +115,11 @@ class OrderedRows:
         stride = max(min(SAMPLED_KEYS_PER_SLICE, self.count // slices), 4 * self._behind, 4 * self._ahead)
         expected = stride * slices - stride // 2
         sample = self._keyed.select("_key").sample(min(1.0, expected / self.count), seed=0)
+        # The bounded sample is sorted in one task, and only the keys at and around the cuts are collected.
         marks = dict(
             sample.limit(2 * expected)
-            .orderBy("_key")
+            .coalesce(1)
+            .sortWithinPartitions("_key")
             .select(F.monotonically_increasing_id().alias("place"), F.to_json("_key"))
             .where((F.col("place") % stride).isin(0, self._ahead, stride - self._behind))
             .collect()
