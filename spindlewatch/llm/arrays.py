@@ -11,10 +11,10 @@ import xxhash
 TEXT_BYTES_PER_STEP = 4 << 20
 
 
-def text_steps(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of ``texts``, each of at most ``TEXT_BYTES_PER_STEP`` plus one text."""
+def text_steps(texts: pa.Array, max_bytes: int = TEXT_BYTES_PER_STEP) -> Iterator[slice]:
+    """Consecutive slices of ``texts``, each of at most ``max_bytes`` plus one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    starts = run_starts((np.cumsum(sizes) - sizes) // TEXT_BYTES_PER_STEP).tolist()
+    starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -34,7 +34,8 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def hashes(strings: pa.Array) -> np.ndarray:
     """The 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.large_binary()).to_pylist()), np.uint64)
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

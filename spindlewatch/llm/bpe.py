@@ -2,31 +2,37 @@
 
 Merging is a Spark expression: higher-order functions fold the ranked merges over the array of a word's bytes,
 looking ranks up in a literal map. The corpus's distinct words are counted, and the most frequent are folded once
-and broadcast; a rarer word is folded where it occurs. Texts and tokens are never shuffled.
+and broadcast; a rarer word is folded where it occurs. Arrow only cuts texts into words and puts the ids of the
+frequent ones in their places. Texts and tokens are never shuffled.
 """
 
 import base64
-import sys
-from collections.abc import Callable
-from functools import cache
-from itertools import accumulate, groupby
+import re
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlewatch.llm.arrays import text_steps
 from spindlewatch.llm.expressions import bind, literal, scan, unused_name, whole_text
-from spindlewatch.llm.vocabulary import MAX_TOKENS, SPLIT_PATTERN, Vocabulary
-from spindlewatch.session import checkpointed
+from spindlewatch.llm.vocabulary import MAX_TOKENS, TOKEN_BITS, Vocabulary, word_splitter
+from spindlewatch.session import checkpointed, task_count
 
 # These two bound the broadcast of encoded words: at most 170 MB, and about 40 MB for natural text.
 MAX_SHARED_WORDS = 1_000_000
 MAX_SHARED_WORD_BYTES = 32
+WORDS_PER_TASK = (10_000, 100_000)
+TEXT_BYTES_PER_STEP = 8 << 20
 # Spark searches a map from end to end, so the rank map is an array of this many short maps. A prime.
 RANK_BUCKETS = 16_381
+# From this many tokens on, a step merges all occurrences of the best pair instead of the first.
+LONG_WORD = 128
+# Stands before and after a word's tokens, and for the rank of a merge that does not exist.
+NO_TOKEN = MAX_TOKENS - 1
 
 
 def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, max_shared_words: int = MAX_SHARED_WORDS) -> DataFrame:
@@ -35,22 +41,23 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, max_shared_word
     Every row is encoded on its own; a null or empty text has no tokens. ``max_shared_words`` trades memory for
     time and never changes a result. The texts are read twice, first when this function is called.
     """
-    encode = word_encoder(vocabulary)
-    words = F.regexp_extract_all(whole_text(), F.lit(_java_split_pattern()), 0)
-    frequent = _frequent_words(documents.select(F.explode_outer(words).alias("word")), max_shared_words)
+    encode, splitter = word_encoder(vocabulary), word_splitter()
+    frequent = _frequent_words(documents.select(whole_text().alias("text")), splitter, max_shared_words)
     encoded = frequent.select("word", encode(F.col("word")).alias("ids")).toArrow().combine_chunks()
     shared = documents.sparkSession.sparkContext.broadcast(encoded)
 
     @F.arrow_udf("runs array<array<int>>, rare array<string>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return _runs_between_rare_words(texts, shared.value)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for step in text_steps(texts, TEXT_BYTES_PER_STEP):
+                yield _runs_between_rare_words(*_split(texts[step], splitter), shared.value)
 
     def spliced(run: Column, rare_word: Column) -> Column:
-        return F.when(rare_word.isNull(), run).otherwise(F.concat(run, encode(rare_word)))
+        return F.when(rare_word.isNull(), F.array(run)).otherwise(F.array(run, encode(rare_word)))
 
     holder = unused_name(documents)
-    token_ids = F.flatten(F.zip_with(F.col(holder)["runs"], F.col(holder)["rare"], spliced))
-    return documents.withColumn(holder, look_up(words)).withColumn("token_ids", token_ids).drop(holder)
+    token_ids = F.flatten(F.flatten(F.zip_with(F.col(holder)["runs"], F.col(holder)["rare"], spliced)))
+    return documents.withColumn(holder, look_up(whole_text())).withColumn("token_ids", token_ids).drop(holder)
 
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -62,104 +69,131 @@ def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """A function from a non-empty word to the array of its token ids.
+    """A function from a word to the array of its token ids.
 
-    Each step of the fold applies the best-ranked possible merge wherever it occurs, from the left. A word
-    therefore takes at most one step per distinct merge, however long it is.
+    The fold works on an array of cells. A cell holds a token in its low bits and, above them, the rank of merging
+    it with the next token, so the smallest cell is the next merge.
     """
     buckets = [{} for _ in range(RANK_BUCKETS)]
     for (left, right), rank in vocabulary.merges().items():
         pair = left * MAX_TOKENS + right
-        buckets[pair % RANK_BUCKETS][pair] = rank
-    rank_map = literal(buckets, "array<map<string, int>>").cast("array<map<bigint, int>>")
-    byte_ids = literal([vocabulary.ranks[bytes([value])] for value in range(256)], "array<int>")
+        buckets[pair % RANK_BUCKETS][pair] = rank * MAX_TOKENS + left
+    rank_map = literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+    byte_ids = literal([vocabulary.ranks[bytes([value])] for value in range(256)], "array<long>")
 
-    def ranked(ids: Column) -> Column:
-        """The state of the fold: the tokens, and the rank of merging each with the next."""
+    def encode(word: Column) -> Column:
+        as_characters = F.regexp_extract_all(F.decode(word.cast("binary"), "ISO-8859-1"), F.lit("(?s)."), 0)
+        border = F.array(F.lit(NO_TOKEN).cast("long"))
+        tokens = F.concat(border, F.transform(as_characters, lambda character: byte_ids[F.ascii(character)]), border)
+        cells = bind(rank_map, lambda ranks: _folded(tokens, ranks))
+        return F.array_remove(F.transform(cells, lambda cell: _token(cell).cast("int")), NO_TOKEN)
+
+    return encode
 
-        def rank(token: Column, place: Column) -> Column:
-            pair = token.cast("long") * MAX_TOKENS + F.get(ids, place + 1)
-            return F.get(rank_map, (pair % RANK_BUCKETS).cast("int"))[pair]
 
-        def state(ranks: Column) -> Column:
-            return F.struct(ids.alias("ids"), ranks.alias("ranks"), F.array_min(ranks).alias("best"))
+def _token(cell: Column) -> Column:
+    return cell.bitwiseAND(MAX_TOKENS - 1)
 
-        return bind(F.transform(ids, rank), state)
 
-    def step(state: Column, _: Column) -> Column:
-        return F.when(state["best"].isNull(), state).otherwise(bind(_merged(state), ranked))
+def _folded(tokens: Column, rank_map: Column) -> Column:
+    """The cells of ``tokens`` once no merge is left. Each step takes the best-ranked merge, leftmost first."""
 
-    def encode(word: Column) -> Column:
-        as_characters = F.regexp_extract_all(F.decode(word.cast("binary"), "ISO-8859-1"), F.lit("(?s)."), 0)
-        single_bytes = F.transform(as_characters, lambda character: byte_ids[F.ascii(character)])
-        return bind(single_bytes, lambda ids: F.aggregate(ids, ranked(ids), step)["ids"])
+    def cell(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left, TOKEN_BITS).bitwiseOR(right)
+        return F.coalesce(rank_map[pair % RANK_BUCKETS][pair], left.bitwiseOR(NO_TOKEN * MAX_TOKENS))
 
-    return encode
+    def ranked(ids: Column) -> Column:
+        return F.transform(ids, lambda token, place: cell(token, F.get(ids, place + 1)))
+
+    def merge_first(cells: Column, best: Column) -> Column:
+        def at(place: Column) -> Column:
+            merged = F.shiftright(best, TOKEN_BITS)
+            renewed = F.array(cell(_token(cells[place - 2]), merged), cell(merged, _token(cells[place + 1])))
+            return F.concat(F.slice(cells, 1, place - 2), renewed, F.slice(cells, place + 2, LONG_WORD))
 
+        return bind(F.array_position(cells, best).cast("int"), at)
 
-def _merged(state: Column) -> Column:
-    """The tokens after the best merge. Where its places overlap, as in "aaa", every other one is taken."""
-    ids, ranks, best = state["ids"], state["ranks"], state["best"]
+    def merge_all(cells: Column, best: Column) -> Column:
+        """Where occurrences overlap, as in "aaa", every other one is taken."""
 
-    def at_first_place(first: Column) -> Column:
-        once = F.concat(F.slice(ids, 1, first - 1), F.array(best), F.slice(ids, first + 2, F.size(ids)))
-        occurs_again = F.array_contains(F.slice(ranks, first + 1, F.size(ranks)), best)
-        return F.when(occurs_again, bind(taken_places(ids[first - 1] == ids[first]), everywhere)).otherwise(once)
+        def at(taken: Column) -> Column:
+            merged = F.shiftright(best, TOKEN_BITS)
+            ids = F.zip_with(cells, taken, lambda old, merges: F.when(merges, merged).otherwise(_token(old)))
+            return bind(F.filter(ids, lambda _, place: (place == 0) | ~F.get(taken, place - 1)), ranked)
 
-    def taken_places(can_overlap: Column) -> Column:
-        misses = F.transform(ranks, lambda rank, place: F.when(rank == best, -1).otherwise(place))
+        misses = F.transform(cells, lambda one, place: F.when(one == best, -1).otherwise(place))
         alternate = F.transform(scan(misses, F.greatest), lambda miss, place: (place - miss) % 2 == 1)
-        return F.when(can_overlap, alternate).otherwise(F.transform(ranks, lambda rank: rank.eqNullSafe(best)))
+        can_overlap = _token(cells[F.array_position(cells, best)]) == _token(best)
+        return bind(F.when(can_overlap, alternate).otherwise(F.transform(cells, lambda one: one == best)), at)
 
-    def everywhere(taken: Column) -> Column:
-        replaced = F.zip_with(ids, taken, lambda token, merges: F.when(merges, best).otherwise(token))
-        return F.filter(replaced, lambda _, place: (place == 0) | ~F.get(taken, place - 1))
+    def step(cells: Column, _: Column) -> Column:
+        return bind(
+            F.array_min(cells),
+            lambda best: F.when(best >= NO_TOKEN * MAX_TOKENS, cells)
+            .when(F.size(cells) < LONG_WORD, merge_first(cells, best))
+            .otherwise(merge_all(cells, best)),
+        )
 
-    return bind(F.array_position(ranks, best).cast("int"), at_first_place)
+    return bind(tokens, lambda ids: F.aggregate(ids, ranked(ids), step))
 
 
-def _frequent_words(occurrences: DataFrame, most: int) -> DataFrame:
+def _split(texts: pa.Array, splitter: re.Pattern) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in order, and the bounds of each text among them.
+
+    A word never runs across the start of a space that a visible character follows. So the texts are cut there
+    first, and the pattern only has to split the distinct chunks.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    text_bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, text_bounds[-1])
+    # In UTF-8, white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+    visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[:-2], is_bound[text_bounds] = (data[:-1] == ord(" ")) & visible[1:], True
+    chunk_bounds = np.flatnonzero(is_bound).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(chunk_bounds) - 1, pa.py_buffer(chunk_bounds), texts.buffers()[2])
+
+    chunks = pc.dictionary_encode(chunks)
+    split = pa.array(map(splitter.findall, chunks.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+    distinct = pc.dictionary_encode(split.values)
+    codes = pa.ListArray.from_arrays(split.offsets, distinct.indices).take(chunks.indices)
+    words = pa.DictionaryArray.from_arrays(codes.values, distinct.dictionary)
+    return words, codes.offsets.to_numpy()[np.searchsorted(chunk_bounds, text_bounds)]
+
+
+def _frequent_words(texts: DataFrame, splitter: re.Pattern, most: int) -> DataFrame:
     """At most ``most`` of the words that occur most often. A histogram of the counts finds the cut without a sort."""
+
+    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in text_steps(batch["text"], TEXT_BYTES_PER_STEP):
+                words, _ = _split(batch["text"][step], splitter)
+                yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices.to_numpy())})
+
     levels = checkpointed(
-        occurrences.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
+        texts.mapInArrow(word_counts, "word string, count long")
+        .where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
         .groupBy("word")
-        .agg(F.floor(8 * F.log2(F.count("*"))).alias("level"))
+        .agg(F.floor(8 * F.log2(F.sum("count"))).alias("level"))
         .where("level > 0")
     )
-    histogram = sorted(levels.groupBy("level").count().collect(), reverse=True)
-    totals = accumulate(count for _, count in histogram)
-    return levels.where(F.col("level").isin([level for (level, _), total in zip(histogram, totals) if total <= most]))
+    histogram = dict(sorted(levels.groupBy("level").count().collect(), reverse=True))
+    kept = {level: total for level, total in zip(histogram, accumulate(histogram.values())) if total <= most}
+    tasks = task_count(texts.sparkSession, max(kept.values(), default=0), *WORDS_PER_TASK)
+    return levels.where(F.col("level").isin(list(kept))).repartition(tasks)
 
 
-def _runs_between_rare_words(texts: pa.ListArray, encoded: pa.Table) -> pa.StructArray:
-    """Per list of words: those missing from ``encoded``, and the runs of ids before, between and after them."""
-    words = texts.flatten()
-    entries = pc.index_in(words, encoded["word"].combine_chunks().cast(words.type))
+def _runs_between_rare_words(words: pa.DictionaryArray, text_bounds: np.ndarray, encoded: pa.Table) -> pa.StructArray:
+    """Per text, its words that ``encoded`` lacks, and the runs of ids before, between and after them."""
+    entries = pc.index_in(words.dictionary, encoded["word"].combine_chunks().cast(pa.string())).take(words.indices)
     ids = encoded["ids"].combine_chunks().take(entries)
     rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
-    text_bounds = texts.offsets.to_numpy() - texts.offsets[0].as_py()
     rare_before = np.searchsorted(rare, text_bounds).astype(np.int32)
-    run_bounds = ids.offsets.to_numpy()[np.sort(np.concatenate([text_bounds, rare]))]
-    runs = pa.ListArray.from_arrays(run_bounds, ids.values)
+    runs = pa.ListArray.from_arrays(ids.offsets.to_numpy()[np.sort(np.concatenate([text_bounds, rare]))], ids.values)
     return pa.StructArray.from_arrays(
         [
             pa.ListArray.from_arrays(rare_before + np.arange(len(text_bounds), dtype=np.int32), runs),
-            pa.ListArray.from_arrays(rare_before, words.take(rare)),
+            pa.ListArray.from_arrays(rare_before, words.take(rare).dictionary_decode()),
         ],
         ["runs", "rare"],
     )
-
-
-@cache
-def _java_split_pattern() -> str:
-    """The split pattern with tiktoken's white space, letters and numbers, which the JVM's Unicode may predate."""
-    pattern = SPLIT_PATTERN.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
-    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
-    single_bytes = {bytes([value]): value for value in range(256)}
-    for category in (r"\p{L}", r"\p{N}"):
-        sieve = tiktoken.Encoding("sieve", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
-        codes = map(ord, sieve.decode(sieve.encode_ordinary(everything)))
-        runs = [[code for _, code in run] for _, run in groupby(enumerate(codes), lambda item: item[1] - item[0])]
-        members = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
-        pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{members}]]]")
-    return pattern

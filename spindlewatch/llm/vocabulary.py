@@ -2,8 +2,11 @@
 
 import base64
 import os
+import re
+import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import groupby
 from pathlib import Path
 
 import tiktoken
@@ -12,7 +15,8 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # Cuts a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bounds the constants that a vocabulary puts into plans and broadcasts.
-MAX_TOKENS = 1 << 18
+TOKEN_BITS = 18
+MAX_TOKENS = 1 << TOKEN_BITS
 
 
 @dataclass(frozen=True)
@@ -22,8 +26,8 @@ class Vocabulary:
     pieces: tuple[bytes, ...]
 
     def __post_init__(self) -> None:
-        if len(self.pieces) > MAX_TOKENS:
-            raise ValueError(f"A vocabulary has at most {MAX_TOKENS} tokens")
+        if len(self.pieces) >= MAX_TOKENS:
+            raise ValueError(f"A vocabulary must have fewer than {MAX_TOKENS} tokens")
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
 
@@ -42,16 +46,35 @@ class Vocabulary:
         return {piece: rank for rank, piece in enumerate(self.pieces)}
 
     def merges(self) -> dict[tuple[int, int], int]:
-        """For every two tokens whose bytes together are a token, that token."""
+        """For every two tokens whose bytes together are a later token, that token."""
         ranks = self.ranks
         return {
             (ranks[piece[:cut]], ranks[piece[cut:]]): rank
             for piece, rank in ranks.items()
             for cut in range(1, len(piece))
-            if piece[:cut] in ranks and piece[cut:] in ranks
+            if ranks.get(piece[:cut], rank) < rank and ranks.get(piece[cut:], rank) < rank
         }
 
     def encoder(self) -> tiktoken.Encoding:
         """A tiktoken encoder. It takes white space in strides, since a run of a million overflows its matcher."""
         pattern = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256})*\s+(?!\S)")
         return tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+
+@cache
+def word_splitter() -> re.Pattern:
+    """``SPLIT_PATTERN`` with its classes spelled out as tiktoken has them, since Unicode versions differ."""
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([value]): value for value in range(256)}
+
+    def members(category: str) -> str:
+        sieve = tiktoken.Encoding("sieve", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
+        found = enumerate(sieve.decode(sieve.encode_ordinary(everything)))
+        runs = ([character for _, character in run] for _, run in groupby(found, lambda item: ord(item[1]) - item[0]))
+        return "".join(f"{run[0]}-{run[-1]}" for run in runs)
+
+    classes = {category: members(category) for category in (r"\s", r"\p{L}", r"\p{N}")}
+    pattern = SPLIT_PATTERN.replace("".join(classes), "".join(classes.values()))
+    for category, characters in (classes | {r"\S": "^" + classes[r"\s"]}).items():
+        pattern = pattern.replace(category, f"[{characters}]")
+    return re.compile(pattern)
