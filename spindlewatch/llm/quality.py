@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spindlewatch.llm.expressions import bind, whole_text, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
@@ -99,8 +98,8 @@ def with_quality(
 
 def _over_words_and_lines(body: Callable[[Column, Column, Column], Column]) -> Column:
     def split(text: Column) -> Column:
-        words = F.regexp_extract_all(text, F.lit(WORD), 0)
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         return bind(F.array(words, lines), lambda parts: body(text, parts[0], parts[1]))
 
     return bind(whole_text(), split)
@@ -131,13 +130,17 @@ def _ends_in_ellipsis(line: Column) -> Column:
 def _words_in_repeated_windows(words: Column) -> Column:
     """Most texts repeat no window, which their windows' hashes prove. Only the others compare the windows."""
     window_count = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), window_count)
+    starts = F.sequence(F.lit(0), window_count - 1)
+
+    def members(values: Column, start: Column) -> list[Column]:
+        """Within a lambda, ``slice`` would copy the whole array for every window."""
+        return [values[start + offset] for offset in range(REPEAT_WINDOW)]
 
     def window_hashes(word_hashes: Column) -> Column:
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(word_hashes, start, REPEAT_WINDOW)))
+        return F.transform(starts, lambda start: F.xxhash64(*members(word_hashes, start)))
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *members(words, start)).alias("words"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
@@ -149,7 +152,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         own = F.transform(repeated, lambda start, at: F.least(F.get(repeated, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
-    hashes = bind(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    hashes = bind(F.transform(words, lambda word: F.crc32(word)), window_hashes)
     return (
         F.when(window_count < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == window_count, 0)
