@@ -45,12 +45,12 @@ BASE_RULES = (
 # The publicly documented formats of common tokens and keys.
 RULES = (
     *BASE_RULES,
-    SecretRule("github", r"\b(?:gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    SecretRule("github", r"(?<!\w)(?:gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{24,}=*"),
+    SecretRule("bearer", r"(?<!\w)Bearer [A-Za-z0-9._~+/-]{24,}=*"),
     SecretRule("url_login", r"://[^\s:/@]+:[^\s/@]{3,}@"),
     SecretRule(
         "private_key",
