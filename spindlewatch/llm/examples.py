@@ -15,18 +15,18 @@ def draw_examples(labelled: DataFrame, max_examples: int, max_bytes: int) -> pa.
     per label. Rows are drawn and returned in the order of their texts' hashes, so the sample does not depend on
     ids, row order or partitioning. Rows with a null label or text take no part.
     """
-    labelled = labelled.select("label", "text").dropna()
-    sizes = labelled.groupBy("label").count().limit(MAX_LABELS + 1).toArrow()
+    draw = F.pmod(F.xxhash64("text"), F.lit(DRAW_LEVELS)) / DRAW_LEVELS
+    labelled = labelled.select("label", "text").dropna().withColumn("draw", draw)
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct("draw").alias("texts")).limit(MAX_LABELS + 1).toArrow()
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels")
     rows_each, bytes_each = (max(1, bound // max(1, len(sizes))) for bound in (max_examples, max_bytes))
     counts = F.broadcast(labelled.sparkSession.createDataFrame(sizes))
     earlier = Window.partitionBy("label").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)
     sample = (
-        labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(DRAW_LEVELS)) / DRAW_LEVELS)
-        .join(counts, "label")
+        labelled.join(counts, "label")
         # Thinning first leaves each label's window about as many rows as it will keep.
-        .where(F.col("draw") * F.col("count") < 1.1 * rows_each + 20)
+        .where(F.col("draw") * F.col("texts") < 1.1 * rows_each + 20)
         .distinct()
         .withColumns({"rows": F.count("*").over(earlier), "bytes": F.sum(F.octet_length("text")).over(earlier)})
         .where((F.col("rows") < rows_each) & (F.coalesce("bytes", F.lit(0)) < bytes_each))
