@@ -18,6 +18,13 @@ def text_steps(texts: pa.Array, max_bytes: int = TEXT_BYTES_PER_STEP) -> Iterato
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, one after the other, and the bounds of each text among them."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
 def letters_only(texts: pa.Array) -> pa.Array:
     """The texts in lower case, with spaces for whatever is not a letter or a combining mark."""
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ][^\pL\pM]*", " ")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.arrays import text_steps
+from spindlewatch.llm.arrays import text_steps, utf8_bytes
 from spindlewatch.llm.expressions import bind, literal, scan, unused_name, whole_text
 from spindlewatch.llm.vocabulary import MAX_TOKENS, TOKEN_BITS, Vocabulary, word_splitter
 from spindlewatch.session import checkpointed, task_count
@@ -143,15 +143,13 @@ def _split(texts: pa.Array, splitter: re.Pattern) -> tuple[pa.DictionaryArray, n
     A word never runs across the start of a space that a visible character follows. So the texts are cut there
     first, and the pattern only has to split the distinct chunks.
     """
-    texts = pa.concat_arrays([texts.cast(pa.string())])
-    text_bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
-    data = np.frombuffer(texts.buffers()[2], np.uint8, text_bounds[-1])
+    data, text_bounds = utf8_bytes(texts)
     # In UTF-8, white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[:-2], is_bound[text_bounds] = (data[:-1] == ord(" ")) & visible[1:], True
     chunk_bounds = np.flatnonzero(is_bound).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(chunk_bounds) - 1, pa.py_buffer(chunk_bounds), texts.buffers()[2])
+    chunks = pa.StringArray.from_buffers(len(chunk_bounds) - 1, pa.py_buffer(chunk_bounds), pa.py_buffer(data))
 
     chunks = pc.dictionary_encode(chunks)
     split = pa.array(map(splitter.findall, chunks.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
