@@ -19,12 +19,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all 18 standard analyses and report each one's size and whether it ran."""
-    return run_analyses(_readings(spark, data_dir), Folder.fresh(spark, "analyses")).drop("error")
+    return run_analyses(_readings(spark, data_dir), Folder.for_output(spark, "analyses")).drop("error")
 
 
 def explore_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploratory report and return its box-plot statistics by label."""
-    return explore(_readings(spark, data_dir), Folder.fresh(spark, "exploration"))
+    return explore(_readings(spark, data_dir), Folder.for_output(spark, "exploration"))
 
 
 def readings_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _report(name: str, rows: DataFrame) -> DataFrame:
-    return Folder.fresh(rows.sparkSession, "reports").write(name, rows)
+    return Folder.for_output(rows.sparkSession, "reports").write(name, rows)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def predictions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test score as a calibrated probability. The calibration points and Brier scores are written."""
     validation, test = _splits(spark, data_dir)
-    folder = Folder.fresh(spark, "calibration")
+    folder = Folder.for_output(spark, "calibration")
     knots = folder.write("calibration", calibration.fit_isotonic(score_counts(validation, BY_MODEL), BY_MODEL))
     calibrated = calibration.calibrate(test.select("model", "udi", "label", "score"), knots, BY_MODEL)
     stored = folder.write("calibrated_scores", calibrated)

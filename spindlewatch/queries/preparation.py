@@ -31,7 +31,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "sensor_readings").select("udi", LABEL)
     assigned = sampling.with_split(labels, validation=sampling.VALIDATION_SHARE)
     tables = {"split_assignments": assigned, "split_summary": sampling.split_summary(assigned)}
-    return Folder.fresh(spark, "split").write_all(tables)["split_assignments"]
+    return Folder.for_output(spark, "split").write_all(tables)["split_assignments"]
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +60,5 @@ def preprocess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request filled, scaled and encoded as learned from the stored readings, saved and loaded again."""
     readings = inputs.model_inputs(read_table(spark, data_dir, "sensor_readings"), inputs.CLASSIFIER)
     learned = inputs.inputs_table(spark, inputs.learn_inputs(readings, readings.columns))
-    saved = inputs.inputs_from_table(Folder.fresh(spark, "preprocessing").write("inputs", learned))
+    saved = inputs.inputs_from_table(Folder.for_output(spark, "preprocessing").write("inputs", learned))
     return inputs.apply_inputs(read_table(spark, data_dir, "scoring_requests").distinct(), saved, ["request_id"])

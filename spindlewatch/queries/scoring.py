@@ -31,7 +31,8 @@ def _errors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bundle]:
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written verdicts of all three models on every request that is within the input limits."""
     models = released_models(read_table(spark, data_dir, "model_bundles"))
-    return answer_requests(read_table(spark, data_dir, "scoring_requests"), models, Folder.fresh(spark, "verdicts"))
+    requests = read_table(spark, data_dir, "scoring_requests")
+    return answer_requests(requests, models, Folder.for_output(spark, "verdicts"))
 
 
 def reconstruction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def anomaly_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anomaly's error divided among the inputs by estimated Shapley values. Their ranking is written."""
     errors, autoencoder = _errors(spark, data_dir)
-    folder = Folder.fresh(spark, "attributions")
+    folder = Folder.for_output(spark, "attributions")
     explained = folder.write("attributions", shapley.attributions(errors.where("anomaly = 1"), autoencoder))
     folder.write("attribution_ranking", shapley.attribution_ranking(explained))
     return explained
@@ -78,13 +79,13 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written drop in the forest's average precision when each predictor is shuffled."""
     forest = _stored(spark, data_dir, RELEASED_CLASSIFIER)
     drops = importance.permutation_importance(_readings(spark, data_dir), forest)
-    return Folder.fresh(spark, "importance").write("permutation_importance", drops)
+    return Folder.for_output(spark, "importance").write("permutation_importance", drops)
 
 
 def drift_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of how the detector would react as air temperature and torque drift upwards."""
     drift = scoring.drift_sensitivity(spread(_readings(spark, data_dir)), _stored(spark, data_dir, AUTOENCODER))
-    return Folder.fresh(spark, "drift").write("drift", drift)
+    return Folder.for_output(spark, "drift").write("drift", drift)
 
 
 def strategy_costs(spark: SparkSession, data_dir: str) -> DataFrame:

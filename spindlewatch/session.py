@@ -20,10 +20,8 @@ def build_session(app_name: str = "spindlewatch", settings: dict[str, str] | Non
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # The request stream remembers every request, which is more than fits on the heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+        # Spark removes a checkpoint of this session once nothing refers to it any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a Python call site for every expression slows down building wide projections.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -70,8 +68,8 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = MAX_CONCURRENT_JOBS) -> list[T]:
+    """Submit independent Spark actions, up to ``limit`` side by side, and return their results in order."""
+    with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

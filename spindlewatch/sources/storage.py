@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from spindlewatch.session import concurrently, run_folder
 
+# Where the named queries keep the tables that they write, apart from scratch data. A rerun replaces them.
+OUTPUT_SETTING = "spark.spindlewatch.output.dir"
+
 # With these options text survives writing and reading back, padding and quotes included; empty text becomes null.
 CSV_OPTIONS = {
     "header": True,
@@ -45,6 +48,12 @@ class Folder:
         """An unused folder below the session's shared folder."""
         return cls(spark, run_folder(spark, name))
 
+    @classmethod
+    def for_output(cls, spark: SparkSession, name: str) -> "Folder":
+        """The folder ``name`` below the session's ``OUTPUT_SETTING``, or a fresh one if that is not set."""
+        root = spark.conf.get(OUTPUT_SETTING, None)
+        return cls(spark, f"{root}/{name}") if root else cls.fresh(spark, name)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, self.path_of(name))
 

@@ -1,8 +1,12 @@
+import gc
+import time
 from types import SimpleNamespace
 
 import pytest
 
-from spindlewatch.session import run_folder, shared_folder, spread, task_count
+from spindlewatch.queries.ingestion import machine_dimension
+from spindlewatch.session import checkpointed, run_folder, shared_folder, spread, task_count
+from spindlewatch.sources.storage import OUTPUT_SETTING, Folder
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -26,3 +30,24 @@ def test_a_well_split_table_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=20)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == 8
+
+
+def test_a_checkpoint_is_released_once_nothing_refers_to_it(spark):
+    scratch = Folder(spark, shared_folder(spark))
+    before = set(scratch.file_names("."))
+    rows = checkpointed(spark.range(10))
+    (name,) = set(scratch.file_names(".")) - before
+    del rows
+    deadline = time.monotonic() + 60
+    while scratch.has_file(name) and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert not scratch.has_file(name)
+
+
+def test_with_an_output_folder_a_rerun_replaces_the_table(spark, settings, folder, small_data, empty_data):
+    settings({OUTPUT_SETTING: folder.path})
+    assert not machine_dimension(spark, small_data).isEmpty()
+    machine_dimension(spark, empty_data)
+    assert folder.file_names(".") == ["machines"] and folder.read("machines/machines").isEmpty()
