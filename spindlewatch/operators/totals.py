@@ -10,20 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_GROUPS = 4096
+MAX_BROADCAST_BYTES = 64 << 20
 SALTS = 32
 
 
 def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``per_group``, which has one row per group, onto ``rows``; ``how`` is ``inner`` or ``left``.
 
-    Up to ``MAX_BROADCAST_GROUPS`` groups are broadcast. Beyond that, each group's rows are dealt out over
-    ``SALTS`` copies of its row. Without groups, the only row is a scalar subquery.
+    Up to ``MAX_BROADCAST_GROUPS`` groups and ``MAX_BROADCAST_BYTES`` are broadcast. Beyond that, each group's rows
+    are dealt out over ``SALTS`` copies of its row. Without groups, the only row is a scalar subquery.
     """
     if not by:
         only_row = per_group.selectExpr("struct(*)").scalar()
         return rows.withColumn("_attached", only_row).select(*rows.columns, "_attached.*")
     groups = per_group.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
-    if len(groups) <= MAX_BROADCAST_GROUPS:
+    if len(groups) <= MAX_BROADCAST_GROUPS and groups.nbytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(groups, per_group.schema)), list(by), how)
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
     copies = per_group.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
