@@ -26,6 +26,8 @@ BUNDLE_COLUMNS = f"""
 """
 
 RELOAD_TOLERANCE = 1e-9
+# Scores of trees that differ only by the order in which their leaves were summed must tie when they are ranked.
+RANKING_DECIMALS = 9
 
 
 @dataclass(frozen=True)

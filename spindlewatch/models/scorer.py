@@ -1,6 +1,6 @@
 """Evaluating a stored model on one Arrow batch inside a task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -43,22 +43,43 @@ class Scorer:
         self._reconstructs = reconstructs
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        width, count = inputs.shape
-        scores = np.empty(count)
-        block = np.zeros((width, BLOCK_ROWS))
-        for start in range(0, count, BLOCK_ROWS):
-            size = min(BLOCK_ROWS, count - start)
-            block[:, :size] = inputs[:, start : start + size]
-            scores[start : start + size] = self._score_block(block)[:size]
-        return np.interp(scores, *self._knots) if self._knots.size else scores
-
-    def _score_block(self, block: np.ndarray) -> np.ndarray:
-        signal = self._trees.mean_leaf(block) if self._trees else block
+        scores = np.empty(inputs.shape[1])
+        for places, block in _blocks(inputs):
+            signal = self._trees.mean_leaf(block) if self._trees else block
+            scores[places] = self._finish(signal, block)[: places.stop - places.start]
+        return scores
+
+    def with_swaps(self, inputs: np.ndarray, donors: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The scores, by donor and group, when one group of inputs takes its values from one of the ``donors``.
+
+        ``groups`` gives the number of each input's group, and every donor has the shape of ``inputs``.
+        """
+        if not self._trees:
+            swaps = groups == np.arange(groups.max() + 1)[:, None]
+            return np.array([[self(np.where(swap[:, None], donor, inputs)) for swap in swaps] for donor in donors])
+        scores = np.empty((len(donors), groups.max() + 1, inputs.shape[1]))
+        for (places, block), (_, donated) in zip(_blocks(inputs), _blocks(donors)):
+            means = self._trees.mean_leaf_with_swaps(block, donated, groups)
+            for variant in np.ndindex(means.shape[:2]):
+                scores[*variant, places] = self._finish(means[variant][None], block)[: places.stop - places.start]
+        return scores
+
+    def _finish(self, signal: np.ndarray, block: np.ndarray) -> np.ndarray:
         for weights, biases, activate in self._layers:
             signal = weights @ signal
             signal += biases
             signal = activate(signal)
-        return np.square(signal - block).mean(axis=0) if self._reconstructs else signal[0]
+        scores = np.square(signal - block).mean(axis=0) if self._reconstructs else signal[0]
+        return np.interp(scores, *self._knots) if self._knots.size else scores
+
+
+def _blocks(inputs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The last axis in full blocks, each with the places that it holds. One array serves all blocks in turn."""
+    block = np.zeros((*inputs.shape[:-1], BLOCK_ROWS))
+    for start in range(0, inputs.shape[-1], BLOCK_ROWS):
+        places = slice(start, min(start + BLOCK_ROWS, inputs.shape[-1]))
+        block[..., : places.stop - start] = inputs[..., places]
+        yield places, block
 
 
 class _Trees:
@@ -86,3 +107,35 @@ class _Trees:
             goes_high = block.take(self._row_start.take(at) + places) > self._cut.take(at)
             at = self._children.take(at + at + goes_high)
         return self._value.take(at).mean(axis=0, keepdims=True)
+
+    def mean_leaf_with_swaps(self, block: np.ndarray, donors: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The mean leaf by donor and swapped group. A swap is only followed from where it leaves the own path."""
+        places, group_count = np.arange(BLOCK_ROWS), groups.max() + 1
+        group_at = groups[self._row_start // BLOCK_ROWS]
+        at = np.repeat(self._roots[:, None], BLOCK_ROWS, axis=1)
+        has_left, detours = np.zeros((len(donors), group_count, at.size), bool), []
+        for _ in range(self._depth):
+            cells, cuts = self._row_start.take(at) + places, self._cut.take(at)
+            goes_high = block.take(cells) > cuts
+            for number, donor in enumerate(donors):
+                walks = np.flatnonzero((donor.take(cells) > cuts) != goes_high)
+                walks = walks[~has_left[number, group_at.take(at.take(walks)), walks]]
+                forks = at.take(walks)
+                has_left[number, group_at[forks], walks] = True
+                turned = self._children.take(forks + forks + ~goes_high.take(walks))
+                detours.append(np.array([np.full(len(walks), number), group_at[forks], walks, turned]))
+            at = self._children.take(at + at + goes_high)
+
+        numbers, swapped, walks, nodes = np.hstack([np.zeros((4, 0), np.intp), *detours])
+        readings, moving = walks % BLOCK_ROWS, np.arange(len(nodes))
+        while (moving := moving[np.isnan(self._value.take(nodes.take(moving)))]).size:
+            now = nodes.take(moving)
+            cells = self._row_start.take(now) + readings.take(moving)
+            donated = donors.take(numbers.take(moving) * block.size + cells)
+            values = np.where(group_at.take(now) == swapped.take(moving), donated, block.take(cells))
+            nodes[moving] = self._children.take(now + now + (values > self._cut.take(now)))
+
+        own, shape = self._value.take(at), (len(donors), group_count, BLOCK_ROWS)
+        variants = np.ravel_multi_index((numbers, swapped, readings), shape)
+        gains = np.bincount(variants, self._value.take(nodes) - own.take(walks), np.prod(shape))
+        return own.mean(axis=0) + gains.reshape(shape) / len(own)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.analyses.precursors import pre_failure_windows
@@ -11,7 +11,7 @@ from spindlewatch.evaluation.scores import score_counts
 from spindlewatch.evaluation.thresholds import STANDARD_COSTS, Costs
 from spindlewatch.functions.labels import type_at
 from spindlewatch.functions.numeric import rounded
-from spindlewatch.models.bundle import Bundle
+from spindlewatch.models.bundle import RANKING_DECIMALS, Bundle
 from spindlewatch.models.inputs import AUTOENCODER
 from spindlewatch.operators.ordered import OrderedRows
 from spindlewatch.operators.quality import request_violations
@@ -60,7 +60,12 @@ def with_anomalies(readings: DataFrame, autoencoder: Bundle) -> DataFrame:
 
 def model_metrics(readings: DataFrame, bundles: Sequence[Bundle], costs: Costs = STANDARD_COSTS) -> DataFrame:
     """Each model judged on labelled readings at its stored threshold. All models share one scan."""
-    outcomes = [F.struct(F.lit(bundle.model).alias("model"), bundle.score().alias("score")) for bundle in bundles]
+
+    def outcome(bundle: Bundle) -> Column:
+        score = F.round(bundle.score(), RANKING_DECIMALS) if bundle.trees else bundle.score()
+        return F.struct(F.lit(bundle.model).alias("model"), score.alias("score"))
+
+    outcomes = list(map(outcome, bundles))
     scores = readings.select(F.col(LABEL).alias("label"), F.array(outcomes).alias("outcomes"))
     records = ({"model": bundle.model, "threshold": bundle.threshold} for bundle in bundles)
     thresholds = small_table(readings.sparkSession, records, "model string, threshold double")

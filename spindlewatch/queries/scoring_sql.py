@@ -37,7 +37,8 @@ def _last_layer(model: str, rows: str, key: str) -> str:
 )"""
 
 
-def _error(rows: str, key: str) -> str:
+def errors_of(rows: str, key: str) -> str:
+    """``id`` and the autoencoder's error as ``score``, for each of ``rows``."""
     squares = "[(x[place] - signal[place]) ^ 2 FOR place IN range(1, len(x) + 1)]"
     return f"(SELECT id, list_avg({squares}) AS score FROM {_last_layer('autoencoder', rows, key)})"
 
@@ -79,7 +80,7 @@ def _threshold(model: str) -> str:
     return f"(SELECT threshold FROM model_bundles WHERE model = '{model}')"
 
 
-_MODELS = {"forest": _forest, "network": _network, "autoencoder": _error}
+_MODELS = {"forest": _forest, "network": _network, "autoencoder": errors_of}
 
 
 def _verdict(model: str, names: str) -> str:
@@ -102,7 +103,8 @@ _ALL_SCORES = " UNION ALL ".join(
 )
 STORED_MODEL_METRICS = f"""
 WITH scored AS (
-    SELECT model, threshold, score, machine_failure AS label FROM ({_ALL_SCORES}) JOIN sensor_readings ON id = udi
+    SELECT model, threshold, if(model = 'forest', round(score, 9), score) AS score, machine_failure AS label
+    FROM ({_ALL_SCORES}) JOIN sensor_readings ON id = udi
 )
 SELECT model, threshold, {CONFUSION},
        false_negatives / nullif(false_negatives + true_positives, 0) AS false_negative_rate, roc_auc, pr_auc
@@ -112,7 +114,7 @@ FROM scored JOIN ({areas_of("scored", "model")}) USING (model) GROUP BY model, t
 RECONSTRUCTION_ERRORS = f"""
 SELECT udi, product_id, machine_failure, score AS error, {_threshold("autoencoder")} AS threshold,
        (score >= {_threshold("autoencoder")})::INT AS anomaly
-FROM sensor_readings JOIN {_error("sensor_readings", "udi")} ON id = udi
+FROM sensor_readings JOIN {errors_of("sensor_readings", "udi")} ON id = udi
 """
 
 ANOMALY_ERROR_HISTOGRAM = histogram_of(
@@ -140,13 +142,13 @@ WITH drifted AS (
 )
 SELECT step::INT AS drift_window, {rounded("step / 9", 2)} AS drift_fraction, avg(score) AS mean_error,
        avg((score > {_threshold("autoencoder")})::INT) AS anomaly_rate
-FROM range(10) steps(step) LEFT JOIN {_error("drifted", "struct_pack(udi, w)")} ON id.w = step GROUP BY step
+FROM range(10) steps(step) LEFT JOIN {errors_of("drifted", "struct_pack(udi, w)")} ON id.w = step GROUP BY step
 """
 
 STRATEGY_COSTS = f"""
 WITH alarms AS (
     SELECT 'No Model' AS strategy, udi AS id, false AS alarm FROM sensor_readings
-    UNION ALL SELECT 'Autoencoder', id, score > {_threshold("autoencoder")} FROM {_error("sensor_readings", "udi")}
+    UNION ALL SELECT 'Autoencoder', id, score > {_threshold("autoencoder")} FROM {errors_of("sensor_readings", "udi")}
     UNION ALL SELECT 'Random Forest', id, score >= {_threshold("forest")} FROM {_forest("sensor_readings", "udi")}
 )
 SELECT strategy, count(*) FILTER (machine_failure = 1 AND NOT alarm) AS false_negatives,

@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
 
+from spindlewatch.models import importance
 from spindlewatch.models.bundle import load_bundles
 from spindlewatch.models.importance import permutation_importance
 from spindlewatch.queries import scoring
 from spindlewatch.sources.storage import read_table
 from tests import brute_force
+from tests.comparison import assert_same_table
 
 
 def stored(spark, data_dir, model):
@@ -64,3 +66,20 @@ def test_an_unused_predictor_has_no_importance_and_without_failures_none_has_any
     assert (unused.importance_mean, unused.importance_std) == (0, 0)
     healthy_only = permutation_importance(readings.where("machine_failure = 0"), forest)
     assert healthy_only.drop("feature").collect() == [(None, None, None)] * 4
+
+
+@pytest.mark.parametrize("model", ["forest", "network"])
+def test_scores_with_swapped_inputs_equal_scoring_from_scratch(spark, small_data, model):
+    bundle = stored(spark, small_data, model)
+    groups = np.minimum(np.arange(len(bundle.inputs)), 9)
+    own, *donors = np.random.default_rng(0).normal(size=(3, len(groups), 1500))
+    scorer = bundle.scorer()
+    expected = [[scorer(np.where(groups[:, None] == group, donor, own)) for group in range(10)] for donor in donors]
+    np.testing.assert_allclose(scorer.with_swaps(own, np.array(donors), groups), expected, atol=1e-12)
+
+
+def test_importances_are_the_same_when_failures_are_too_many_to_share(spark, small_data, small_readings, monkeypatch):
+    forest = stored(spark, small_data, "forest")
+    shared = permutation_importance(small_readings, forest).toArrow()
+    monkeypatch.setattr(importance, "MAX_SHARED_SCORES", 0)
+    assert_same_table(permutation_importance(small_readings, forest).toArrow(), shared)
