@@ -9,7 +9,8 @@ from spindlewatch.functions.measures import STORED_MEASURES, with_measures
 from spindlewatch.operators.events import failure_events, failures_with_modes, per_mode
 from spindlewatch.operators.lookback import lookback_join
 from spindlewatch.operators.ordered import OrderedRows
-from spindlewatch.schema import LABEL, READING_COLUMNS, SENSORS
+from spindlewatch.schema import FLAGS, LABEL, READING_COLUMNS, SENSORS
+from spindlewatch.session import checkpointed
 
 LOOKBACK_STEPS = 10
 
@@ -39,14 +40,16 @@ def last_healthy_readings(readings: DataFrame, count: int = LOOKBACK_STEPS, key:
     """For each event, the ``count`` latest earlier healthy readings with the same ``key``, at any distance.
 
     Numbering each machine's healthy readings turns "however far back" into a fixed number of steps. The
-    failures of one unbroken run share their partners; if a run is huge, Spark's skew handling splits it.
+    failures of one unbroken run share their partners; a long run is dealt out over copies of them.
     """
-    counted = OrderedRows(readings, ["udi"], [key]).windowed({"healthy_no": f"1 - {LABEL}"})
+    needed = readings.select(key, "udi", *SENSORS, *FLAGS)
+    counted = checkpointed(OrderedRows(needed, ["udi"], [key]).windowed({"healthy_no": f"1 - {LABEL}"}))
     failures = failures_with_modes(counted).selectExpr(
         key, "udi AS failure_udi", "healthy_no + 1 AS next_healthy_no", "modes"
     )
     healthy = counted.where(f"{LABEL} = 0").select(key, "udi", "healthy_no", *SENSORS)
-    return per_mode(lookback_join(failures, healthy, [key], "next_healthy_no", "healthy_no", count)).selectExpr(
+    pairs = lookback_join(failures, healthy, [key], "next_healthy_no", "healthy_no", count, ["failure_udi"])
+    return per_mode(pairs).selectExpr(
         "failure_udi",
         "failure_type",
         key,

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 1 << 16
 # Bounds the broadcast. The busiest keys come first, so one that misses the list holds at most 1 in 50,000 rows.
 MAX_HOT_KEYS = 50_000
 
@@ -21,13 +22,13 @@ def salted_join(
     """Join ``partners``, a few per key, onto ``rows``; ``how`` is inner, left, left_semi or left_anti.
 
     The rows of a key with more than ``rows_per_salt`` rows are dealt out by the columns ``spread_by`` into parts
-    of about that size, and each part gets a copy of the key's partners. Other keys are not copied. The key
-    columns of ``rows`` are read once more to count them.
+    of about that size, or into ``MAX_SALTS`` larger ones, and each part gets a copy of the key's partners. Other
+    keys are not copied. The key columns of ``rows`` are read once more to count them.
     """
     keys = list(keys)
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).cast("int").alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)

@@ -6,6 +6,7 @@ which suits a scheduler; with one, such as ``"30 seconds"``, it keeps running. N
 of them has a watermark.
 """
 
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -17,15 +18,24 @@ from spindlewatch.models.bundle import Bundle
 from spindlewatch.models.scoring import verdicts
 from spindlewatch.plans.warehouse import Warehouse
 from spindlewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA
-from spindlewatch.sources.exports import cleaned_readings, malformed_lines, read_exports
+from spindlewatch.sources.exports import cleaned_readings, malformed_lines, read_exports, refusing_reordered
 from spindlewatch.sources.storage import Folder
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ONE_START_AT_A_TIME = threading.Lock()
 
-def ingest_exports(landing: str, output: Folder, interval: str | None = None) -> list[StreamingQuery]:
-    """Append each landed CSV export once to the tables ``cleaned`` and ``malformed_lines``."""
+
+def ingest_exports(
+    landing: str, output: Folder, interval: str | None = None, strict: bool = False
+) -> list[StreamingQuery]:
+    """Append each landed CSV export once to the tables ``cleaned`` and ``malformed_lines``.
+
+    Fields are taken by position. If ``strict``, a header in another order stops the stream before its batch counts.
+    """
     lines = read_exports(_landed_files(output), landing)
     return [
-        _append(cleaned_readings(lines), output, "cleaned", interval),
+        _append(cleaned_readings(refusing_reordered(lines) if strict else lines), output, "cleaned", interval),
         _append(malformed_lines(lines), output, "malformed_lines", interval),
     ]
 
@@ -47,10 +57,21 @@ def ingest_feed(landing: str, warehouse: Warehouse, interval: str | None = None)
 def answer_request_stream(
     landing: str, models: Sequence[Bundle], output: Folder, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append one row per landed request to the table ``verdicts``. The state holds one key per request."""
+    """Append one row per landed request to the table ``verdicts``.
+
+    The state holds one key per request ever seen. That is more than fits on the heap, so it is kept in RocksDB,
+    whatever state store the session uses otherwise.
+    """
     requests = _landed_files(output).schema(REQUEST_SCHEMA).parquet(landing)
     firsts = requests.mapInArrow(_without_repeats, REQUEST_SCHEMA).dropDuplicates(["request_id"])
-    return [_append(verdicts(firsts, models), output, "verdicts", interval)]
+    # A stream takes a copy of the session's settings when it starts.
+    with _ONE_START_AT_A_TIME:
+        usual = output.spark.conf.get(STATE_STORE_SETTING)
+        output.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            return [_append(verdicts(firsts, models), output, "verdicts", interval)]
+        finally:
+            output.spark.conf.set(STATE_STORE_SETTING, usual)
 
 
 def await_all(streams: Iterable[StreamingQuery]) -> None:
