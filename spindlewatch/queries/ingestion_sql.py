@@ -9,6 +9,7 @@ from spindlewatch.queries.shared_sql import (
     MACHINE_WINDOWS,
     READING,
     SENSORS,
+    each,
     events_of,
 )
 from spindlewatch.schema import READING_SCHEMA
@@ -88,3 +89,10 @@ SELECT product_id, first(type ORDER BY added, turn) AS type, {MACHINE_COUNTERS},
        CASE WHEN min(added) = 1 THEN 'inserted' WHEN max(added) = 1 THEN 'updated' ELSE 'unchanged' END AS outcome
 FROM merged GROUP BY product_id
 """
+
+_CHANGES = each("CASE WHEN resent.{0} IS DISTINCT FROM held.{0} THEN '{0}' END", READING)
+RECONCILE_RESENT_READINGS = f"""
+SELECT arrival_id, resent.udi, held.product_id AS stored_product_id, concat_ws(',', {_CHANGES}) AS changed_columns,
+       if(changed_columns = '', 'repeat', 'conflict') AS outcome
+FROM reading_feed resent JOIN sensor_readings held ON resent.udi = held.udi
+"""

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlewatch.models.bundle import load_bundles
+from spindlewatch.models.inputs import AUTOENCODER
+from spindlewatch.plans.drift import daily_drift
 from spindlewatch.plans.verdicts import released_models
 from spindlewatch.plans.warehouse import FAILURE_EVENTS, MACHINE_STATISTICS, MACHINES, READINGS, DerivedTable, Warehouse
 from spindlewatch.schema import SENSORS
@@ -19,10 +22,10 @@ def _streamed_warehouse(spark: SparkSession, data_dir: str, *derived: DerivedTab
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table after all exports have landed."""
+    """The cleaned table after all exports have landed, each delivery bringing whole files."""
     folder = Folder.fresh(spark, "export-stream")
     lines, landing = read_table(spark, data_dir, "csv_lines"), folder.path_of("landing")
-    replay(lines, "line_id", landing, lambda: await_all(ingest_exports(landing, folder)), land_exports)
+    replay(lines, "file_name", landing, lambda: await_all(ingest_exports(landing, folder)), land_exports)
     return folder.read("cleaned")
 
 
@@ -47,6 +50,13 @@ def stream_machine_rolling_stats(spark: SparkSession, data_dir: str) -> DataFram
     return _streamed_warehouse(spark, data_dir, MACHINE_STATISTICS).table(MACHINE_STATISTICS).drop("recent")
 
 
+def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored autoencoder's error and anomaly rate on each day of the streamed feed, and on the stored readings."""
+    (autoencoder,) = load_bundles(read_table(spark, data_dir, "model_bundles"), AUTOENCODER)
+    drift = daily_drift(autoencoder, read_table(spark, data_dir, "sensor_readings"))
+    return _streamed_warehouse(spark, data_dir, drift).table(drift).drop("error_sum", "anomalies")
+
+
 def stream_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models' verdicts on the streamed requests, one per request however often it is retried."""
     folder = Folder.fresh(spark, "request-stream")

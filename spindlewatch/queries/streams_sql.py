@@ -1,7 +1,7 @@
 """What the queries of ``streams`` return once all input has arrived, in DuckDB SQL."""
 
 from spindlewatch.queries.ingestion_sql import CLEAN_RAW_CSV
-from spindlewatch.queries.scoring_sql import SCORE_REQUESTS
+from spindlewatch.queries.scoring_sql import SCORE_REQUESTS, errors_of
 from spindlewatch.queries.shared_sql import (
     ACCEPTED_FEED,
     ALL_MEASURES,
@@ -35,4 +35,17 @@ FROM (SELECT * FROM {ACCEPTED_FEED} QUALIFY row_number() OVER (PARTITION BY prod
 GROUP BY product_id
 """
 
+_IS_ANOMALY = "(score > (SELECT threshold FROM model_bundles WHERE model = 'autoencoder'))::INT"
+STREAM_DRIFT_MONITOR = f"""
+WITH accepted AS {ACCEPTED_FEED}, days AS (
+    SELECT strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%d') AS received_day, count(*) AS reading_count,
+           avg(score) AS mean_error, max(score) AS max_error, avg({_IS_ANOMALY}) AS anomaly_rate
+    FROM accepted JOIN {errors_of("accepted", "udi")} ON id = udi GROUP BY received_day
+), usual AS (
+    SELECT avg(score) AS baseline_mean_error, avg({_IS_ANOMALY}) AS baseline_anomaly_rate
+    FROM {errors_of("sensor_readings", "udi")}
+)
+FROM days, usual
+"""
+
 STREAM_REQUEST_SCORES = SCORE_REQUESTS
