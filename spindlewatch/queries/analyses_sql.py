@@ -32,17 +32,18 @@ FROM sensor_readings
 
 FAILURE_MODE_SHARE = f"""
 WITH raised AS {EVENTS}
-SELECT failure_type, cause || ' Failure' AS description, count(udi) AS event_count,
+SELECT failure_type, description, count(udi) AS event_count,
        {rounded("1e2 * count(udi) / (SELECT greatest(count(*), 1) FROM raised)", 2)} AS pct_of_all_failures
-FROM (VALUES ('TWF', 'Tool Wear'), ('HDF', 'Heat Dissipation'), ('PWF', 'Power'), ('OSF', 'Overstrain'),
-             ('RNF', 'Random')) modes(failure_type, cause)
-LEFT JOIN raised USING (failure_type) GROUP BY failure_type, cause
+FROM (VALUES ('TWF', 'Tool Wear Failure'), ('HDF', 'Heat Dissipation Failure'), ('PWF', 'Power Failure'),
+             ('OSF', 'Overstrain Failure'), ('RNF', 'Random Failure')) modes(failure_type, description)
+LEFT JOIN raised USING (failure_type) GROUP BY failure_type, description
 """
 
 FAILURE_RATE_BY_TYPE = f"""
 SELECT type, count(*) AS total_readings, {FAILURES} AS total_failures, {FAILURE_RATE} AS failure_rate_pct,
        count(DISTINCT product_id) AS unique_machines,
-       map(['L', 'M', 'H'], ['Low', 'Medium', 'High'])[type] || ' quality variant' AS type_description
+       CASE type WHEN 'L' THEN 'Low quality variant' WHEN 'M' THEN 'Medium quality variant'
+                 WHEN 'H' THEN 'High quality variant' END AS type_description
 FROM sensor_readings GROUP BY type
 """
 
@@ -72,9 +73,9 @@ FROM ({WEAR_RANKING}) JOIN sensor_readings USING (udi, tool_wear_min) WHERE wear
 """
 
 FAILURE_TRANSITIONS = """
-SELECT *, CASE WHEN machine_failure > prev_reading_failure THEN 'FAILURE_START'
-               WHEN machine_failure + next_reading_failure = 2 THEN 'FAILURE_CONTINUES'
-               WHEN machine_failure < prev_reading_failure THEN 'STOP' ELSE 'NO_CHANGE' END AS transition
+SELECT *, CASE WHEN machine_failure = 1 AND prev_reading_failure = 0 THEN 'FAILURE_START'
+               WHEN machine_failure = 1 AND next_reading_failure = 1 THEN 'FAILURE_CONTINUES'
+               WHEN machine_failure = 0 AND prev_reading_failure = 1 THEN 'STOP' ELSE 'NO_CHANGE' END AS transition
 FROM (
     SELECT udi, product_id, type, tool_wear_min, machine_failure,
            (sum(machine_failure) OVER fleet)::BIGINT AS cumulative_failures,
@@ -99,8 +100,9 @@ JOIN {_HEALTHY} healthy ON healthy.udi = raised.udi - steps_before_failure AND h
 """
 
 FAILURE_RATE_BY_WEAR = f"""
-SELECT ['0-50', '51-100', '101-150', '151-200', '201+'][least(5, greatest(1, ceil(tool_wear_min / 50)))::INT]
-       || ' min' AS wear_bin,
+SELECT CASE WHEN tool_wear_min <= 50 THEN '0-50 min' WHEN tool_wear_min <= 100 THEN '51-100 min'
+            WHEN tool_wear_min <= 150 THEN '101-150 min' WHEN tool_wear_min <= 200 THEN '151-200 min'
+            ELSE '201+ min' END AS wear_bin,
        count(*) AS total_readings, {FAILURES} AS failures, {FAILURE_RATE} AS failure_rate_pct,
        {rounded("avg(torque_nm)", 3)} AS avg_torque, {rounded("avg(rotational_speed_rpm)", 1)} AS avg_speed,
        {rounded("avg(air_temp_k)", 2)} AS avg_air_temp
@@ -150,7 +152,7 @@ MODE_BY_TYPE_CROSSTAB = f"""
 SELECT type, count(*) AS total_readings, count(DISTINCT product_id) AS unique_products, {FAILURES} AS total_failures,
        {each("sum({0})::BIGINT AS {0}_count", _MODES)}, {FAILURE_RATE} AS failure_rate_pct,
        CASE WHEN max(machine_failure) = 0 THEN 'No failures observed'
-            WHEN max(hdf) + max(twf) = 2 THEN 'HDF + TWF dominant'
+            WHEN max(hdf) = 1 AND max(twf) = 1 THEN 'HDF + TWF dominant'
             WHEN max(pwf) = 1 THEN 'PWF dominant' WHEN max(osf) = 1 THEN 'OSF dominant'
             ELSE 'Mixed failure modes' END AS dominant_failure_pattern
 FROM sensor_readings GROUP BY type
