@@ -8,6 +8,7 @@ from spindlewatch.plans.drift import daily_drift
 from spindlewatch.plans.verdicts import released_models
 from spindlewatch.plans.warehouse import FAILURE_EVENTS, MACHINE_STATISTICS, MACHINES, READINGS, DerivedTable, Warehouse
 from spindlewatch.schema import SENSORS
+from spindlewatch.sources.exports import cleaned_readings
 from spindlewatch.sources.replay import land_exports, replay
 from spindlewatch.sources.storage import Folder, read_table
 from spindlewatch.streaming.ingest import answer_request_stream, await_all, ingest_exports, ingest_feed
@@ -26,7 +27,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder.fresh(spark, "export-stream")
     lines, landing = read_table(spark, data_dir, "csv_lines"), folder.path_of("landing")
     replay(lines, "file_name", landing, lambda: await_all(ingest_exports(landing, folder)), land_exports)
-    return folder.read("cleaned")
+    return spark.read.schema(cleaned_readings(lines).schema).parquet(folder.path_of("cleaned"))
 
 
 def stream_reading_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
