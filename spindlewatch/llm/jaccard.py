@@ -74,7 +74,8 @@ def near_duplicate_components(documents: DataFrame, settings: JoinSettings = Joi
     """
     membership, profiles = _prepare(documents, settings)
     members = _block_members(profiles)
-    crowded = checkpointed(members.groupBy("block").agg(_tiles(F.lit(True), settings).alias("tiles")).where("tiles > 1"))
+    tiled = members.groupBy("block").agg(_tiles(F.lit(True), settings).alias("tiles"))
+    crowded = checkpointed(tiled.where("tiles > 1"))
 
     # Two cells per document make the cells of a block overlap, so that their findings chain.
     own_cells = F.array(*(F.pmod(F.xxhash64("doc_id", "block", F.lit(draw)), F.col("tiles")) for draw in (1, 2)))
@@ -133,7 +134,10 @@ def _prepare(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, D
     firsts = by_id.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     membership = checkpointed(
         salted_join(by_id, firsts, ["digest"], ["doc_id"], "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(first, doc_id) AS representative", "if(conflicting, digest, NULL) AS digest"
+            "doc_id",
+            "n_shingles",
+            "coalesce(first, doc_id) AS representative",
+            "if(conflicting, digest, NULL) AS digest",
         )
     )
 
@@ -172,7 +176,8 @@ def _profiles(tokens: DataFrame, membership: DataFrame, min_percent: int) -> Dat
             F.collect_set(F.when(as_smaller, F.col("anchor"))).alias("indexed_in"),
         )
         .where("size(blocks) > 0")
-        .selectExpr("doc_id", "n_shingles", "shared.token AS tokens", "shared.weight AS weights", "blocks", "indexed_in")
+        .withColumns({"tokens": F.col("shared.token"), "weights": F.col("shared.weight")})
+        .drop("shared")
     )
 
 

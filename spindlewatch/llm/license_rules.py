@@ -46,6 +46,7 @@ _GRANT = (
     r"(?:(?<!not |never |no longer )(?:licensed|released|distributed|published|available|provided|modify it)"
     r"(?: to you)? under(?: the terms of)?(?: the| an?)?|spdx license identifier|^license) "
 )
+_DEDICATION = r"(?<!not )(?:is|placed|released|dedicated) (?:in|into|to) the public domain"
 _GNU = r"(?:gnu )?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version)? "
 _CC = r"(?:cc by|creative commons attribution)"
@@ -89,7 +90,7 @@ SENTENCES = (
     KnownSentence("as_is", "software", r"software is provided (?:by .{1,120} )?as is"),
     KnownSentence("mpl_terms", "license", r"is subject to the terms of the mozilla public license version 2\.0"),
     KnownSentence("unencumbered", "software", r"this is free and unencumbered software released into the public"),
-    KnownSentence("public_domain", "domain", r"(?<!not )(?:is|placed|released|dedicated) (?:in|into|to) the public domain"),
+    KnownSentence("public_domain", "domain", _DEDICATION),
     KnownSentence("rights_reserved", "reserved", r"all rights reserved"),
 )
 

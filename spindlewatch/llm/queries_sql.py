@@ -64,8 +64,8 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), shingles AS (
     SELECT DISTINCT doc_id, shingle FROM (
-        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-        FROM placed)
+        SELECT *, list(word) OVER five AS shingle FROM placed
+        WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING))
     WHERE place = 1 OR place + 4 <= n_words
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

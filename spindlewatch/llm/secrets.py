@@ -15,6 +15,7 @@ from spindlewatch.llm.joins import MAX_BROADCAST_ROWS, join_side
 from spindlewatch.llm.trigrams import ANY_TEXT, search, text_key, trigram_index, trigram_query
 
 PLACEHOLDER = "[REDACTED]"
+SPAN_FIELDS = ("kind", "start", "end")
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ def with_secrets(
             for number, (name, rule) in enumerate(zip(queries, rules))
         ]
         ordered = F.sort_array(F.flatten(F.array_compact(F.array(*of_rules))))
-        return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in SPAN_FIELDS)))
 
     return with_fields(documents, F.struct(bind(whole_text(), spans).alias("secrets"))).drop(holder)
 
@@ -102,8 +103,8 @@ def _verified_spans(text: Column, rule: SecretRule, rank: int) -> Column:
         return F.when(F.size(matches) > 0, F.array_compact(kept))
 
     def span(end: Column, match: Column) -> Column:
-        start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        fields = {"start": end - F.length(match), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return bind(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 

@@ -18,8 +18,11 @@ ACTIONS = ("remove", "allow", "block")
 MAX_BROADCAST_BYTES = 64 << 20
 INTERVAL_OVERHEAD_BYTES = 96
 MICROSECONDS_PER_DAY = 86_400_000_000
-# An optional scheme and login, the host, an optional port, and the path up to any query or fragment.
-URL_PARTS = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+(\[[0-9a-f:.]+\]|[^\s/?#:]+)(?::\d*)?(?=[/?#]|\s*$)([^?#]*)"
+URL_PARTS = (
+    r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+"  # optional scheme and login
+    r"(\[[0-9a-f:.]+\]|[^\s/?#:]+)(?::\d*)?(?=[/?#]|\s*$)"  # host and optional port
+    r"([^?#]*)"  # path, up to any query or fragment
+)
 NUMERIC_HOST = r"^(\[.*\]|\d+(\.\d+){3})$"
 
 

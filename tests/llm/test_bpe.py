@@ -16,7 +16,7 @@ AWKWARD_TEXTS = [
     " ",
     "It's they'll I'M  two   spaces \n\n end \t",
     "<|endoftext|> is ordinary text",
-    "a  b   c \x85d \x1ce　  ",
+    "a \u00a0b \u2003 c \x85d \x1ce\u3000 \u1680",
     "naïve Straße 東京 😀😀 ٣٤٥ Ⅷ \U00031350\U00010d4a\U000323b0 \x00",
     "a" * 1001,
     "ab" * 400 + "aaa" * 7,
@@ -38,7 +38,7 @@ def digests(doc_id, text, ids):
 @pytest.mark.parametrize("max_shared_words", [0, 50])
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, expected_ids, max_shared_words):
     draw = random.Random(2)
-    noise = ["".join(draw.choices("aab  '\n\tsé1.  😀", k=draw.randint(1, 40))) for _ in range(300)]
+    noise = ["".join(draw.choices("aab  '\n\tsé1.\u00a0\u2028😀", k=draw.randint(1, 40))) for _ in range(300)]
     texts = AWKWARD_TEXTS + noise
     clashing = made_up.documents(spark, texts).withColumns({"token_ids": F.lit("old"), "word": F.lit(1)})
     encoded = with_token_ids(clashing, vocabulary, max_shared_words)

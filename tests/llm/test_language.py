@@ -39,7 +39,8 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, di
 
 def test_narrow_margins_are_rejected_but_keep_a_learned_language(spark, dictionaries):
     texts = [f"{text_in('xa', 100)} {text_in('xb', 100)}", "совсем другие буквы " * 3]
-    assert all(name in SYLLABLES and rejected for name, rejected in verdicts(spark, texts, dictionaries, min_margin=0.1))
+    judged = verdicts(spark, texts, dictionaries, min_margin=0.1)
+    assert all(name in SYLLABLES and rejected for name, rejected in judged)
 
 
 def test_ties_and_too_few_dictionaries(spark, dictionaries):

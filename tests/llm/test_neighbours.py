@@ -70,8 +70,8 @@ def test_shards_and_blocks_find_the_largest_inner_products_of_unequal_vectors(sp
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (2, [-1.0, 0.0]), (2, [-3.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [9.0, 9.0, 9.0]]
-    rows = table(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], VECTORS).withColumn("score", F.lit("x"))
-    found = nearest_neighbours(rows.where("vec_id = 0 OR vec_id >= 10"), rows)
+    rows = table(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], VECTORS)
+    found = nearest_neighbours(rows.where("vec_id = 0 OR vec_id >= 10"), rows.withColumn("score", F.lit("clashing")))
     assert sorted(found.collect()) == [(0, 1, 3, 2.0), (0, 2, 4, 2.0), (0, 3, 2, -1.0)]
 
 

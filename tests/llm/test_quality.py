@@ -9,7 +9,7 @@ from tests.llm.made_up import column, prose
 
 
 def test_counts_of_a_text_worked_out_by_hand(spark):
-    text = "The cat# sat\n\n- go go 42...\n \nThe cat# sat\n😀 É"
+    text = "The cat# sat\n\n- go go 42...\n \nThe cat# sat\n😀\u00a0É"
     row = with_quality(made_up.documents(spark, [text])).drop("doc_id", "text", "failed_rules").first()
     assert row.asDict() == {
         "n_words": 11,
@@ -56,7 +56,8 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "bullet_lines": "\n".join(f"- {line}" for line in lines),
         "cut_off_lines": "... \r\n".join(lines),
     }
-    judged = with_quality(made_up.documents(spark, [*texts.values(), prose(1, 20), " ".join(words) + "#" * 8, None, ""]))
+    just_good_enough = [prose(1, 20), " ".join(words) + "#" * 8]
+    judged = with_quality(made_up.documents(spark, [*texts.values(), *just_good_enough, None, ""]))
     assert column(judged, "failed_rules") == [*([name] for name in texts), [], [], ["too_short"], ["too_short"]]
 
 

@@ -55,7 +55,9 @@ def test_queries_derived_by_hand():
     assert trigram_query("(ab){2,}") == all_of(["aba", "bab"])
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{24,}", "abc|x", "(abc)?", "(abc)*", r"abc\p{L}", "[a[bc]]def", "[a&&b]cde"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{24,}", "abc|x", "(abc)?", "(abc)*", r"abc\p{L}", "[a[bc]]def", "[a&&b]cde"]
+)
 def test_patterns_without_sure_trigrams_scan_fully(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 
