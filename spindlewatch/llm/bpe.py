@@ -29,10 +29,11 @@ WORDS_PER_TASK = (10_000, 100_000)
 TEXT_BYTES_PER_STEP = 8 << 20
 # Spark searches a map from end to end, so the rank map is an array of this many short maps. A prime.
 RANK_BUCKETS = 16_381
-# From this many tokens on, a step merges all occurrences of the best pair instead of the first.
-LONG_WORD = 128
+# Even an idle step copies the word, so steps come in turns that a finished word can skip whole.
+STEPS_PER_TURN = 1024
 # Stands before and after a word's tokens, and for the rank of a merge that does not exist.
 NO_TOKEN = MAX_TOKENS - 1
+NO_MERGE = NO_TOKEN * MAX_TOKENS
 
 
 def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, max_shared_words: int = MAX_SHARED_WORDS) -> DataFrame:
@@ -85,8 +86,8 @@ def word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
         as_characters = F.regexp_extract_all(F.decode(word.cast("binary"), "ISO-8859-1"), F.lit("(?s)."), 0)
         border = F.array(F.lit(NO_TOKEN).cast("long"))
         tokens = F.concat(border, F.transform(as_characters, lambda character: byte_ids[F.ascii(character)]), border)
-        cells = bind(rank_map, lambda ranks: _folded(tokens, ranks))
-        return F.array_remove(F.transform(cells, lambda cell: _token(cell).cast("int")), NO_TOKEN)
+        cells = bind(rank_map, lambda ranks: _folded(tokens, ranks, max(map(len, vocabulary.pieces))))
+        return F.transform(cells, lambda cell: _token(cell).cast("int"))
 
     return encode
 
@@ -95,46 +96,83 @@ def _token(cell: Column) -> Column:
     return cell.bitwiseAND(MAX_TOKENS - 1)
 
 
-def _folded(tokens: Column, rank_map: Column) -> Column:
-    """The cells of ``tokens`` once no merge is left. Each step takes the best-ranked merge, leftmost first."""
+def _rank(cell: Column) -> Column:
+    return F.shiftright(cell, TOKEN_BITS)
+
+
+def _folded(tokens: Column, rank_map: Column, reach: int) -> Column:
+    """The cells between the borders of ``tokens`` once no merge is left.
+
+    A step takes the best-ranked merge, leftmost first. In a long word it takes many that cannot affect each other,
+    so the time grows only in proportion to the length. ``reach`` is the length of the longest token.
+    """
 
     def cell(left: Column, right: Column) -> Column:
         pair = F.shiftleft(left, TOKEN_BITS).bitwiseOR(right)
-        return F.coalesce(rank_map[pair % RANK_BUCKETS][pair], left.bitwiseOR(NO_TOKEN * MAX_TOKENS))
+        return F.coalesce(rank_map[pair % RANK_BUCKETS][pair], left.bitwiseOR(NO_MERGE))
 
     def ranked(ids: Column) -> Column:
         return F.transform(ids, lambda token, place: cell(token, F.get(ids, place + 1)))
 
     def merge_first(cells: Column, best: Column) -> Column:
         def at(place: Column) -> Column:
-            merged = F.shiftright(best, TOKEN_BITS)
+            merged = _rank(best)
             renewed = F.array(cell(_token(cells[place - 2]), merged), cell(merged, _token(cells[place + 1])))
-            return F.concat(F.slice(cells, 1, place - 2), renewed, F.slice(cells, place + 2, LONG_WORD))
+            return F.concat(F.slice(cells, 1, place - 2), renewed, F.slice(cells, place + 2, 2 * reach))
 
         return bind(F.array_position(cells, best).cast("int"), at)
 
-    def merge_all(cells: Column, best: Column) -> Column:
-        """Where occurrences overlap, as in "aaa", every other one is taken."""
-
-        def at(taken: Column) -> Column:
-            merged = F.shiftright(best, TOKEN_BITS)
-            ids = F.zip_with(cells, taken, lambda old, merges: F.when(merges, merged).otherwise(_token(old)))
-            return bind(F.filter(ids, lambda _, place: (place == 0) | ~F.get(taken, place - 1)), ranked)
-
-        misses = F.transform(cells, lambda one, place: F.when(one == best, -1).otherwise(place))
-        alternate = F.transform(scan(misses, F.greatest), lambda miss, place: (place - miss) % 2 == 1)
-        can_overlap = _token(cells[F.array_position(cells, best)]) == _token(best)
-        return bind(F.when(can_overlap, alternate).otherwise(F.transform(cells, lambda one: one == best)), at)
-
-    def step(cells: Column, _: Column) -> Column:
-        return bind(
-            F.array_min(cells),
-            lambda best: F.when(best >= NO_TOKEN * MAX_TOKENS, cells)
-            .when(F.size(cells) < LONG_WORD, merge_first(cells, best))
-            .otherwise(merge_all(cells, best)),
+    def merge_at(cells: Column, taken: Column) -> Column:
+        ids = F.zip_with(cells, taken, lambda one, due: F.when(due, _rank(one)).otherwise(_token(one)))
+        return bind(F.filter(ids, lambda _, place: (place == 0) | ~F.get(taken, place - 1)), ranked)
+
+    def advance(cells: Column, best: Column) -> Column:
+        return (
+            F.when(best >= NO_MERGE, F.slice(cells, 2, F.size(cells) - 2))
+            .when(F.size(cells) < 2 * reach, merge_first(cells, best))
+            .otherwise(bind(_independent_merges(cells, best, reach), lambda taken: merge_at(cells, taken)))
         )
 
-    return bind(tokens, lambda ids: F.aggregate(ids, ranked(ids), step))
+    def repeated(turns: Column, start: Column, work: Callable[[Column], Column]) -> Column:
+        """``work`` once per element of ``turns``, until it has removed the borders."""
+        return F.aggregate(
+            turns, start, lambda cells, _: F.when(_token(F.get(cells, 0)) == NO_TOKEN, work(cells)).otherwise(cells)
+        )
+
+    def step(cells: Column) -> Column:
+        return bind(F.array_min(cells), lambda best: advance(cells, best))
+
+    def some_steps(cells: Column) -> Column:
+        return repeated(F.slice(cells, 1, STEPS_PER_TURN), cells, step)
+
+    def all_steps(ids: Column) -> Column:
+        return repeated(F.sequence(F.lit(0), F.size(ids), F.lit(STEPS_PER_TURN)), ranked(ids), some_steps)
+
+    return bind(tokens, all_steps)
+
+
+def _independent_merges(cells: Column, best: Column, reach: int) -> Column:
+    """For each cell, whether its merge is sure to happen: no better one lies within the ``reach`` of a token.
+
+    Merges that overlap, as in "aaa", wait until they are the best of all. Then every other one is taken.
+    """
+
+    def lowest_from(start: Column) -> Column:
+        return F.array_min(F.transform(F.sequence(start, start + reach - 1), lambda place: F.get(cells, place)))
+
+    def unrivalled(lowest: Column) -> Column:
+        def test(one: Column, place: Column) -> Column:
+            nearby = (F.get(lowest, (place / reach).cast("int") + side) for side in (-1, 0, 1))
+            neighbours = (F.get(cells, place + side) for side in (-1, 1))
+            return (one < NO_MERGE) & (one == F.least(*nearby)) & ~one.isin(*neighbours)
+
+        return F.transform(cells, test)
+
+    stretches = F.transform(F.sequence(F.lit(0), F.size(cells) - 1, F.lit(reach)), lowest_from)
+    misses = F.transform(cells, lambda one, place: F.when(one == best, -1).otherwise(place))
+    every_other = F.transform(scan(misses, F.greatest), lambda miss, place: (place - miss) % 2 == 1)
+    best_overlaps = cells[F.array_position(cells, best)] == best
+    return F.when(best_overlaps, every_other).otherwise(bind(stretches, unrivalled))
 
 
 def _split(texts: pa.Array, splitter: re.Pattern) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from string import ascii_letters
 
 import pytest
 import tiktoken
@@ -21,7 +22,8 @@ AWKWARD_TEXTS = [
     "a" * 1001,
     "ab" * 400 + "aaa" * 7,
     "=" * 50_000,
-    "".join(random.Random(1).choices("aeinst", k=3000)),
+    "x" * 300_000,
+    *("".join(random.Random(1).choices(alphabet, k=5000)) for alphabet in ("aeinst", ascii_letters, "-=", "..!", "01")),
 ]
 
 
