@@ -70,16 +70,19 @@ def plan_batches(
     """
     if not (1 <= context <= token_budget and buckets >= 1):
         raise ValueError("Packing needs a bucket, and a token budget that holds the context")
-    counted = checkpointed(documents.select("doc_id", F.greatest("n_tokens", F.lit(0)).cast("long").alias("total")))
+    # The row number only tells equal rows apart, so that a flood of them can be divided among tasks.
+    counted = checkpointed(
+        documents.selectExpr("doc_id", "bigint(greatest(n_tokens, 0)) AS total", "monotonically_increasing_id() AS row")
+    )
     sequences = counted.selectExpr(
         "*", f"explode(sequence(0L, greatest(total - 1, 0), {context})) AS token_start"
-    ).selectExpr("doc_id", "token_start", f"least(total - token_start, {context}) AS n_tokens")
+    ).selectExpr("doc_id", "row", "token_start", f"least(total - token_start, {context}) AS n_tokens")
 
     histogram = dict(sequences.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, buckets)
     bucket_of = literal([-1, *np.searchsorted(boundaries, range(1, context + 1)).tolist()], "array<int>")
     bucketed = sequences.withColumn("bucket", bucket_of[F.col("n_tokens").cast("int")])
-    order = [f"xxhash64({seed}, doc_id, token_start, n_tokens)"]
+    order = [f"xxhash64({seed}, doc_id, token_start, n_tokens)", "row"]
     numbered = OrderedRows(bucketed, order, by=["bucket"]).numbered("number")
 
     layouts = _bucket_layouts(histogram, boundaries, token_budget)
