@@ -137,11 +137,15 @@ class OrderedRows:
         return F.get(array, F.expr(index))
 
     def _slice(self, number: int) -> DataFrame:
-        rows = self._keyed
+        """The rows of one slice. The bounds are repeated on the key's first part, which a scan can use."""
+        rows, leading = self._keyed, F.expr([*self._by, *self._order][0])
+        part = "group" if self._by else "place"
         if number > 0:
-            rows = rows.where(F.col("_key") >= self._lookup([self._cuts[number - 1]], "0"))
+            start = self._lookup([self._cuts[number - 1]], "0")
+            rows = rows.where((F.col("_key") >= start) & (start[part]["f0"].isNull() | (leading >= start[part]["f0"])))
         if number < len(self._cuts):
-            rows = rows.where(F.col("_key") < self._lookup([self._cuts[number]], "0"))
+            end = self._lookup([self._cuts[number]], "0")
+            rows = rows.where((F.col("_key") < end) & (leading.isNull() | (leading <= end[part]["f0"])))
         return rows
 
     def _with_home(self, keyed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from spindlewatch.operators.features import latest_statistics
 from spindlewatch.queries import analyses, evaluation, preparation, scoring
+from spindlewatch.sources.replay import deliveries
 
 
 @pytest.fixture
@@ -55,6 +56,12 @@ def test_the_outlier_limit_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(process_temp_k,31", plan(analyses.temperature_outliers))
 
 
+def test_the_bounds_of_a_delivery_reach_the_scan(medium_readings, capsys):
+    *_, last = deliveries(medium_readings, "udi")
+    last.explain()
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(udi,", capsys.readouterr().out)
+
+
 def test_a_summary_reads_only_its_columns(plan):
     assert "struct<product_id:string,type:string,machine_failure:int>" in plan(analyses.failure_rate_by_type)
 
