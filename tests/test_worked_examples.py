@@ -91,7 +91,8 @@ def test_curve_points(spark, data_dir):
 
 
 def test_per_class_report(spark, data_dir):
-    expected = {"0": (2 / 3, 3), "1": (1 / 2, 2), "accuracy": (3 / 5, 5), "macro avg": (7 / 12, 5), "weighted avg": (3 / 5, 5)}
+    expected = {"0": (2 / 3, 3), "1": (1 / 2, 2), "accuracy": (3 / 5, 5)}
+    expected |= {"macro avg": (7 / 12, 5), "weighted avg": (3 / 5, 5)}
     assert {row.entry: row[2:] for row in evaluation.per_class_report(spark, data_dir).collect()} == {
         entry: pytest.approx((rate, rate, rate, support)) for entry, (rate, support) in expected.items()
     }
