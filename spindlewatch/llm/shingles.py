@@ -9,11 +9,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.arrays import hashes, ranges, run_starts, split_words, text_steps
+from spindlewatch.llm.arrays import ranges, run_starts, text_steps, utf8_bytes
 from spindlewatch.session import task_count
 
 MIN_POSTINGS_PER_BUCKET = 100_000
@@ -22,6 +23,9 @@ MAX_POSTINGS_PER_BUCKET = 2_000_000
 HOT_SIGHTINGS = 32
 # Bounds the broadcast list of hot shingles, at 24 bytes each.
 MAX_HOT_SHINGLES = 500_000
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# Words up to this length are hashed all at once, eight bytes at a time, and longer ones one by one.
+SHORT_WORD_BYTES = 64
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,16 +33,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer than ``width`` words has its whole sequence as one shingle, and one without words has none.
     """
-    owners, codes, words = split_words(pc.ascii_lower(texts))
-    word_counts = np.bincount(owners, minlength=len(texts))
+    words, word_counts = _word_hashes(pc.ascii_lower(texts))
     lengths = np.where(word_counts > 0, np.maximum(word_counts, width), 0)
     starts = np.cumsum(lengths) - lengths
     padded = np.zeros(lengths.sum() + width, np.uint64)
-    padded[ranges(starts, word_counts)] = hashes(words)[codes]
+    padded[ranges(starts, word_counts)] = words
 
     windows = np.zeros(lengths.sum(), np.uint64)
     for offset in range(width):
-        windows = _scrambled(windows + padded[offset : offset + len(windows)])
+        windows *= GOLDEN_RATIO
+        windows += padded[offset : offset + len(windows)]
     window_counts = np.maximum(lengths - width + 1, 0)
     for start, count in zip(starts.tolist(), window_counts.tolist()):
         windows[start : start + count].sort()
@@ -88,9 +92,28 @@ def shared_tokens(texts: DataFrame, width: int, text_count: int, shingle_total:
     )
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and the number of words in each text."""
+    data, bounds = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), " " * 8, ""))
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    lengths = ends - starts
+
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    masks = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+    hashes = lengths.view(np.uint64) * GOLDEN_RATIO
+    for offset in range(0, min(SHORT_WORD_BYTES, lengths.max(initial=0)), 8):
+        longer = np.flatnonzero(lengths > offset) if offset else slice(None)
+        piece = eight_bytes[starts[longer] + offset] & masks.take(lengths[longer] - offset, mode="clip")
+        hashes[longer] = _scrambled(hashes[longer] ^ piece)
+    for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 step, a bijection that spreads every input bit over all 64."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = values + GOLDEN_RATIO
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> shift
         values *= np.uint64(factor)
@@ -150,7 +173,8 @@ def _packed_postings(
 
 def _tokens(postings: pa.Table, hot: pa.Table) -> pa.Table:
     """One bucket's postings as rows of ``shared_tokens``. A token is named by a hash of the set of its holders."""
-    shingles, doc_ids = (np.frombuffer(b"".join(postings[name].to_pylist()), "int64") for name in ("shingles", "doc_ids"))
+    packed = postings.select(["shingles", "doc_ids"]).columns
+    shingles, doc_ids = (np.frombuffer(b"".join(column.to_pylist()), np.int64) for column in packed)
     places = _hot_places(shingles, hot)
     of_hot = hot.take(places[places >= 0]).append_column("doc_id", [doc_ids[places >= 0]])
     shingles, doc_ids = _shared_postings(shingles[places < 0], doc_ids[places < 0])
