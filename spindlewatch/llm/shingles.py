@@ -19,6 +19,8 @@ from spindlewatch.session import task_count
 
 MIN_POSTINGS_PER_BUCKET = 100_000
 MAX_POSTINGS_PER_BUCKET = 2_000_000
+# Beyond this many buckets, a task works through several, one at a time.
+MAX_TASKS = 100_000
 # A shingle that is just hot is expected this often in the sample, and is listed if seen a quarter as often.
 HOT_SIGHTINGS = 32
 # Bounds the broadcast list of hot shingles, at 24 bytes each.
@@ -86,7 +88,8 @@ def shared_tokens(texts: DataFrame, width: int, text_count: int, shingle_total:
 
     packed = partial(_packed_postings, width=width, buckets=buckets, hot=hot)
     return (
-        texts.mapInArrow(packed, "bucket long, shingles binary, doc_ids binary")
+        texts.mapInArrow(packed, "bucket int, shingles binary, doc_ids binary")
+        .repartitionById(min(buckets, MAX_TASKS), "bucket")
         .groupBy("bucket")
         .applyInArrow(tokens, "doc_id long, token long, holders long, anchor long, weight long")
     )
@@ -164,7 +167,7 @@ def _packed_postings(
         parts = np.split(order, starts)[1:]
         yield pa.record_batch(
             {
-                "bucket": homes[order[starts]].astype(np.int64),
+                "bucket": homes[order[starts]].astype(np.int32),
                 "shingles": pa.array([shingles[part].tobytes() for part in parts], pa.binary()),
                 "doc_ids": pa.array([doc_ids[part].tobytes() for part in parts], pa.binary()),
             }
