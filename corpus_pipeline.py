@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.llm import jaccard, language, packing, quality, secrets
 from spindlewatch.llm.vocabulary import Vocabulary
+from spindlewatch.session import spread
 from spindlewatch.sources.storage import Folder, read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -57,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet on shared storage and read back."""
     folder = Folder.fresh(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
     return docs
