@@ -20,10 +20,10 @@ from spindlewatch.llm.expressions import whole_text, with_fields
 UNDETERMINED = "und"
 # Texts are compressed in pieces, or a long one would soon draw on itself more than on the dictionary.
 PIECE_BYTES = 2048
-LEVEL = 5
-# A short text is decided by a byte or two, so it gets the slow, optimal parser.
-SHORT_TEXT_BYTES = 400
-SHORT_TEXT_LEVEL = 19
+LEVEL = 6
+MIN_MATCH = 4
+# A few words alone would be stored raw, at the same size with every dictionary. With this they always compress.
+PADDING = b" " * 32
 
 
 def fit_dictionaries(
@@ -77,8 +77,7 @@ class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = list(dictionaries)
         contents = [*dictionaries.values(), *[b""] * (len(dictionaries) == 1)]
-        self._quick = [_compressor(content, LEVEL, min_match=4) for content in contents]
-        self._thorough = [_compressor(content, SHORT_TEXT_LEVEL, min_match=3) for content in contents]
+        self._compressors = list(map(_compressor, contents))
 
     def classify(self, texts: pa.Array) -> Iterator[tuple[str | None, float]]:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
@@ -86,20 +85,19 @@ class _Classifier:
             yield self._best(letters) if readable and self._languages else (None, 0.0)
 
     def _best(self, letters: bytes) -> tuple[str, float]:
-        pieces = [letters[start : start + PIECE_BYTES] for start in range(0, len(letters), PIECE_BYTES)]
-        compressors = self._thorough if len(letters) <= SHORT_TEXT_BYTES else self._quick
-        sizes = [sum(len(compressor.compress(piece)) for piece in pieces) for compressor in compressors]
+        pieces = [b" " + letters[at : at + PIECE_BYTES] + PADDING for at in range(0, len(letters), PIECE_BYTES)]
+        sizes = [sum(len(compressor.compress(piece)) for piece in pieces) for compressor in self._compressors]
         winner = min(range(len(self._languages)), key=sizes.__getitem__)
         smallest = sizes.pop(winner)
         return self._languages[winner], max(0.0, 1 - smallest / min(sizes))
 
 
-def _compressor(content: bytes, level: int, min_match: int) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        level,
+        LEVEL,
         source_size=PIECE_BYTES,
         dict_size=len(content),
-        min_match=min_match,
+        min_match=MIN_MATCH,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
         write_dict_id=False,

@@ -30,6 +30,7 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, di
         text_in("xa", 100): ("xa", False),
         text_in("xb", 100).upper().replace(" ", "!! "): ("xb", False),
         text_in("xb", 101, 4): ("xb", False),
+        "Zuichög": ("xb", False),
         text_in("xa", 102, 2000) + " " + text_in("xb", 102, 30_000): ("xb", False),
         **dict.fromkeys([None, "", "12 + 3 😀"], ("und", True)),
     }
