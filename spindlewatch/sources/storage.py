@@ -96,6 +96,11 @@ class Folder:
         storage, path = self._locate(name)
         return [entry.getPath().getName() for entry in storage.listStatus(path)] if storage.exists(path) else []
 
+    def depth(self) -> int:
+        """The number of folders from the root of the storage down to this one."""
+        storage, path = self._locate(".")
+        return storage.makeQualified(path).depth()
+
     def put_file(self, name: str, content: bytes = b"") -> None:
         storage, path = self._locate(name)
         stream = storage.create(path)
