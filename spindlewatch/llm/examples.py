@@ -15,21 +15,27 @@ def draw_examples(labelled: DataFrame, max_examples: int, max_bytes: int) -> pa.
     per label. Rows are drawn and returned in the order of their texts' hashes, so the sample does not depend on
     ids, row order or partitioning. Rows with a null label or text take no part.
     """
-    draw = F.pmod(F.xxhash64("text"), F.lit(DRAW_LEVELS)) / DRAW_LEVELS
-    labelled = labelled.select("label", "text").dropna().withColumn("draw", draw)
-    sizes = labelled.groupBy("label").agg(F.approx_count_distinct("draw").alias("texts")).limit(MAX_LABELS + 1).toArrow()
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels")
-    rows_each, bytes_each = (max(1, bound // max(1, len(sizes))) for bound in (max_examples, max_bytes))
-    counts = F.broadcast(labelled.sparkSession.createDataFrame(sizes))
+    drawn, label_count = thinned(labelled.select("label", "text").dropna(), "text", max_examples)
+    rows_each, bytes_each = (max(1, bound // label_count) for bound in (max_examples, max_bytes))
     earlier = Window.partitionBy("label").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)
     sample = (
-        labelled.join(counts, "label")
-        # Thinning first leaves each label's window about as many rows as it will keep.
-        .where(F.col("draw") * F.col("texts") < 1.1 * rows_each + 20)
-        .distinct()
-        .withColumns({"rows": F.count("*").over(earlier), "bytes": F.sum(F.octet_length("text")).over(earlier)})
+        drawn.withColumns({"rows": F.count("*").over(earlier), "bytes": F.sum(F.octet_length("text")).over(earlier)})
         .where((F.col("rows") < rows_each) & (F.coalesce("bytes", F.lit(0)) < bytes_each))
         .select("label", "text", "draw")
     )
     return sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")]).drop_columns("draw")
+
+
+def thinned(labelled: DataFrame, key: str, wanted: int) -> tuple[DataFrame, int]:
+    """For each ``label``, the distinct rows of a little more than its equal share of ``wanted`` values of ``key``.
+
+    The rows get their random ``draw``, and the number of labels, at least 1, is returned with them.
+    """
+    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64(key), F.lit(DRAW_LEVELS)) / DRAW_LEVELS)
+    sizes = drawn.groupBy("label").agg(F.approx_count_distinct("draw").alias("size")).limit(MAX_LABELS + 1).toArrow()
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels")
+    label_count = max(1, len(sizes))
+    sized = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "label")
+    is_drawn = F.col("draw") * F.col("size") < 1.1 * (wanted // label_count) + 20
+    return sized.where(is_drawn).drop("size").distinct(), label_count

@@ -122,7 +122,7 @@ def _emphasis(rows: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
     Bigrams", 2012). Counts are smoothed with two rows of average composition.
     """
     holders = np.bincount(rows.columns, minlength=width)
-    positive = np.bincount(rows.columns, labels[rows.rows], width)
+    positive = np.bincount(rows.columns[(labels == 1)[rows.rows]], minlength=width)
     share = (positive.sum() + 1) / (holders.sum() + 2)
     log_ratio = np.log((positive / share + 2) / ((holders - positive) / (1 - share) + 2))
     return np.maximum(log_ratio, 0) ** 2 + 0.05

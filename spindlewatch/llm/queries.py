@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import bpe, jaccard, language, licenses, neighbours, packing, quality, secrets, toxicity
-from spindlewatch.llm.joins import join_side
 from spindlewatch.llm.vocabulary import Vocabulary
 from spindlewatch.sources.storage import read_table
 
@@ -30,7 +29,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, all secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -86,8 +86,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of four fifths of them; the rest are ``held_out``."""
     texts, held_out = _texts(spark, data_dir), _in_fold(0, 5)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    machine = toxicity.fit_toxicity(texts.join(join_side(labels), "doc_id"))
+    machine = toxicity.fit_toxicity(texts, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.with_toxicity(texts, machine).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -11,36 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.arrays import hashes, letters_only, split_words, text_steps
-from spindlewatch.llm.examples import draw_examples
+from spindlewatch.llm.examples import draw_examples, thinned
 from spindlewatch.llm.expressions import whole_text
 from spindlewatch.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
+from spindlewatch.llm.joins import join_side
 
 # Bounds the machine, at 24 bytes per term with the default rank.
 TERM_BITS = 22
 # A word's first letters are a term too, which carries what is learned over to its inflections.
 STEM_LETTERS = 5
+TRAINING_STEP_BYTES = 1 << 20
 
 
 def fit_toxicity(
-    examples: DataFrame, max_examples: int = 12_000, max_bytes: int = 40 << 20, training: Training = Training()
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 12_000,
+    max_bytes: int = 40 << 20,
+    training: Training = Training(),
 ) -> FactorizationMachine:
-    """Learn from rows ``(text, toxic)``, where ``toxic`` is 0 or 1.
+    """Learn from the ``(doc_id, text)`` rows that ``labels``, rows of ``(doc_id, toxic)``, marks with 0 or 1.
 
-    The fit uses at most ``max_examples`` distinct rows and about ``max_bytes`` of whole texts, half for each label.
-    Rows with a null text or any other label take no part, and a repeated row counts once. Without examples of both
+    The fit uses at most ``max_examples`` distinct texts and about ``max_bytes``, half for each label. Rows with a
+    null id or text or any other label take no part, and a repeated row counts once. Without examples of both
     labels every text gets the same score, which is one half or more only if all examples are toxic.
     """
-    labelled = examples.select(F.col("toxic").alias("label"), F.make_valid_utf8("text").alias("text"))
-    sample = draw_examples(labelled.where("label IN (0, 1)"), max_examples, max_bytes)
-    texts = sample["text"].combine_chunks()
-    parts = [(step.start, _term_rows(texts[step])) for step in [*text_steps(texts)] or [slice(0, 0)]]
-    rows = SparseRows(
-        len(texts),
-        np.concatenate([part.rows + first for first, part in parts]),
-        np.concatenate([part.columns for _, part in parts]),
-        np.concatenate([part.values for _, part in parts]),
-    )
-    return fit_machine(rows, sample["label"].to_numpy(), training)
+    usable = labels.selectExpr("doc_id", "toxic AS label").where("doc_id IS NOT NULL AND label IN (0, 1)")
+    # Drawing among the labels first spares the documents a shuffle, however many are labelled.
+    drawn, _ = thinned(usable, "doc_id", max_examples)
+    labelled = documents.select("doc_id", F.make_valid_utf8("text").alias("text")).join(join_side(drawn), "doc_id")
+    return fit_machine(*_training_rows(draw_examples(labelled, max_examples, max_bytes)), training)
 
 
 def with_toxicity(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
@@ -60,6 +60,18 @@ def with_toxicity(documents: DataFrame, machine: FactorizationMachine) -> DataFr
     return documents.withColumn("toxicity", score(whole_text()))
 
 
+def _training_rows(sample: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    steps = list(text_steps(sample["text"], TRAINING_STEP_BYTES)) or [slice(0, 0)]
+    parts = [_term_rows(sample["text"][step].combine_chunks()) for step in steps]
+    rows = SparseRows(
+        len(sample),
+        np.concatenate([part.rows + step.start for part, step in zip(parts, steps)]),
+        np.concatenate([part.columns for part in parts]),
+        np.concatenate([part.values for part in parts]),
+    )
+    return rows, sample["label"].to_numpy()
+
+
 def _term_rows(texts: pa.Array) -> SparseRows:
     """Per text and hashed term, the square root of the term's share of the words."""
     owners, codes, words = split_words(letters_only(texts))

@@ -15,7 +15,10 @@ from spindlewatch.llm.toxicity import fit_toxicity, with_toxicity
 from tests.llm import made_up
 from tests.llm.made_up import column, prose, table
 
-EXAMPLES = "text string, toxic int"
+
+def fitted(spark, examples, **options):
+    rows = table(spark, [(doc_id, *row) for doc_id, row in enumerate(examples)], "doc_id long, text string, toxic int")
+    return fit_toxicity(rows, rows, **options)
 
 
 def test_the_machine_sums_over_all_pairs():
@@ -37,10 +40,11 @@ def test_pairs_of_terms_are_learned_where_single_terms_tell_nothing(spark):
         words = ["vile" if scorn else "lovely", "gnomes" if group else "cruelty"]
         return " ".join([prose(seed, 12, "ka lo mi ren"), *words]), int(scorn == group)
 
-    training, held_out = (table(spark, map(example, seeds), EXAMPLES) for seeds in (range(1000), range(1000, 1400)))
+    training = list(map(example, range(1000)))
+    held_out = table(spark, map(example, range(1000, 1400)), "text string, toxic int")
 
     def accuracy(settings):
-        rows = with_toxicity(held_out, fit_toxicity(training, training=settings)).collect()
+        rows = with_toxicity(held_out, fitted(spark, training, training=settings)).collect()
         return np.mean([(row.toxicity >= 0.5) == row.toxic for row in rows])
 
     assert accuracy(Training()) > 0.95
@@ -49,7 +53,7 @@ def test_pairs_of_terms_are_learned_where_single_terms_tell_nothing(spark):
 
 def test_odd_rows_get_scores_and_whole_texts_count(spark):
     examples = [(prose(seed, 20) + " vile" * (seed % 2), seed % 2) for seed in range(200)]
-    machine = fit_toxicity(table(spark, [*examples, *examples, (None, 1), ("unsure", None), ("odd", 7)], EXAMPLES))
+    machine = fitted(spark, [*examples, *examples, (None, 1), ("unsure", None), ("odd", 7)])
     texts = [None, "", "?!", prose(500, 30_000), prose(500, 30_000) + " VILE!" * 3000]
     scored = with_toxicity(made_up.documents(spark, texts).withColumn("toxicity", F.lit("old")), machine)
     null, empty, wordless, clean, toxic = column(scored, "toxicity")
@@ -59,7 +63,7 @@ def test_odd_rows_get_scores_and_whole_texts_count(spark):
 
 @pytest.mark.parametrize(("examples", "toxic"), [([], False), ([("a", 0)], False), ([("a", 1)], True)])
 def test_without_both_labels_all_scores_are_equal(spark, examples, toxic):
-    machine = fit_toxicity(table(spark, examples, EXAMPLES))
+    machine = fitted(spark, examples)
     (score,) = set(column(with_toxicity(made_up.documents(spark, ["a", "b c"]), machine), "toxicity"))
     assert (score >= 0.5) == toxic
 
