@@ -23,6 +23,8 @@ from spindlewatch.llm.kdtree import KdTree
 # More than the relative rounding error of a matrix product, whose order of summation is not fixed.
 ROUNDING_SLACK = 1e-9
 NO_NEIGHBOUR = np.iinfo(np.int64).max
+# So many queries of a block walk the tree together.
+QUERIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class SearchSettings:
     seed: int = 0
     leaf_size: int = 64
     shard_size: int = 32_768
-    block_size: int = 1024
+    block_size: int = 32_768
 
     def __post_init__(self) -> None:
         if self.count < 1 or not 0 < self.confidence < 1 or self.projections < 2 or self.projections % 2:
@@ -115,16 +117,23 @@ def search_shard(
     ids, vectors = ids[tree.order], vectors[tree.order]
 
     stretch = chi_square_quantile(settings.confidence, settings.projections)
-    limits = np.full(len(queries), np.inf)
-    for wave in tree.waves((queries / query_norms[:, None]) @ projection[:-1], limits):
-        for leaf, askers in wave:
-            to_beat = best.scores[askers, -1] - ROUNDING_SLACK * scales[askers]
-            rows, columns = np.nonzero(queries[askers] @ vectors[leaf].T >= to_beat[:, None])
-            askers, places = askers[rows], leaf.start + columns
-            is_other = query_ids[askers] != ids[places]
-            askers, places = askers[is_other], places[is_other]
-            best.offer(askers, ids[places], np.cumsum(queries[askers] * vectors[places], axis=1)[:, -1])
-        limits[:] = stretch * (2 - 2 * best.scores[:, -1] / scales + ROUNDING_SLACK)
+    projected = (queries / query_norms[:, None]) @ projection[:-1]
+
+    def verify(leaf: slice, askers: np.ndarray) -> None:
+        """A matrix product picks the contenders, whose scores are then summed in order so that equal vectors tie."""
+        to_beat = best.scores[askers, -1] - ROUNDING_SLACK * scales[askers]
+        rows, columns = np.nonzero(queries[askers] @ vectors[leaf].T >= to_beat[:, None])
+        is_other = query_ids[askers[rows]] != ids[leaf][columns]
+        askers, places = askers[rows[is_other]], leaf.start + columns[is_other]
+        best.offer(askers, ids[places], np.cumsum(queries[askers] * vectors[places], axis=1)[:, -1])
+
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        some = slice(first, first + QUERIES_AT_ONCE)
+        limits = np.full(len(projected[some]), np.inf)
+        for wave in tree.waves(projected[some], limits):
+            for leaf, askers in wave:
+                verify(leaf, first + askers)
+            limits[:] = stretch * (2 - 2 * best.scores[some, -1] / scales[some] + ROUNDING_SLACK)
     return best.ids, best.scores
 
 
