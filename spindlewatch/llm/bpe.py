@@ -44,14 +44,16 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, max_shared_word
     """
     encode, splitter = word_encoder(vocabulary), word_splitter()
     frequent = _frequent_words(documents.select(whole_text().alias("text")), splitter, max_shared_words)
-    encoded = frequent.select("word", encode(F.col("word")).alias("ids")).toArrow().combine_chunks()
-    shared = documents.sparkSession.sparkContext.broadcast(encoded)
+    encoded = frequent.select("word", encode(F.col("word")).alias("ids"))
+    shared = documents.sparkSession.sparkContext.broadcast(encoded.toArrow())
+    pa.default_memory_pool().release_unused()
 
     @F.arrow_udf("runs array<array<int>>, rare array<string>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known_words, known_ids = (column.combine_chunks() for column in shared.value.columns)
         for texts in batches:
             for step in text_steps(texts, TEXT_BYTES_PER_STEP):
-                yield _runs_between_rare_words(*_split(texts[step], splitter), shared.value)
+                yield _runs_between_rare_words(*_split(texts[step], splitter), known_words, known_ids)
 
     def spliced(run: Column, rare_word: Column) -> Column:
         return F.when(rare_word.isNull(), F.array(run)).otherwise(F.array(run, encode(rare_word)))
@@ -219,10 +221,12 @@ def _frequent_words(texts: DataFrame, splitter: re.Pattern, most: int) -> DataFr
     return levels.where(F.col("level").isin(list(kept))).repartition(tasks)
 
 
-def _runs_between_rare_words(words: pa.DictionaryArray, text_bounds: np.ndarray, encoded: pa.Table) -> pa.StructArray:
-    """Per text, its words that ``encoded`` lacks, and the runs of ids before, between and after them."""
-    entries = pc.index_in(words.dictionary, encoded["word"].combine_chunks().cast(pa.string())).take(words.indices)
-    ids = encoded["ids"].combine_chunks().take(entries)
+def _runs_between_rare_words(
+    words: pa.DictionaryArray, text_bounds: np.ndarray, known_words: pa.Array, known_ids: pa.ListArray
+) -> pa.StructArray:
+    """Per text, its words that are not known, and the runs of ids before, between and after them."""
+    entries = pc.index_in(words.dictionary, known_words.cast(pa.string())).take(words.indices)
+    ids = known_ids.take(entries)
     rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
     rare_before = np.searchsorted(rare, text_bounds).astype(np.int32)
     runs = pa.ListArray.from_arrays(ids.offsets.to_numpy()[np.sort(np.concatenate([text_bounds, rare]))], ids.values)

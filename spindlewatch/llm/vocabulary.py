@@ -9,6 +9,7 @@ from functools import cache, cached_property
 from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -64,12 +65,13 @@ class Vocabulary:
 @cache
 def word_splitter() -> re.Pattern:
     """``SPLIT_PATTERN`` with its classes spelled out as tiktoken has them, since Unicode versions differ."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    everything = [part.tobytes().decode("utf-32-le") for part in np.array_split(code_points, 64)]
     single_bytes = {bytes([value]): value for value in range(256)}
 
     def members(category: str) -> str:
         sieve = tiktoken.Encoding("sieve", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
-        found = enumerate(sieve.decode(sieve.encode_ordinary(everything)))
+        found = enumerate("".join(sieve.decode(sieve.encode_ordinary(part)) for part in everything))
         runs = ([character for _, character in run] for _, run in groupby(found, lambda item: ord(item[1]) - item[0]))
         return "".join(f"{run[0]}-{run[-1]}" for run in runs)
 
