@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.llm import bpe, jaccard, language, licenses, neighbours, packing, quality, secrets, toxicity
 from spindlewatch.llm.vocabulary import Vocabulary
+from spindlewatch.session import spread
 from spindlewatch.sources.storage import read_table
 
 QUERY_STRIDE = 20
@@ -22,7 +23,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every sequence that the documents' tokens are cut into."""
-    return packing.plan_batches(packing.with_token_counts(_texts(spark, data_dir), Vocabulary.read()))
+    return packing.plan_batches(packing.with_token_counts(spread(_texts(spark, data_dir)), Vocabulary.read()))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.read()
     # Several times faster than turning each id into a string of its own.
     spaced_ids = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
-    return bpe.with_token_ids(_texts(spark, data_dir), vocabulary).select(
+    return bpe.with_token_ids(spread(_texts(spark, data_dir)), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spaced_ids, 256).alias("ids_sha256"),
