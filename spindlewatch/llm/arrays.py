@@ -1,4 +1,4 @@
-"""NumPy and Arrow helpers that run inside tasks."""
+"""NumPy and Arrow helpers for the tasks that work on batches of texts."""
 
 from collections.abc import Iterator
 
@@ -6,9 +6,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Working arrays are some twenty times the size of the text they describe.
 TEXT_BYTES_PER_STEP = 4 << 20
+BATCH_BYTES = 2 * TEXT_BYTES_PER_STEP
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in batches of about ``BATCH_BYTES``, unless the session has its own bound.
+
+    Long texts fill Spark's default of 64 MB, which every task then holds several times outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def text_steps(texts: pa.Array, max_bytes: int = TEXT_BYTES_PER_STEP) -> Iterator[slice]:

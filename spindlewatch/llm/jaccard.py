@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.arrays import ranges
+from spindlewatch.llm.arrays import bound_arrow_batches, ranges
 from spindlewatch.llm.components import connected_components
 from spindlewatch.llm.expressions import whole_text
 from spindlewatch.llm.joins import join_side
@@ -123,6 +123,7 @@ def _digest() -> Column:
 
 def _prepare(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """The membership of all documents, and the profiles of the representatives that can have a link."""
+    bound_arrow_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna(subset="doc_id")
     digest = _digest()
     by_id = checkpointed(

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.arrays import letters_only, text_steps
+from spindlewatch.llm.arrays import bound_arrow_batches, letters_only, text_steps
 from spindlewatch.llm.examples import draw_examples
 from spindlewatch.llm.expressions import whole_text, with_fields
 
@@ -54,6 +54,7 @@ def with_language(documents: DataFrame, dictionaries: Mapping[str, bytes], min_m
     the language that sorts first. A text that is null or has no letter, and any text if there are no
     dictionaries, is ``und`` with margin 0 and is rejected. Every row is judged on its own.
     """
+    bound_arrow_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
 
     @F.arrow_udf("lang_pred string, lang_margin double, lang_rejected boolean")

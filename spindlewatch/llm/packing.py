@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindlewatch.llm.arrays import bound_arrow_batches
 from spindlewatch.llm.expressions import literal, whole_text
 from spindlewatch.llm.vocabulary import Vocabulary
 from spindlewatch.operators.ordered import OrderedRows
@@ -20,6 +21,7 @@ from spindlewatch.session import checkpointed
 
 def with_token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` in tokens; 0 if it is null or empty."""
+    bound_arrow_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     @F.arrow_udf("long")

@@ -176,11 +176,13 @@ def _packed_postings(
 
 def _tokens(postings: pa.Table, hot: pa.Table) -> pa.Table:
     """One bucket's postings as rows of ``shared_tokens``. A token is named by a hash of the set of its holders."""
-    packed = postings.select(["shingles", "doc_ids"]).columns
-    shingles, doc_ids = (np.frombuffer(b"".join(column.to_pylist()), np.int64) for column in packed)
+    shingles = _unpacked(postings["shingles"])
+    # Most shingles occur once. Dropping those first keeps all further arrays small.
+    shared = _repeated(shingles) | (_hot_places(shingles, hot) >= 0)
+    shingles, doc_ids = shingles[shared], _unpacked(postings["doc_ids"])[shared]
     places = _hot_places(shingles, hot)
     of_hot = hot.take(places[places >= 0]).append_column("doc_id", [doc_ids[places >= 0]])
-    shingles, doc_ids = _shared_postings(shingles[places < 0], doc_ids[places < 0])
+    shingles, doc_ids = _distinct_postings(shingles[places < 0], doc_ids[places < 0])
 
     starts = run_starts(shingles)
     holders = np.diff(starts, append=len(shingles))
@@ -194,11 +196,28 @@ def _tokens(postings: pa.Table, hot: pa.Table) -> pa.Table:
     return weighted.rename_columns({"count_all": "weight"})
 
 
-def _shared_postings(shingles: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct postings of the shingles that occur more than once, ordered by shingle and document."""
-    order = np.argsort(shingles)
-    occurrences = np.diff(run_starts(shingles[order]), append=len(order))
-    order = order[np.repeat(occurrences > 1, occurrences)]
-    order = order[np.lexsort((doc_ids[order], shingles[order]))]
+def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
+    """The integers that the binary values of a column hold, one value after the other."""
+    parts = []
+    for chunk in packed.cast(pa.binary()).chunks:
+        _, offsets, data = chunk.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(chunk) + 1, 4 * chunk.offset)
+        parts.append(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]])
+    return np.concatenate(parts).view(np.int64)
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """For each value, whether it occurs more than once."""
+    order = np.argsort(values)
+    in_order = values[order]
+    twins = np.flatnonzero(in_order[1:] == in_order[:-1])
+    repeated = np.zeros(len(values), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
+    return repeated
+
+
+def _distinct_postings(shingles: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings without repeats, ordered by shingle and document."""
+    order = np.lexsort((doc_ids, shingles))
     order = order[run_starts(shingles[order], doc_ids[order])]
     return shingles[order], doc_ids[order]
