@@ -1,15 +1,31 @@
 """The corpus operators as functions of ``(spark, data_dir)``, over whole tables and with their default settings.
 
-They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and ``embeddings``
-(vec_id, embedding).
+They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``embeddings``
+(vec_id, embedding) and ``benchmark`` (item_id, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch.llm import bpe, jaccard, language, licenses, neighbours, packing, quality, secrets, toxicity
+from spindlewatch.llm import (
+    bpe,
+    jaccard,
+    language,
+    lexical_search,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    toxicity,
+    whitening,
+    winnowing,
+)
+from spindlewatch.llm.expressions import literal
+from spindlewatch.llm.lattice import lattice_point, scaled_deviation
+from spindlewatch.llm.splices import spliced_texts
 from spindlewatch.llm.vocabulary import Vocabulary
-from spindlewatch.session import spread
+from spindlewatch.session import checkpointed, spread
 from spindlewatch.sources.storage import read_table
 
 QUERY_STRIDE = 20
@@ -109,6 +125,65 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def winnowed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, as ``position:hash`` entries, and how it responds to a known edit.
+
+    The edit replaces the second half of the text by the start of the next document's, by falling id. ``near_edited``
+    is the fingerprint's likeness to that of the edited text, and ``near_next`` to that of the next document.
+    """
+
+    def listed(name: str) -> Column:
+        entries = f"zip_with({name}.positions, {name}.hashes, (position, hash) -> concat(position, ':', hex(hash)))"
+        return F.array_join(F.expr(entries), ",")
+
+    sources = {"own": "text", "edited": "spliced", "following": "next_text"}
+    return (
+        spliced_texts(_texts(spark, data_dir))
+        .withColumns({name: winnowing.fingerprint(F.col(text)) for name, text in sources.items()})
+        .select(
+            "doc_id",
+            F.length("text").cast("long").alias("n_chars"),
+            F.sha2("spliced", 256).alias("edited_sha256"),
+            listed("own").alias("fingerprint"),
+            listed("edited").alias("edited_fingerprint"),
+            winnowing.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+            winnowing.likeness(F.col("own"), F.col("following")).alias("near_next"),
+        )
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best by BM25."""
+    return lexical_search.ranked_search(read_table(spark, data_dir, "benchmark"), spread(_texts(spark, data_dir)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite vector's coordinate on each of 16 whitened components, after rounding it to a lattice.
+
+    The components are fitted on the ``n`` distinct lattice points. ``deviation`` is n squared times a point's
+    squared distance from their mean, and ``explained`` a component's share of their variance.
+    """
+    point = F.col("embedding")
+    points = read_table(spark, data_dir, "embeddings").select("vec_id", lattice_point(point).alias("embedding"))
+    distinct = checkpointed(points.select(point).distinct().where(whitening.is_finite(point)))
+    fitted = whitening.fit_whitening(distinct)
+    deviation = scaled_deviation(point, distinct.where(F.size(point) == len(fitted.mean)), fitted.count)
+    return (
+        whitening.with_whitened(points, fitted)
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fitted.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(literal(fitted.explained.tolist(), "array<double>"), "place").alias("explained"),
+            F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

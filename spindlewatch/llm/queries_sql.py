@@ -83,3 +83,29 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, n_shingles, min(reached) AS component_id FROM reachable JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, 0 AS row_no, text FROM benchmark
+    UNION ALL
+    SELECT false, doc_id, row_number() OVER (), text FROM documents
+), terms AS (
+    SELECT is_item, id, row_no, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts WHERE id IS NOT NULL
+), postings AS (
+    SELECT id AS doc_id, row_no, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY row_no) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, row_no, term
+), corpus AS (
+    SELECT count(DISTINCT row_no) AS n_documents, sum(tf) AS n_terms FROM postings
+), scored AS (
+    SELECT item_id, doc_id, sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id, row_no
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

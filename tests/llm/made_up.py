@@ -14,6 +14,7 @@ SCHEMAS = {
     ),
     "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
 }
 
 
@@ -63,10 +64,12 @@ def odd_tables() -> dict[str, list[tuple]]:
         (16, "- one...\n- one...\n\n- TWO# " + "echo " * 30, None),
     ]
     vectors = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 1.0]), (20, None), (None, [3.0, 3.0]), (3, [0.0, 0.0])]
+    items = [(1, prose(1, 9)), (1, "END"), (2, None), (3, ""), (None, "the"), (4, "ZWEI 345 wörter"), (5, "?")]
     return {
         "documents": [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text, lang in texts],
         "labels": [(1, 0), (1, 0), (2, 1), (3, None), (None, 1), (4, 1), (8, 0), (-14, 1), (99, 1)],
         "embeddings": vectors,
+        "benchmark": items,
     }
 
 

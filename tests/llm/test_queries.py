@@ -5,6 +5,13 @@ from tests.comparison import assert_same_table, run_sql
 from tests.llm import made_up
 
 RULE_BASED = (queries.quality_verdicts, queries.license_findings, queries.secret_spans)
+WITH_SQL = (queries.quality_verdicts, queries.near_duplicates, queries.benchmark_search)
+ACROSS_ROWS = (
+    queries.embedding_neighbours,
+    queries.length_bucket_batches,
+    queries.winnowed_fingerprints,
+    queries.whitened_embeddings,
+)
 PER_ROW = (
     queries.secret_spans,
     queries.license_findings,
@@ -19,7 +26,7 @@ def name_of(query):
 
 
 @pytest.mark.parametrize("corpus", ["medium_data", "odd_corpus", "empty_corpus"])
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.near_duplicates], ids=name_of)
+@pytest.mark.parametrize("query", WITH_SQL, ids=name_of)
 def test_a_query_equals_its_sql(spark, request, query, corpus):
     data_dir, sql = request.getfixturevalue(corpus), getattr(queries_sql, query.__name__.upper())
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
@@ -32,7 +39,7 @@ def test_every_odd_row_gets_a_complete_result(spark, odd_corpus, query):
     assert all(None not in row[1:] for row in rows)
 
 
-@pytest.mark.parametrize("query", [*PER_ROW, queries.embedding_neighbours, queries.length_bucket_batches], ids=name_of)
+@pytest.mark.parametrize("query", [*PER_ROW, *ACROSS_ROWS], ids=name_of)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
