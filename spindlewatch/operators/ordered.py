@@ -96,10 +96,13 @@ class OrderedRows:
             position -= size
         raise IndexError("The sequence has no such position")
 
+    def labelled(self, name: str) -> DataFrame:
+        """The rows with the number of their slice, from 0."""
+        return self._with_home(self._keyed).drop("_key").withColumnRenamed("_home", name)
+
     def partitioned(self, name: str) -> DataFrame:
-        """The rows with the number of their slice, from 0, and with one slice in each partition."""
-        homed = self._with_home(self._keyed).drop("_key").withColumnRenamed("_home", name)
-        return homed.repartitionById(self.slice_count, name)
+        """The ``labelled`` rows, with one slice in each partition."""
+        return self.labelled(name).repartitionById(self.slice_count, name)
 
     def slices(self) -> Iterator[DataFrame]:
         """The slices in order; together they hold every row once."""

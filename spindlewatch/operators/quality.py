@@ -6,7 +6,9 @@ from pyspark.sql.types import DoubleType
 
 from spindlewatch.functions.labels import all_matches, first_match, raised_modes
 from spindlewatch.operators.events import ANY_MODE, failure_events
+from spindlewatch.operators.observed import write_checking
 from spindlewatch.schema import FLAGS, LABEL, READING_COLUMNS, READING_SCHEMA, TYPES
+from spindlewatch.sources.storage import Folder
 
 # Each rule on a single reading, with the SQL condition that breaks it. NaN and infinities count as missing.
 ROW_RULES = {
@@ -49,20 +51,25 @@ def rejected_rows(feed: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def constraint_violations(feed: DataFrame) -> DataFrame:
-    """Per rule, how many feed rows break it and which of them arrived first."""
+    """Per rule, how many feed rows break it and which of them arrived first.
 
-    def tally(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
-        counted = [
-            f"named_struct('rule', '{rule}', 'violations', count_if({broken}),"
-            f" 'first_arrival_id', min(if({broken}, arrival_id, NULL)))"
-            for rule, broken in rules.items()
-        ]
-        return rows.selectExpr(f"array({', '.join(counted)}) AS rules").selectExpr("inline(rules)")
+    The feed is read once. Its row rules are counted while its keys are set aside for the key rule.
+    """
 
-    keyed = feed.where("udi IS NOT NULL")
+    def keep_keys(rows: DataFrame) -> DataFrame:
+        return Folder.fresh(feed.sparkSession, "constraints").write("keys", rows.select("udi", "arrival_id"))
+
+    keys, by_row_rule = write_checking(feed, ROW_RULES, keep_keys)
+    keyed = keys.where("udi IS NOT NULL")
     firsts = keyed.groupBy("udi").agg(F.min("arrival_id").alias("arrival_id"))
     repeats = keyed.join(firsts, "arrival_id", "left_anti")
-    return tally(feed, ROW_RULES).unionByName(tally(repeats, {KEY_RULE: "true"}))
+    return by_row_rule.union(repeats.select(F.lit(KEY_RULE), F.count("*"), F.min("arrival_id")))
+
+
+def merged_violations(parts: DataFrame) -> DataFrame:
+    """The violations of several feeds together."""
+    totals = F.sum("violations").alias("violations"), F.min("first_arrival_id").alias("first_arrival_id")
+    return parts.groupBy("rule").agg(*totals)
 
 
 def duplicate_keys(feed: DataFrame) -> DataFrame:
