@@ -56,15 +56,16 @@ def machines(readings: DataFrame, first_by: str = "udi") -> DataFrame:
     )
 
 
-def upserted_machines(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The new rows of the machines that ``added`` readings belong to. A stored machine keeps its identity."""
-    arrived = machines(added, first_by="arrival_id").alias("arrived")
-    return arrived.join(stored.alias("stored"), "product_id", "left").selectExpr(
-        "product_id",
-        "coalesce(stored.type, arrived.type) AS type",
-        "least(stored.first_udi, arrived.first_udi) AS first_udi",
-        "greatest(stored.last_udi, arrived.last_udi) AS last_udi",
-        "coalesce(stored.reading_count, 0) + arrived.reading_count AS reading_count",
-        "coalesce(stored.total_failures, 0) + arrived.total_failures AS total_failures",
-        "if(stored.type IS NULL, arrived.created_at, stored.created_at) AS created_at",
+def merged_machines(parts: DataFrame, *by: str) -> DataFrame:
+    """One row per machine, and value of ``by``, from its rows for each ``batch`` of readings; a table or a stream.
+
+    A machine keeps the identity that its first batch gave it.
+    """
+    return parts.groupBy("product_id", *by).agg(
+        type_at("batch").alias("type"),
+        F.min("first_udi").alias("first_udi"),
+        F.max("last_udi").alias("last_udi"),
+        F.sum("reading_count").alias("reading_count"),
+        F.sum("total_failures").alias("total_failures"),
+        F.min_by("created_at", "batch").alias("created_at"),
     )

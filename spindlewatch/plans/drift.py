@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spindlewatch.models.bundle import Bundle
 from spindlewatch.plans.warehouse import DerivedTable
 
-# The session's time zone plays no part.
-UTC_DAY = "string(date_from_unix_date(int(floor(unix_micros(received_at) / 86400e6))))"
+# The session's time zone plays no part, and whole numbers keep the last microsecond of any day on that day.
+_SECOND = "unix_seconds(received_at)"
+UTC_DAY = f"string(date_from_unix_date(int(({_SECOND} - pmod({_SECOND}, 86400)) div 86400)))"
 
 
 def daily_drift(autoencoder: Bundle, history: DataFrame) -> DerivedTable:
@@ -39,16 +40,15 @@ def daily_drift(autoencoder: Bundle, history: DataFrame) -> DerivedTable:
     def build(readings: DataFrame) -> DataFrame:
         return sums(readings, f"{UTC_DAY} AS received_day").withColumns(rates | baselines)
 
-    def update(stored: DataFrame, added: DataFrame) -> DataFrame:
+    def merge(parts: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("reading_count", "error_sum", "anomalies"))
-        days = build(added).unionByName(stored).groupBy("received_day")
+        days = parts.groupBy("received_day")
         return days.agg(*totals, F.max("max_error").alias("max_error")).withColumns(rates | baselines)
 
     return DerivedTable(
         "daily_drift",
         "received_day string, reading_count bigint, mean_error double, max_error double, anomaly_rate double,"
         " baseline_mean_error double, baseline_anomaly_rate double, error_sum double, anomalies bigint",
-        key="received_day",
+        merge=merge,
         build=build,
-        update=update,
     )

@@ -11,14 +11,21 @@ from spindlewatch.schema import SENSORS
 from spindlewatch.sources.exports import cleaned_readings
 from spindlewatch.sources.replay import land_exports, replay
 from spindlewatch.sources.storage import Folder, read_table
-from spindlewatch.streaming.ingest import answer_request_stream, await_all, ingest_exports, ingest_feed
+from spindlewatch.streaming.control import await_all
+from spindlewatch.streaming.ingest import answer_request_stream, ingest_exports, ingest_feed
+from spindlewatch.streaming.machines import current_machines, upsert_machines
 
 
 def _streamed_warehouse(spark: SparkSession, data_dir: str, *derived: DerivedTable) -> Warehouse:
     folder = Folder.fresh(spark, "feed-stream")
     warehouse, landing = Warehouse(folder / "warehouse", derived), folder.path_of("landing")
-    feed = read_table(spark, data_dir, "reading_feed")
-    replay(feed, "arrival_id", landing, lambda: await_all(ingest_feed(landing, warehouse)))
+
+    def catch_up() -> None:
+        await_all(ingest_feed(landing, warehouse))
+        if MACHINES in derived:
+            await_all(upsert_machines(warehouse))
+
+    replay(read_table(spark, data_dir, "reading_feed"), "arrival_id", landing, catch_up)
     return warehouse
 
 
@@ -36,8 +43,8 @@ def stream_reading_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_machine_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines table, upserted after every batch of the streamed feed."""
-    return _streamed_warehouse(spark, data_dir, MACHINES).table(MACHINES)
+    """The machines table, upserted from a keyed streaming aggregation after every batch of the streamed feed."""
+    return current_machines(_streamed_warehouse(spark, data_dir, MACHINES))
 
 
 def stream_failure_events(spark: SparkSession, data_dir: str) -> DataFrame:

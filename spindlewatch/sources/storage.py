@@ -101,6 +101,17 @@ class Folder:
         storage, path = self._locate(".")
         return storage.makeQualified(path).depth()
 
+    def uri(self) -> str:
+        """The folder's full address, with its scheme, as a catalog needs it."""
+        storage, path = self._locate(".")
+        return storage.makeQualified(path).toString().rstrip("/")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a table that was just written its final name, which must still be free."""
+        (storage, path), (_, target) = self._locate(name), self._locate(new_name)
+        if storage.exists(target) or not (storage.mkdirs(target.getParent()) and storage.rename(path, target)):
+            raise OSError(f"Cannot move {self.path_of(name)} to {self.path_of(new_name)}")
+
     def put_file(self, name: str, content: bytes = b"") -> None:
         storage, path = self._locate(name)
         stream = storage.create(path)

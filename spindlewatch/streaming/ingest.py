@@ -1,18 +1,15 @@
 """The three streams: raw exports, the reading feed and scoring requests.
 
-Each reads the files that land in a folder and keeps its progress beside its output, so it can be stopped and
-started again without losing or repeating a row. Without an ``interval`` it works off what has landed and ends,
-which suits a scheduler; with one, such as ``"30 seconds"``, it keeps running. No row is ever too late, so none
-of them has a watermark.
+Each reads the files that land in a folder; ``control`` says how it is started and resumed. No row is ever too late,
+so none of them has a watermark.
 """
 
-import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from spindlewatch.models.bundle import Bundle
 from spindlewatch.models.scoring import verdicts
@@ -20,10 +17,8 @@ from spindlewatch.plans.warehouse import Warehouse
 from spindlewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from spindlewatch.sources.exports import cleaned_readings, malformed_lines, read_exports, refusing_reordered
 from spindlewatch.sources.storage import Folder
-
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ONE_START_AT_A_TIME = threading.Lock()
+from spindlewatch.streaming.control import landed_files, start
+from spindlewatch.streaming.machines import log_machines
 
 
 def ingest_exports(
@@ -33,7 +28,7 @@ def ingest_exports(
 
     Fields are taken by position. If ``strict``, a header in another order stops the stream before its batch counts.
     """
-    lines = read_exports(_landed_files(output), landing)
+    lines = read_exports(landed_files(output), landing)
     return [
         _append(cleaned_readings(refusing_reordered(lines) if strict else lines), output, "cleaned", interval),
         _append(malformed_lines(lines), output, "malformed_lines", interval),
@@ -49,40 +44,19 @@ def ingest_feed(landing: str, warehouse: Warehouse, interval: str | None = None)
 
     def insert(batch: DataFrame, _batch_id: int) -> None:
         warehouse.append(batch)
+        log_machines(warehouse)
 
-    feed = _landed_files(warehouse.folder).schema(FEED_SCHEMA).parquet(landing)
-    return [_start(feed.writeStream.foreachBatch(insert), warehouse.folder, "feed", interval)]
+    feed = landed_files(warehouse.folder).schema(FEED_SCHEMA).parquet(landing)
+    return [start(feed.writeStream.foreachBatch(insert), warehouse.folder, "feed", interval)]
 
 
 def answer_request_stream(
     landing: str, models: Sequence[Bundle], output: Folder, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append one row per landed request to the table ``verdicts``.
-
-    The state holds one key per request ever seen. That is more than fits on the heap, so it is kept in RocksDB,
-    whatever state store the session uses otherwise.
-    """
-    requests = _landed_files(output).schema(REQUEST_SCHEMA).parquet(landing)
+    """Append one row per landed request to the table ``verdicts``. The state holds every ``request_id``."""
+    requests = landed_files(output).schema(REQUEST_SCHEMA).parquet(landing)
     firsts = requests.mapInArrow(_without_repeats, REQUEST_SCHEMA).dropDuplicates(["request_id"])
-    # A stream takes a copy of the session's settings when it starts.
-    with _ONE_START_AT_A_TIME:
-        usual = output.spark.conf.get(STATE_STORE_SETTING)
-        output.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
-            return [_append(verdicts(firsts, models), output, "verdicts", interval)]
-        finally:
-            output.spark.conf.set(STATE_STORE_SETTING, usual)
-
-
-def await_all(streams: Iterable[StreamingQuery]) -> None:
-    """Wait for the streams to end. If one fails, stop the others and raise its error."""
-    running = list(streams)
-    try:
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(1)]
-    finally:
-        for stream in running:
-            stream.stop()
+    return [_append(verdicts(firsts, models), output, "verdicts", interval)]
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,15 +66,5 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.take(firsts)
 
 
-def _landed_files(folder: Folder) -> DataStreamReader:
-    """By default Spark would pass over a file that lands with a modification time more than a week old."""
-    return folder.spark.readStream.option("maxFileAge", "36500d")
-
-
 def _append(rows: DataFrame, output: Folder, table: str, interval: str | None) -> StreamingQuery:
-    return _start(rows.writeStream.format("parquet").option("path", output.path_of(table)), output, table, interval)
-
-
-def _start(writer: DataStreamWriter, output: Folder, name: str, interval: str | None) -> StreamingQuery:
-    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", output.path_of(f"_progress/{name}")).start()
+    return start(rows.writeStream.format("parquet").option("path", output.path_of(table)), output, table, interval)
