@@ -1,5 +1,7 @@
 """Applying and examining the stored models of ``model_bundles``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,23 @@ def anomaly_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained
 
 
+def kernel_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anomaly's error divided among the inputs by Kernel SHAP, from 100 sets of inputs."""
+    errors, autoencoder = _errors(spark, data_dir)
+    return shapley.attributions(errors.where("anomaly = 1"), autoencoder, shapley.kernel_regression)
+
+
+def attribution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each estimator of Shapley values costs, and how far off it is on the 100 readings of highest error."""
+    errors, autoencoder = _errors(spark, data_dir)
+    methods = {
+        **{f"kernel_{samples}": partial(shapley.kernel_regression, samples=samples) for samples in (100, 500)},
+        **{f"paired_orders_{pairs}": partial(shapley.paired_orders, pairs=pairs) for pairs in (1, 4)},
+    }
+    worst = errors.orderBy(F.desc("error"), "udi").limit(shapley.EXPLAINED_READINGS)
+    return shapley.estimation_errors(worst, autoencoder, methods)
+
+
 def top_anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs ranked by their exact Shapley values for the 100 readings with the highest error."""
     errors, autoencoder = _errors(spark, data_dir)

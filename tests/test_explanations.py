@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from spindlewatch.models import importance
+from spindlewatch.models import importance, shapley
 from spindlewatch.models.bundle import load_bundles
 from spindlewatch.models.importance import permutation_importance
 from spindlewatch.queries import scoring
@@ -14,12 +14,13 @@ def stored(spark, data_dir, model):
     return load_bundles(read_table(spark, data_dir, "model_bundles"), model)[0]
 
 
+@pytest.mark.parametrize("query", [scoring.anomaly_attributions, scoring.kernel_attributions])
 @pytest.mark.parametrize("data", ["awkward_data", "small_data"])
-def test_attributions_add_up_and_come_close_to_exact_shapley_values(spark, request, data):
+def test_attributions_add_up_and_come_close_to_exact_shapley_values(spark, request, data, query):
     data_dir = request.getfixturevalue(data)
     autoencoder = stored(spark, data_dir, "autoencoder")
     names = [item.feature for item in autoencoder.inputs]
-    explained = scoring.anomaly_attributions(spark, data_dir).toPandas().pivot(index="udi", columns="feature")
+    explained = query(spark, data_dir).toPandas().pivot(index="udi", columns="feature")
     anomalies = scoring.reconstruction_errors(spark, data_dir).where("anomaly = 1").toPandas()
     assert sorted(anomalies.udi) == list(explained.index) != []
 
@@ -29,6 +30,27 @@ def test_attributions_add_up_and_come_close_to_exact_shapley_values(spark, reque
     assert np.abs(estimated - exact).sum() < 0.25 * np.abs(exact).sum()
 
 
+@pytest.mark.parametrize("inputs", [1, 2, 3, 6, 11])
+def test_the_kernel_regression_on_all_sets_is_exact_and_on_few_still_finds_additive_effects(inputs):
+    dice = np.random.default_rng(inputs)
+    any_game, effects = dice.normal(size=(2**inputs, 3)), dice.normal(size=inputs)
+
+    def shares(design):
+        return design.weights @ any_game[2 ** np.arange(inputs) @ design.from_reading, design.background_row]
+
+    complete = shapley.kernel_regression(inputs, 3, samples=2**inputs - 2)
+    np.testing.assert_allclose(shares(complete), shares(shapley.all_subsets(inputs, 3)), atol=1e-12)
+    sampled = shapley.kernel_regression(inputs, 3)
+    assert len(sampled.background_row) == 3 * min(102, 2**inputs)
+    np.testing.assert_allclose(sampled.weights @ (7 + effects @ sampled.from_reading), effects, atol=1e-12)
+
+
+def test_more_evaluations_bring_each_estimator_closer_to_exact(spark, small_data):
+    errors = {row.method: row.relative_error for row in scoring.attribution_accuracy(spark, small_data).collect()}
+    assert 0 < errors["kernel_500"] < errors["kernel_100"] < 0.5
+    assert 0 < errors["paired_orders_4"] < errors["paired_orders_1"] < 0.5
+
+
 def test_the_worst_anomalies_are_explained_exactly(spark, awkward_data):
     autoencoder = stored(spark, awkward_data, "autoencoder")
     readings = read_table(spark, awkward_data, "sensor_readings")
