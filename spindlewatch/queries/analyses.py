@@ -8,6 +8,7 @@ from spindlewatch.models.inputs import NUMERIC_PREDICTORS
 from spindlewatch.operators.sketches import estimated_machine_counts, estimated_quartiles
 from spindlewatch.plans.analysis_suite import run_analyses
 from spindlewatch.plans.exploration import explore, reading_correlations
+from spindlewatch.plans.tool_life import report_tool_life
 from spindlewatch.schema import LABEL
 from spindlewatch.session import spread
 from spindlewatch.sources.storage import Folder, read_table
@@ -143,6 +144,11 @@ def wear_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.wear_ranking(_readings(spark, data_dir))
 
 
+def tool_life_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every tool life, and return per quality variant how likely a tool is to pass each wear unharmed."""
+    return report_tool_life(_readings(spark, data_dir), Folder.for_output(spark, "tool-life"))
+
+
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose process temperature is over two deviations above the fleet's mean."""
     return outliers.temperature_outliers(_readings(spark, data_dir))

@@ -279,6 +279,26 @@ SELECT feature, machine_failure, count(*) AS readings,
 FROM fenced GROUP BY feature, machine_failure, q1, median, q3
 """
 
+TOOL_LIFE_SURVIVAL = """
+WITH marked AS (
+    SELECT *, coalesce(tool_wear_min < lag(tool_wear_min) OVER (PARTITION BY product_id ORDER BY udi), true) AS starts
+    FROM sensor_readings
+), numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY product_id ORDER BY udi) AS life_no FROM marked
+), lives AS (
+    SELECT arg_min(type, udi) AS type, arg_min(tool_wear_min, udi) AS entry_wear, max(machine_failure) = 1 AS failed,
+           coalesce(arg_min(tool_wear_min, udi) FILTER (machine_failure = 1), arg_max(tool_wear_min, udi)) AS exit_wear
+    FROM numbered GROUP BY product_id, life_no
+), exits AS (
+    SELECT type, tool_wear_min, count(*) AS at_risk,
+           count(*) FILTER (exit_wear = tool_wear_min AND failed) AS failed_lives,
+           count(*) FILTER (exit_wear = tool_wear_min AND NOT failed) AS censored_lives
+    FROM (SELECT DISTINCT type, exit_wear AS tool_wear_min FROM lives) JOIN lives USING (type)
+    WHERE tool_wear_min BETWEEN entry_wear AND exit_wear GROUP BY type, tool_wear_min
+)
+SELECT *, product(1 - failed_lives / at_risk) OVER (PARTITION BY type ORDER BY tool_wear_min) AS survival FROM exits
+"""
+
 _SUITE = {
     "readings_overview": READINGS_OVERVIEW,
     "failure_mode_share": FAILURE_MODE_SHARE,
