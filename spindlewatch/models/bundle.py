@@ -1,7 +1,7 @@
 """The stored form of a model: one table row with everything needed to score, whatever trained it."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -25,6 +25,8 @@ BUNDLE_COLUMNS = f"""
     metadata string
 """
 
+# A bundle is one row, and every task that scores holds its trees, at 40 bytes per node.
+MAX_TREE_NODES = 4_000_000
 RELOAD_TOLERANCE = 1e-9
 # Scores of trees that differ only by the order in which their leaves were summed must tie when they are ranked.
 RANKING_DECIMALS = 9
@@ -49,6 +51,8 @@ class Bundle:
     metadata: dict[str, Any] = field(default_factory=dict)
 
     def scorer(self) -> Scorer:
+        if not (self.layers or self.trees):
+            raise ValueError(f"The bundle of the {self.model} holds no model; read it with export.load_model")
         return Scorer(self.layers, self.trees, self.knots, reconstructs=self.model == AUTOENCODER)
 
     def score(self) -> Column:
@@ -65,6 +69,23 @@ class Bundle:
         # Left deterministic, the call would be copied into any filter on its result and run twice.
         return score.asNondeterministic()(*(item.scaled() for item in self.inputs))
 
+    def scored(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, a table or a stream, with the ``score`` as the column ``name``."""
+        return rows.withColumn(name, self.score())
+
+
+def sigmoid_unit(weights: list[float], bias: float) -> dict[str, Any]:
+    """A last layer that turns log-odds into a probability."""
+    return {"activation": "sigmoid", "weights": [weights], "biases": [bias]}
+
+
+def with_scores(rows: DataFrame, bundles: Mapping[str, Bundle]) -> DataFrame:
+    """``rows`` with each model's score as the column of its key. Those held in bundles share one Python call."""
+    held = {name: bundle for name, bundle in bundles.items() if bundle.layers or bundle.trees}
+    for name in sorted(bundles.keys() - held.keys()):
+        rows = bundles[name].scored(rows, name)
+    return rows.withColumns({name: bundle.score() for name, bundle in held.items()})
+
 
 def load_bundles(table: DataFrame, *models: str) -> list[Bundle]:
     """The named models from a table of bundles, which must have exactly one row for each."""
@@ -91,6 +112,6 @@ def save_bundle(bundle: Bundle, folder: Folder) -> Bundle:
 def require_same_scores(reloaded: Bundle, scored: DataFrame, score: str) -> None:
     """Fail unless the reloaded model reproduces the column ``score`` on every row."""
     same = f"abs(again - {score}) <= {RELOAD_TOLERANCE} * greatest(1, abs({score}))"
-    differing = scored.withColumn("again", reloaded.score()).where(f"({same}) IS NOT TRUE").count()
+    differing = reloaded.scored(scored, "again").where(f"({same}) IS NOT TRUE").count()
     if differing:
         raise RuntimeError(f"The saved {reloaded.model} scores {differing} rows differently after reloading")

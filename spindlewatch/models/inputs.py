@@ -1,7 +1,7 @@
 """What each model may see, and how its inputs are filled and scaled."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 
@@ -95,11 +95,13 @@ def learn_inputs(rows: DataFrame, predictors: Sequence[str], fill_with_median: b
     seen, medians = concurrently(
         rows.sparkSession, [summary.first, lambda: _medians(rows, numeric) if fill_with_median else {}]
     )
-    usual = max(variants, key=lambda name: seen[name], default=None)
-    return [
-        *(_standardised(name, seen[name], medians.get(name)) for name in numeric),
-        *(Input(name, fill=float(name == usual)) for name in variants if seen[name]),
-    ]
+    return [*(_standardised(name, seen[name], medians.get(name)) for name in numeric), *indicator_inputs(seen.asDict())]
+
+
+def indicator_inputs(counts: Mapping[str, int]) -> list[Input]:
+    """An input for each indicator that ``counts`` has seen. A null ``type`` counts as the most frequent variant."""
+    seen = [name for name in TYPE_INDICATORS if counts.get(name)]
+    return [Input(name, fill=float(name == max(seen, key=counts.get))) for name in seen]
 
 
 def _moments(name: str) -> str:

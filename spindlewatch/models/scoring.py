@@ -11,7 +11,7 @@ from spindlewatch.evaluation.scores import score_counts
 from spindlewatch.evaluation.thresholds import STANDARD_COSTS, Costs
 from spindlewatch.functions.labels import type_at
 from spindlewatch.functions.numeric import rounded
-from spindlewatch.models.bundle import RANKING_DECIMALS, Bundle
+from spindlewatch.models.bundle import RANKING_DECIMALS, Bundle, with_scores
 from spindlewatch.models.inputs import AUTOENCODER
 from spindlewatch.operators.ordered import OrderedRows
 from spindlewatch.operators.quality import request_violations
@@ -30,11 +30,9 @@ def verdicts(requests: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
     There is no vote and no shuffle, so ``requests`` may be a table or a stream.
     """
     accepted = F.col("accepted")
-    scored = (
-        requests.withColumn("accepted", F.size(request_violations()) == 0)
-        .withColumns({sensor: F.when(accepted, F.col(sensor)) for sensor in SENSORS})
-        .withColumns({_verdict_columns(bundle)[0]: bundle.score() for bundle in bundles})
-    )
+    checked = requests.withColumn("accepted", F.size(request_violations()) == 0)
+    usable = checked.withColumns({sensor: F.when(accepted, F.col(sensor)) for sensor in SENSORS})
+    scored = with_scores(usable, {_verdict_columns(bundle)[0]: bundle for bundle in bundles})
     answers = []
     for bundle in bundles:
         score, threshold, alarm = _verdict_columns(bundle)
@@ -62,11 +60,13 @@ def model_metrics(readings: DataFrame, bundles: Sequence[Bundle], costs: Costs =
     """Each model judged on labelled readings at its stored threshold. All models share one scan."""
 
     def outcome(bundle: Bundle) -> Column:
-        score = F.round(bundle.score(), RANKING_DECIMALS) if bundle.trees else bundle.score()
+        score = F.col(f"{bundle.model}_score")
+        score = F.round(score, RANKING_DECIMALS) if bundle.trees or not bundle.layers else score
         return F.struct(F.lit(bundle.model).alias("model"), score.alias("score"))
 
     outcomes = list(map(outcome, bundles))
-    scores = readings.select(F.col(LABEL).alias("label"), F.array(outcomes).alias("outcomes"))
+    scored = with_scores(readings, {f"{bundle.model}_score": bundle for bundle in bundles})
+    scores = scored.select(F.col(LABEL).alias("label"), F.array(outcomes).alias("outcomes"))
     records = ({"model": bundle.model, "threshold": bundle.threshold} for bundle in bundles)
     thresholds = small_table(readings.sparkSession, records, "model string, threshold double")
     return held_out_metrics(score_counts(scores.select("label", F.inline("outcomes")), BY_MODEL), thresholds, costs)
@@ -133,8 +133,10 @@ def machine_risk_ranking(readings: DataFrame, classifier: Bundle) -> DataFrame:
         type_at("udi", last=True).alias("type"),
         *(F.max_by(sensor, "udi").alias(sensor) for sensor in SENSORS),
     )
-    scored = latest.select(
-        "product_id", "last_udi", "tool_wear_min", "total_failures", classifier.score().alias("probability")
-    ).withColumn("prediction", (F.col("probability") >= classifier.threshold).cast("int"))
+    scored = (
+        classifier.scored(latest, "probability")
+        .select("product_id", "last_udi", "tool_wear_min", "total_failures", "probability")
+        .withColumn("prediction", (F.col("probability") >= classifier.threshold).cast("int"))
+    )
     # The complement reverses the order of whole numbers and, unlike the negation, cannot overflow.
     return OrderedRows(checkpointed(scored), ["-round(probability, 9)", "~last_udi"]).numbered("risk_rank")
