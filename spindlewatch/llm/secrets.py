@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.expressions import bind, scan, unused_name, whole_text, with_fields
-from spindlewatch.llm.joins import MAX_BROADCAST_ROWS, join_side
+from spindlewatch.llm.joins import MAX_BROADCAST_ROWS
 from spindlewatch.llm.trigrams import ANY_TEXT, search, text_key, trigram_index, trigram_query
+from spindlewatch.session import checkpointed
 
 PLACEHOLDER = "[REDACTED]"
 SPAN_FIELDS = ("kind", "start", "end")
@@ -43,6 +44,12 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+# A PEM key reaches to its END line, however it is escaped or indented. One that lacks that line reaches as far as
+# headers, long runs of Base64 and short ones that end their line follow one another.
+_KEY_LABEL = r"[A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_KEY_LINE = r"""[A-Z][A-Za-z-]{1,20}: [^\r\n\\"']*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?![^\r\n\\"'])"""
+_CUT_OFF_KEY = rf"""(?:(?:\\++[nrt]?+|[\s"',+#*>])*+(?:{_KEY_LINE}))*+"""
 # The publicly documented formats of common tokens and keys.
 RULES = (
     *BASE_RULES,
@@ -53,10 +60,7 @@ RULES = (
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?<!\w)Bearer [A-Za-z0-9._~+/-]{24,}=*"),
     SecretRule("url_login", r"://[^\s:/@]+:[^\s/@]{3,}@"),
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]{0,24}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
 )
 
 
@@ -70,15 +74,26 @@ def with_secrets(
 
     Places count code points from 0 and ``end`` is exclusive. Spans are ordered by start, then by the order of the
     rules; those of different rules may overlap. A null or empty text has no secrets. Every row is scanned on its
-    own, so ids may be null or repeated. ``index`` may be a stored ``trigram_index`` of the same documents.
+    own, so ids may be null or repeated. ``index`` may be a stored ``trigram_index`` of the same documents. A column
+    of the same name is replaced, and an empty table stays empty.
+
+    No text is ever shuffled. Up to ``max_broadcast_rows`` candidates are broadcast. If the index finds more, every
+    row answers the same trigram queries from its own text.
     """
     queries = {f"rule_{number}": trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != ANY_TEXT}
     holder = unused_name(documents)
+
+    def own_answers(folded: Column) -> Column:
+        return F.struct(*(query.holds(folded.contains).alias(name) for name, query in indexed.items()))
+
     if indexed:
-        found = search(trigram_index(documents) if index is None else index, indexed)
-        candidates = join_side(found.select(F.struct("*").alias(holder)), max_broadcast_rows)
-        documents = documents.join(candidates, text_key() == F.col(holder)["text_key"], "left")
+        found = checkpointed(search(trigram_index(documents) if index is None else index, indexed))
+        if found.count() <= max_broadcast_rows:
+            candidates = F.broadcast(found.select(F.struct("*").alias(holder)))
+            documents = documents.join(candidates, text_key() == F.col(holder)["text_key"], "left")
+        else:
+            documents = documents.withColumn(holder, bind(F.lower(whole_text()), own_answers))
 
     def spans(text: Column) -> Column:
         of_rules = [

@@ -6,9 +6,9 @@ that its expression does not match, but never refuses one that it does. Index an
 
 import re
 import warnings
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 from re import _constants as syntax
 from re import _parser
@@ -33,9 +33,9 @@ class TrigramQuery:
     def trigrams(self) -> set[str]:
         return set().union(*({term} if isinstance(term, str) else term.trigrams() for term in self.terms))
 
-    def holds(self, present: Column) -> Column:
-        """The query as a condition on the array of a text's trigrams."""
-        tests = (F.array_contains(present, one) if isinstance(one, str) else one.holds(present) for one in self.terms)
+    def holds(self, has: Callable[[str], Column]) -> Column:
+        """The query as a condition on a text, given the condition that it ``has`` a trigram."""
+        tests = (has(one) if isinstance(one, str) else one.holds(has) for one in self.terms)
         return reduce(and_ if self.needs_all else or_, tests, F.lit(self.needs_all))
 
 
@@ -80,13 +80,13 @@ def trigram_index(documents: DataFrame) -> DataFrame:
 
 def search(index: DataFrame, queries: dict[str, TrigramQuery]) -> DataFrame:
     """Each ``text_key`` that satisfies a query, with one Boolean column per query. No query may be ``ANY_TEXT``."""
-    trigram = F.col("trigram").cast("string")
+    trigram, is_present = F.col("trigram").cast("string"), partial(F.array_contains, "present")
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
     return (
         index.where(trigram.isin(wanted))
         .groupBy("text_key")
         .agg(F.collect_set(trigram).alias("present"))
-        .select("text_key", *(query.holds(F.col("present")).alias(name) for name, query in queries.items()))
+        .select("text_key", *(query.holds(is_present).alias(name) for name, query in queries.items()))
         .where(reduce(or_, map(F.col, queries)))
     )
 
