@@ -42,13 +42,16 @@ class LicenseRule:
 
 
 # The words that put a work under a licence, as opposed to merely naming one.
-_GRANT = (
-    r"(?:(?<!not |never |no longer )(?:licensed|released|distributed|published|available|provided|modify it)"
-    r"(?: to you)? under(?: the terms of)?(?: the| an?)?|spdx license identifier|^license) "
-)
+GRANTED_UNDER = r"(?:licensed|released|distributed|published|available|provided|modify it)(?: to you)? under"
+# What normalisation makes of a grant that is negated.
+DENIED = "not under"
+_ARTICLES = r"(?: the terms of)?(?: either(?: of)?| both)?(?: the| an?)?"
+_GRANT = rf"(?:{GRANTED_UNDER}{_ARTICLES}|spdx license identifier|^license)"
 _DEDICATION = r"(?<!not )(?:is|placed|released|dedicated) (?:in|into|to) the public domain"
 _GNU = r"(?:gnu )?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version)? "
+# Some licences share their name with an institution.
+_AS_LICENSE = r"(?= (?:licenses?|and|or|with|x11|expat|style|terms|open source|software license)\b)"
 _CC = r"(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv\w*)", r" (?:sa|share ?alike)"
 
@@ -62,10 +65,10 @@ _NAMED = (
     ("GPL", "copyleft", _GNU + r"(?:general public license|gpl)(?!" + _VERSION + "[23])"),
     ("MPL-2.0", "copyleft", r"(?:mozilla public license|mpl)" + _VERSION + "2"),
     ("Apache-2.0", "permissive", r"apache(?: software)?(?: license)?" + _VERSION + "2"),
-    ("MIT", "permissive", r"mit"),
+    ("MIT", "permissive", "mit" + _AS_LICENSE),
     ("BSD-3-Clause", "permissive", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
     ("BSD-2-Clause", "permissive", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    ("ISC", "permissive", r"isc"),
+    ("ISC", "permissive", "isc" + _AS_LICENSE),
     ("CC-BY-NC-ND", "restricted", _CC + _NC + _ND),
     ("CC-BY-NC-SA", "restricted", _CC + _NC + _SA),
     ("CC-BY-NC", "restricted", _CC + _NC + rf"(?!{_ND}\b|{_SA}\b)"),
@@ -76,9 +79,15 @@ _NAMED = (
     ("Unlicense", "public_domain", r"unlicense"),
 )
 
+# One grant may govern a list, in which other licences and these words come before a name.
+_BETWEEN_NAMES = r"licenses?|version|[\d.]+|only|any|later|international|at your option|with \w+ exception|and|or|under"
+_ANY_NAME = "|".join(wording for *_, wording in _NAMED)
+_LISTED = rf"(?: (?>{_ANY_NAME})[\d.]*+(?: (?:{_BETWEEN_NAMES}|the|an?)\b){{0,16}}+){{0,8}}?"
+
 # The opening words of the sentences in the standard licence texts.
 SENTENCES = (
-    *(KnownSentence(f"under_{name}", "under license", _GRANT + wording) for name, _, wording in _NAMED),
+    *(KnownSentence(f"under_{name}", "under license", f"{_GRANT}{_LISTED} {words}") for name, _, words in _NAMED),
+    KnownSentence("grant_denied", "under", DENIED),
     KnownSentence("mit_grant", "permission", r"permission is hereby granted free of charge to any person obtaining"),
     KnownSentence("mit_notice", "copyright", r"the above copyright notice and this permission notice shall be"),
     KnownSentence("isc_grant", "permission", r"permission to use copy modify and(?: or)? distribute this software for"),

@@ -13,16 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.expressions import bind, literal, whole_text, with_fields
-from spindlewatch.llm.license_rules import RULES, SENTENCES, UNKNOWN_SENTENCE, USAGES, KnownSentence, LicenseRule
+from spindlewatch.llm.license_rules import (
+    DENIED,
+    GRANTED_UNDER,
+    RULES,
+    SENTENCES,
+    UNKNOWN_SENTENCE,
+    USAGES,
+    KnownSentence,
+    LicenseRule,
+)
 
 # A full stop, but not that of "v. 2", or a line without letters and digits. Notices wrap, so a line end is none.
 SENTENCE_END = r"(?<!\bv)[.!?]\s|\n[^\p{L}\p{N}\n]*+\n"
-# Applied in order to a lower-cased sentence: punctuation and comment marks go, and versions are spelled one way.
+NEGATION = r"\b(?:not|never|no longer|cannot|\w+n t)(?: be| been| being| yet| (?!only)\w+ly){0,2}"
+# Applied in order to a lower-cased sentence: a short name that ends its phrase is spelled out, punctuation and
+# comment marks go, and versions and negated grants are spelled one way.
 REWRITES = (
+    (r"\b(mit|isc)\b(?![ \t]+\p{L})", "$1 license "),
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\p{N}.]+", " "),
     (r"(?:\b|(?<=gpl))v ?(?=\d)", " version "),
     (r" +", " "),
+    (f"{NEGATION} {GRANTED_UNDER}", DENIED),
 )
 
 
@@ -35,7 +48,8 @@ def with_licenses(
     * ``license_usage``: the strictest of their usages, or ``unknown`` if there is none;
     * ``license_sentences``: the evidence, as the names of the known sentences in the order of the text.
 
-    Every row is scanned on its own and from end to end. A null or empty text has no licences.
+    Every row is scanned on its own and from end to end. A null or empty text has no licences. Columns of the
+    same names are replaced, and an empty table stays empty.
     """
 
     def verdict(names: Column) -> Column:

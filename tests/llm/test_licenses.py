@@ -1,10 +1,13 @@
 """The notices here are made up for the tests, around the opening words of the standard licence texts."""
 
+import random
+
+import regex
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import queries
-from spindlewatch.llm.license_rules import RULES, SENTENCES
-from spindlewatch.llm.licenses import with_licenses
+from spindlewatch.llm.license_rules import RULES, SENTENCES, USAGES
+from spindlewatch.llm.licenses import REWRITES, SENTENCE_END, with_licenses
 from tests.llm import made_up
 from tests.llm.made_up import column, prose
 
@@ -36,6 +39,16 @@ NOTICES = {
     "Licensed under CC BY-NC-SA 4.0!!": ["CC-BY-NC-SA"],
     "Licensed under a Creative Commons Attribution 4.0 License.": ["CC-BY"],
     "This is not licensed under the MIT License.": [],
+    "This code isn't released under the MIT License.": [],
+    "It has not yet been released under the GPL, but is available under the ISC licence.": ["ISC"],
+    "It is not only released under the GPL.": ["GPL"],
+    "The papers are published under MIT Press.": [],
+    "# SPDX-License-Identifier: MIT\nimport nothing": ["MIT"],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0", "MIT"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR ISC)": ["GPL-2.0", "ISC"],
+    "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+    "Available under either of MIT, MPL 2.0 and LGPL v3.": ["LGPL-3.0", "MPL-2.0", "MIT"],
+    "Released under the MIT License by people who dislike the GPL.": ["MIT"],
     "They studied at MIT and were released under mitigating circumstances.": [],
     prose(1, 50_000) + ". Released under the MIT License.": ["MIT"],
     "": [],
@@ -58,7 +71,31 @@ def test_several_licences_give_the_strictest_usage_and_their_evidence(spark):
 
 def test_rules_name_only_known_sentences():
     named = {name.rstrip("?") for rule in RULES for name in rule.sentences.split()}
-    assert named == {sentence.name for sentence in SENTENCES}
+    assert named == {sentence.name for sentence in SENTENCES} - {"grant_denied"}
+
+
+def plain_licenses(text):
+    """The same method, sentence by sentence and rule by rule."""
+    sequence, found = "", []
+    for sentence in regex.split(SENTENCE_END, (text or "").lower().replace("licenc", "licens")):
+        for pattern, replacement in REWRITES:
+            sentence = regex.sub(pattern, replacement.replace("$1", r"\1"), sentence)
+        matches = ((regex.search(rf"\b(?:{known.pattern})\b", sentence.strip()), known.name) for known in SENTENCES)
+        seen = sorted((match.start(), name) for match, name in matches if match)
+        sequence += "".join(f"<{name}>" for _, name in seen) or "<?>"
+    for rule in RULES:
+        if regex.search(rule.sequence_pattern(), sequence) and not (rule.fallback and found):
+            sequence, found = regex.sub(rule.sequence_pattern(), "<>", sequence), [*found, rule]
+    usage = max((rule.usage for rule in found), key=USAGES.index, default="unknown")
+    return list(dict.fromkeys(rule.license for rule in found)), usage
+
+
+def test_random_mixtures_of_notices_equal_a_plain_version(spark):
+    draw, parts = random.Random(0), [notice for notice in NOTICES if notice and len(notice) < 1000]
+    parts += [BSD_GRANT, BSD_SOURCE, BSD_BINARY, MIT_GRANT, MIT_NOTICE, AS_IS, "Nothing here.", "\n\n"]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(1, 5))) for _ in range(300)]
+    found = with_licenses(made_up.documents(spark, texts)).select("doc_id", "licenses", "license_usage")
+    assert [row[1:] for row in sorted(found.collect())] == list(map(plain_licenses, texts))
 
 
 def test_the_query_finds_exactly_the_licence_lines_of_the_sample(spark, medium_data, sample_documents):
