@@ -32,6 +32,10 @@ class SparseRows(NamedTuple):
         """Only the cells in the columns ``features``, which are renumbered by their place in that array."""
         places = np.full(max(features.max(initial=0), self.columns.max(initial=0)) + 1, -1, np.int32)
         places[features] = np.arange(len(features))
+        return self.renumbered(places)
+
+    def renumbered(self, places: np.ndarray) -> "SparseRows":
+        """The cells with the entry of ``places`` for their column, except those for which that is negative."""
         columns = places[self.columns]
         known = columns >= 0
         return SparseRows(self.height, self.rows[known], columns[known], self.values[known])
@@ -64,9 +68,10 @@ class Training(NamedTuple):
     seed: int = 0
 
 
-def fit_machine(rows: SparseRows, labels: np.ndarray, training: Training) -> FactorizationMachine:
+def fit_machine(rows: SparseRows, firsts: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
     """Minimise the logistic loss for 0/1 ``labels``, both classes weighing the same.
 
+    Each label belongs to a bag of rows, from its entry of ``firsts`` up to the next, which scores as its highest row.
     Unless both classes occur, the machine gives every row the smoothed share of label 1, which is below one half
     when there are no rows.
     """
@@ -76,16 +81,20 @@ def fit_machine(rows: SparseRows, labels: np.ndarray, training: Training) -> Fac
         return FactorizationMachine(np.zeros(0, int), np.log(odds), np.zeros(0), np.zeros((training.rank, 0)))
 
     random = np.random.default_rng(training.seed)
-    columns, holders = np.unique(rows.columns, return_counts=True)
-    features = columns[holders >= training.min_rows_per_feature]
-    rows = rows.restricted_to(features)
-    emphasis = _emphasis(rows, labels, len(features))
+    sizes = np.diff(firsts, append=rows.height)
+    holders = _holders(rows, firsts, labels)
+    features = np.flatnonzero(holders.sum(axis=0) >= training.min_rows_per_feature)
+    emphasis, numbers = _emphasis(*holders[:, features]), np.full(holders.shape[1], -1, np.int32)
+    numbers[features] = np.arange(len(features))
     bias, weights, factors = 0.0, np.zeros(len(features)), random.normal(0, 0.05, (training.rank, len(features)))
     bias_squares, weight_squares, factor_squares = 1e-2, np.full(len(features), 1e-4), np.full(len(features), 1e-4)
 
     for _ in range(training.steps):
         drawn = np.concatenate([random.choice(members, training.batch_rows // 2) for members in classes])
-        batch = rows.take(drawn)
+        bags = rows.take(ranges(firsts[drawn], sizes[drawn])).renumbered(numbers)
+        scores, _ = _forward(bags, bias, weights, factors)
+        by_score = np.lexsort((scores, np.repeat(np.arange(len(drawn)), sizes[drawn])))
+        batch = bags.take(by_score[np.cumsum(sizes[drawn]) - 1])
         used, places = np.unique(batch.columns, return_inverse=True)
         probabilities, partners = _forward(batch._replace(columns=places), bias, weights[used], factors[:, used])
         errors = (probabilities - labels[drawn]) / len(drawn)
@@ -115,14 +124,20 @@ def _forward(rows: SparseRows, bias: float, weights: np.ndarray, factors: np.nda
     return np.exp(-np.logaddexp(0, -log_odds)), partners
 
 
-def _emphasis(rows: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
+def _holders(rows: SparseRows, firsts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per label and column, how many bags have a cell there."""
+    holders = np.zeros((2, rows.columns.max(initial=0) + 1), np.int32)
+    for label, columns in zip(labels, np.split(rows.columns, np.searchsorted(rows.rows, firsts[1:].astype(np.int32)))):
+        holders[label, columns] += 1
+    return holders
+
+
+def _emphasis(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """How fast each weight learns: faster the more its feature is over-represented under label 1.
 
     This lets a few rare, telling features outweigh thousands of common ones (Wang and Manning, "Baselines and
-    Bigrams", 2012). Counts are smoothed with two rows of average composition.
+    Bigrams", 2012). Counts are smoothed with two bags of average composition.
     """
-    holders = np.bincount(rows.columns, minlength=width)
-    positive = np.bincount(rows.columns[(labels == 1)[rows.rows]], minlength=width)
-    share = (positive.sum() + 1) / (holders.sum() + 2)
-    log_ratio = np.log((positive / share + 2) / ((holders - positive) / (1 - share) + 2))
+    share = (positive.sum() + 1) / (negative.sum() + positive.sum() + 2)
+    log_ratio = np.log((positive / share + 2) / (negative / (1 - share) + 2))
     return np.maximum(log_ratio, 0) ** 2 + 0.05

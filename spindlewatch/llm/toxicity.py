@@ -1,7 +1,8 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Its pairwise term learns combinations, such as an insult together with the mention of a group, that weights for
-single terms cannot express. The machine is fitted on a bounded sample, broadcast, and applied inside the scan.
+single terms cannot express. It scores overlapping passages, and a text is as toxic as its worst one, so no amount of
+clean text hides an insult. The machine is fitted on a bounded sample, broadcast, and applied inside the scan.
 """
 
 import numpy as np
@@ -20,7 +21,9 @@ from spindlewatch.llm.joins import join_side
 TERM_BITS = 22
 # A word's first letters are a term too, which carries what is learned over to its inflections.
 STEM_LETTERS = 5
-TRAINING_STEP_BYTES = 1 << 20
+# A passage begins every so many words and is twice as long.
+PASSAGE_STRIDE = 128
+TEXT_BYTES_PER_STEP = 1 << 20
 
 
 def fit_toxicity(
@@ -40,45 +43,59 @@ def fit_toxicity(
     # Drawing among the labels first spares the documents a shuffle, however many are labelled.
     drawn, _ = thinned(usable, "doc_id", max_examples)
     labelled = documents.select("doc_id", F.make_valid_utf8("text").alias("text")).join(join_side(drawn), "doc_id")
-    return fit_machine(*_training_rows(draw_examples(labelled, max_examples, max_bytes)), training)
+    return _fit_on_passages(draw_examples(labelled, max_examples, max_bytes), training)
 
 
 def with_toxicity(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, for each whole ``text``; one half or more means toxic.
 
-    Every row is scored on its own. A text that is null, empty or has no known term gets the score of the bias.
+    Every row is scored on its own. A text that is null, empty or has no known term gets the score of the bias. A
+    column of the same name is replaced, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(machine))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         model, scores = FactorizationMachine(*shared.value), np.empty(len(texts))
-        for step in text_steps(texts):
-            scores[step] = model.probabilities(_term_rows(texts[step]))
+        for step in text_steps(texts, TEXT_BYTES_PER_STEP):
+            passages, firsts = _passage_rows(texts[step])
+            scores[step] = np.maximum.reduceat(model.probabilities(passages), firsts)
         return pa.array(scores)
 
     return documents.withColumn("toxicity", score(whole_text()))
 
 
-def _training_rows(sample: pa.Table) -> tuple[SparseRows, np.ndarray]:
-    steps = list(text_steps(sample["text"], TRAINING_STEP_BYTES)) or [slice(0, 0)]
-    parts = [_term_rows(sample["text"][step].combine_chunks()) for step in steps]
-    rows = SparseRows(
-        len(sample),
-        np.concatenate([part.rows + step.start for part, step in zip(parts, steps)]),
-        np.concatenate([part.columns for part in parts]),
-        np.concatenate([part.values for part in parts]),
+def _fit_on_passages(sample: pa.Table, training: Training) -> FactorizationMachine:
+    steps = list(text_steps(sample["text"], TEXT_BYTES_PER_STEP)) or [slice(0, 0)]
+    parts = [_passage_rows(sample["text"][step].combine_chunks(), overlapping=False) for step in steps]
+    offsets = np.cumsum([0, *(rows.height for rows, _ in parts)]).tolist()
+    firsts = np.concatenate([own + offset for (_, own), offset in zip(parts, offsets)])
+    passages = SparseRows(
+        offsets[-1],
+        np.concatenate([rows.rows + offset for (rows, _), offset in zip(parts, offsets)]),
+        np.concatenate([rows.columns for rows, _ in parts]),
+        np.concatenate([rows.values for rows, _ in parts]),
     )
-    return rows, sample["label"].to_numpy()
+    del parts
+    return fit_machine(passages, firsts, sample["label"].to_numpy(), training)
 
 
-def _term_rows(texts: pa.Array) -> SparseRows:
-    """Per text and hashed term, the square root of the term's share of the words."""
+def _passage_rows(texts: pa.Array, overlapping: bool = True) -> tuple[SparseRows, np.ndarray]:
+    """Per passage and hashed term, the root of the term's share of a full passage; and each text's first passage."""
     owners, codes, words = split_words(letters_only(texts))
+    lengths, width = np.bincount(owners, minlength=len(texts)), 2 * PASSAGE_STRIDE
+    stride = PASSAGE_STRIDE if overlapping else width
+    counts = 1 + np.maximum(0, -((width - lengths) // stride))
+    firsts = np.cumsum(counts) - counts
+    latest = (np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]) // stride
+
     stems = pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
-    terms = [(hashes(form) % (1 << TERM_BITS)).astype(np.int64) for form in (words, stems)]
-    longer = (terms[0] != terms[1])[codes]
-    cells = [(owners << TERM_BITS) | terms[0][codes], (owners[longer] << TERM_BITS) | terms[1][codes[longer]]]
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    whole, stem = ((hashes(form) % (1 << TERM_BITS)).astype(np.int64)[codes] for form in (words, stems))
+    cells = []
+    for back in range(width // stride):
+        passages = (firsts[owners] + latest - back) << TERM_BITS
+        exists = (back <= latest) & (latest - back < counts[owners])
+        cells += [(passages | whole)[exists], (passages | stem)[exists & (whole != stem)]]
+    cells, repeats = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = (cells >> TERM_BITS).astype(np.int32), (cells % (1 << TERM_BITS)).astype(np.int32)
-    return SparseRows(len(texts), rows, columns, np.sqrt(counts / np.bincount(owners)[rows], dtype=np.float32))
+    return SparseRows(int(counts.sum()), rows, columns, np.sqrt(repeats / width, dtype=np.float32)), firsts

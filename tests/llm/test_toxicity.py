@@ -2,16 +2,20 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import queries
 from spindlewatch.llm.factorization import FactorizationMachine, SparseRows, Training
-from spindlewatch.llm.toxicity import fit_toxicity, with_toxicity
+from spindlewatch.llm.toxicity import PASSAGE_STRIDE, STEM_LETTERS, TERM_BITS, fit_toxicity, with_toxicity
+from spindlewatch.sources.storage import read_table
 from tests.llm import made_up
 from tests.llm.made_up import column, prose, table
 
@@ -82,3 +86,42 @@ def test_held_out_documents_are_ranked_well_and_their_labels_are_not_learned(
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pa.Table.from_pylist(sample_documents[::-1]), tmp_path / "documents.parquet")
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == rows
+
+
+@pytest.fixture(scope="module")
+def sample_machine(spark, medium_data):
+    return fit_toxicity(*(read_table(spark, medium_data, name) for name in ("documents", "labels")))
+
+
+def plain_toxicity(machine, text):
+    """Every passage on its own, with the sum over all pairs of its terms spelled out."""
+    words, width, scores = regex.findall(r"[\p{L}\p{M}]+", text.lower()), 2 * PASSAGE_STRIDE, []
+    for start in range(0, max(1, len(words) - PASSAGE_STRIDE), PASSAGE_STRIDE):
+        forms = (form for word in words[start : start + width] for form in {word, word[:STEM_LETTERS]})
+        counts = Counter(xxhash.xxh3_64_intdigest(form.encode()) % 2**TERM_BITS for form in forms)
+        known = np.isin(machine.features, list(counts))
+        values = np.sqrt([counts[term] / width for term in machine.features[known]])
+        factors = machine.factors[:, known] * values
+        scores.append(machine.bias + machine.weights[known] @ values + np.triu(factors.T @ factors, 1).sum())
+    return 1 / (1 + np.exp(-max(scores)))
+
+
+def test_scores_equal_a_plain_version(spark, sample_machine, sample_documents):
+    texts = ["", *(row["text"] for row in sample_documents[:150])]
+    found = column(with_toxicity(made_up.documents(spark, texts), sample_machine), "toxicity")
+    np.testing.assert_allclose(found, [plain_toxicity(sample_machine, text) for text in texts], atol=1e-5)
+
+
+def test_clean_text_hides_no_toxic_text(spark, sample_machine, sample_documents, sample_labels):
+    clean, toxic = (
+        [row["text"] for row in sample_documents if sample_labels.get(row["doc_id"], {}).get("toxic") == label]
+        for label in (0, 1)
+    )
+    padding = " ".join(" ".join(clean).split()[:10_000])
+
+    def recall(texts):
+        scores = column(with_toxicity(made_up.documents(spark, texts), sample_machine), "toxicity")
+        return np.mean([score >= 0.5 for score in scores])
+
+    assert recall([padding]) == 0
+    assert recall([f"{padding} {text} {padding}" for text in toxic]) >= recall(toxic) - 0.05 > 0.85
