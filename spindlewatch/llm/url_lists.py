@@ -2,13 +2,14 @@
 
 A list is a history of dated entries ``(pattern, action, category, effective_on)``. A pattern is a host, which
 covers its subdomains, optionally followed by a path, which covers everything below it. The action is ``block``,
-``allow`` or ``remove``. Entries become validity intervals, and captures are joined to the intervals that hold
-their day.
+``allow`` or ``remove``. Entries become validity intervals, and each pattern's intervals one sorted timeline. The
+as-of join gives a capture one row per covering pattern, and a binary search finds the interval that holds its day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlewatch.functions.search import with_count_at_most
 from spindlewatch.llm.expressions import bind
 from spindlewatch.operators.skew import salted_join
 from spindlewatch.session import checkpointed
@@ -17,7 +18,7 @@ from spindlewatch.session import checkpointed
 ACTIONS = ("remove", "allow", "block")
 MAX_BROADCAST_BYTES = 64 << 20
 INTERVAL_OVERHEAD_BYTES = 96
-MICROSECONDS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 URL_PARTS = (
     r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+"  # optional scheme and login
     r"(\[[0-9a-f:.]+\]|[^\s/?#:]+)(?::\d*)?(?=[/?#]|\s*$)"  # host and optional port
@@ -57,13 +58,22 @@ def url_verdicts(captures: DataFrame, entries: DataFrame, max_broadcast_bytes: i
     ``kept``. The pattern with the longest host decides, then the one with the longest path. Case, scheme, login,
     port, query and fragment play no part. Captures that are ``allowed`` or ``unlisted`` are kept. Those that are
     ``blocked``, ``malformed`` (the URL is null or has no host) or ``undated`` (the time is null) are not.
-    Repeated rows give one row, and ids may be null.
+    Repeated rows give one row, and ids may be null. Other columns play no part. Without captures there are no rows,
+    and without entries all captures are unlisted.
 
     A list that is measured to be small is broadcast. A larger one is joined with its busiest patterns salted.
     """
-    intervals = checkpointed(validity_intervals(entries))
-    size, labels, segments = intervals.select(
-        F.sum(F.octet_length(F.concat_ws("", "pattern", "category")) + INTERVAL_OVERHEAD_BYTES),
+    timelines = checkpointed(
+        validity_intervals(entries)
+        .groupBy("pattern")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "action", "category"))).alias("timeline"),
+            F.sum(F.octet_length(F.concat_ws("", "pattern", "category")) + INTERVAL_OVERHEAD_BYTES).alias("bytes"),
+        )
+    )
+    size, longest, labels, segments = timelines.select(
+        F.sum("bytes"),
+        F.max(F.size("timeline")),
         F.max(F.size(_address(F.col("pattern"))["labels"])),
         F.max(F.size(_address(F.col("pattern"))["segments"])),
     ).first()
@@ -76,13 +86,21 @@ def url_verdicts(captures: DataFrame, entries: DataFrame, max_broadcast_bytes: i
         F.posexplode_outer(_covering_patterns(labels or 0, segments or 0)).alias("specificity", "pattern"),
     )
     if (size or 0) <= max_broadcast_bytes:
-        listed = lookups.join(F.broadcast(intervals), "pattern", "left")
+        listed = lookups.join(F.broadcast(timelines), "pattern", "left")
     else:
-        listed = salted_join(lookups.fillna({"pattern": ""}), intervals, ["pattern"], lookups.columns, "left")
+        listed = salted_join(lookups.fillna({"pattern": ""}), timelines, ["pattern"], lookups.columns, "left")
+
+    second = F.unix_seconds("fetched_at")
+    day = F.date_from_unix_date(((second - F.pmod(second, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
+
+    def midpoint(step: int) -> Column:
+        return F.expr(f"get(timeline, (2 * begun + 1) * {step} - 1).valid_from")
 
-    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / MICROSECONDS_PER_DAY).cast("int"))
-    in_force = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
-    entry = F.when(in_force, F.struct("specificity", "pattern", "action", "category", "valid_from"))
+    searched = with_count_at_most(listed, "begun", day, longest or 0, midpoint)
+    latest = F.get("timeline", F.col("begun") - 1)
+    in_force = (F.col("begun") > 0) & (latest["valid_to"].isNull() | (day < latest["valid_to"]))
+    details = (latest[name].alias(name) for name in ("action", "category", "valid_from"))
+    entry = F.when(in_force, F.struct("specificity", "pattern", *details))
     verdict = (
         F.when(F.col("host").isNull(), "malformed")
         .when(F.col("fetched_at").isNull(), "undated")
@@ -92,8 +110,9 @@ def url_verdicts(captures: DataFrame, entries: DataFrame, max_broadcast_bytes: i
     )
     capture = ["page_id", "url", "fetched_at", "host"]
     return (
-        listed.groupBy(*capture)
-        .agg(F.max(entry).alias("entry"))
+        searched.select(*capture, entry.alias("entry"))
+        .groupBy(*capture)
+        .agg(F.max("entry").alias("entry"))
         .select(
             *capture,
             "entry.pattern",
