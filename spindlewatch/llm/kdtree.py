@@ -15,19 +15,45 @@ class KdTree:
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int):
-        self._first_leaf = 1 << max(0, (len(points) // leaf_size).bit_length() - 1)
-        self._lower, self._upper = np.zeros((2, 2 * self._first_leaf, points.shape[1]))
+        self.leaf_count = 1 << max(0, (len(points) // leaf_size).bit_length() - 1)
+        self._lower, self._upper = np.zeros((2, 2 * self.leaf_count, points.shape[1]))
+        self._axes, self._cuts = np.zeros(self.leaf_count, int), np.zeros(self.leaf_count)
         self._members = {1: slice(0, len(points))}
         self.order = np.arange(len(points))
-        for node in range(1, 2 * self._first_leaf):
+        for node in range(1, 2 * self.leaf_count):
             members = self._members[node]
             own = points[self.order[members]]
             self._lower[node], self._upper[node] = own.min(axis=0), own.max(axis=0)
-            if node < self._first_leaf:
+            if node < self.leaf_count:
                 widest, middle = (self._upper[node] - self._lower[node]).argmax(), members.start + len(own) // 2
                 self.order[members] = self.order[members][np.argsort(own[:, widest], kind="stable")]
+                self._axes[node], self._cuts[node] = widest, points[self.order[middle], widest]
                 self._members |= {2 * node: slice(members.start, middle), 2 * node + 1: slice(middle, members.stop)}
 
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The leaf, numbered from 0, on whose side of every cut each of any ``points`` lies."""
+        nodes, rows = np.ones(len(points), np.int32), np.arange(len(points))
+        for _ in range(self.leaf_count.bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self._axes[nodes]] >= self._cuts[nodes])
+        return nodes - self.leaf_count
+
+    def enclose(self, leaves: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> None:
+        """Give these leaves new boxes and leave the others empty, for a tree that was built on a sample."""
+        self._lower[:], self._upper[:] = np.inf, -np.inf
+        self._lower[self.leaf_count + leaves], self._upper[self.leaf_count + leaves] = lower, upper
+        for node in reversed(range(1, self.leaf_count)):
+            children = slice(2 * node, 2 * node + 2)
+            self._lower[node], self._upper[node] = self._lower[children].min(axis=0), self._upper[children].max(axis=0)
+
+    def leaves_within(self, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a leaf whose box is within its squared distance in ``limits``, by query."""
+        askers, nodes = np.arange(len(queries)), np.ones(len(queries), np.int32)
+        for _ in range(self.leaf_count.bit_length() - 1):
+            askers, nodes = np.repeat(askers, 2), (2 * nodes[:, None] + np.int32([0, 1])).ravel()
+            near = self._squared_gaps(queries[askers], nodes) <= limits[askers]
+            askers, nodes = askers[near], nodes[near]
+        return askers, nodes - self.leaf_count
+
     def waves(self, queries: np.ndarray, limits: np.ndarray) -> Iterator[list[tuple[slice, np.ndarray]]]:
         """Best-first search: each wave lists leaves with the queries that reach them now, nearest leaves first.
 
@@ -39,7 +65,7 @@ class KdTree:
             askers, nodes, gaps = askers[wanted], nodes[wanted], gaps[wanted]
             reach = limits.copy()
             np.minimum.at(reach, askers, WAVE_GROWTH * gaps)
-            while (opened := (gaps <= reach[askers]) & (nodes < self._first_leaf)).any():
+            while (opened := (gaps <= reach[askers]) & (nodes < self.leaf_count)).any():
                 parents, children = np.repeat(askers[opened], 2), (2 * nodes[opened, None] + [0, 1]).ravel()
                 askers, nodes = np.append(askers[~opened], parents), np.append(nodes[~opened], children)
                 gaps = np.append(gaps[~opened], self._squared_gaps(queries[parents], children))

@@ -6,32 +6,40 @@ first, on the original vectors. The ratio of projected to true squared distance
 query can stop once a better neighbour would, with the wanted confidence, have turned up already (Sun et al.,
 "SRS: Solving c-Approximate Nearest Neighbor Queries in High Dimensional Euclidean Space with a Tiny Index", 2014).
 
-Candidates are hashed into shards and queries into blocks, both of bounded size. Each task searches one shard for
-one block, and Spark merges the shards' answers.
+The top of the kd-tree is built on a sample, and its cells are the shards that hold all candidates. A query searches
+its home cell first, and then only the cells that the chi-square test cannot rule out by what it found there. Each
+task builds the rest of the tree for a bounded part of one cell and searches it for a bounded block of queries.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, exp, factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.kdtree import KdTree
+from spindlewatch.session import checkpointed
 
 # More than the relative rounding error of a matrix product, whose order of summation is not fixed.
 ROUNDING_SLACK = 1e-9
 NO_NEIGHBOUR = np.iinfo(np.int64).max
 # So many queries of a block walk the tree together.
 QUERIES_AT_ONCE = 1024
+# These bound the sample, the top of the tree and every table with a row per cell. Fuller cells are cut into parts.
+MAX_CELLS = 16_384
+SAMPLED_PER_CELL = 64
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """Each of a query's ``count`` true neighbours is found with probability ``confidence`` or more.
 
-    ``projections`` is the even number of coordinates in the index. The sizes bound the memory of a task.
+    ``projections`` is the even number of coordinates in the index. A task holds about ``shard_size`` candidates and
+    ``block_size`` queries at most, and fewer if that many would have more than ``task_entries`` components.
     """
 
     count: int = 20
@@ -41,6 +49,7 @@ class SearchSettings:
     leaf_size: int = 64
     shard_size: int = 32_768
     block_size: int = 32_768
+    task_entries: int = 1 << 22
 
     def __post_init__(self) -> None:
         if self.count < 1 or not 0 < self.confidence < 1 or self.projections < 2 or self.projections % 2:
@@ -56,38 +65,130 @@ def nearest_neighbours(
     and then by the smaller id. The score is exact, summed in order in double precision. A candidate with the
     query's own id, or with another number of components, is never returned. Rows with a null id, and vectors that
     are null, empty, zero or hold a null or non-finite component, take no part. Rows that share an id count as one,
-    with the greatest of their vectors.
+    with the greatest of their vectors. Other columns play no part, and if either table is empty so is the result.
     """
-    queries, candidates = _usable(queries), _usable(candidates)
-    blocks = max(1, ceil(queries.count() / settings.block_size))
-    shards = max(1, ceil(candidates.count() / settings.shard_size))
-
-    def dealt(vectors: DataFrame, home: str, homes: int, visited: str, visits: int) -> DataFrame:
-        return vectors.selectExpr(
-            "*",
-            "size(embedding) AS width",
-            f"int(pmod(xxhash64(vec_id), {homes})) AS {home}",
-            f"explode(sequence(0, {visits - 1})) AS {visited}",
-            f"{home == 'block'} AS asks",
+    index = ProjectedIndex(candidates, settings)
+    askers = checkpointed(index.placed(_usable(queries), lifted=False))
+    found = index.search(askers.withColumn("floor", F.lit(-np.inf)))
+    if index.tree.leaf_count > 1:
+        at_home = checkpointed(_ranked(found, settings.count))
+        found = at_home.drop("rank").unionByName(index.search(index.further_visits(askers, at_home)))
+    return _ranked(found, settings.count)
+
+
+class ProjectedIndex:
+    """All usable ``candidates``, stored with the ``cell`` of the top of the kd-tree that their projection lies in."""
+
+    def __init__(self, candidates: DataFrame, settings: SearchSettings):
+        vectors, self._settings = checkpointed(_usable(candidates)), settings
+        norm = "sqrt(aggregate(embedding, 0d, (total, value) -> total + double(value) * value))"
+        count, width, self._radius = vectors.selectExpr("count(*)", "max(size(embedding))", f"max({norm})").first()
+        most = max(1, settings.task_entries // (width or 1))
+        self._shard_size, self._block_size = min(settings.shard_size, most), min(settings.block_size, most)
+
+        cells = min(MAX_CELLS, 1 << (max(1, ceil(count / self._shard_size)) - 1).bit_length())
+        self.tree = KdTree(np.zeros((1, settings.projections)), 1)
+        if cells > 1:
+            drawn = F.pmod(F.xxhash64("vec_id"), F.lit(count)) < cells * SAMPLED_PER_CELL
+            sample = self.placed(vectors.where(drawn)).select("vec_id", "point").limit(2 * cells * SAMPLED_PER_CELL)
+            points = _matrix(sample.toArrow().sort_by("vec_id")["point"])
+            self.tree = KdTree(points, max(1, len(points) // cells))
+        self._stored = self.placed(vectors)
+        if cells > 1:
+            self._stored = checkpointed(self._stored)
+            corners = (F.array(*(end(F.col("point")[at]) for at in range(points.shape[1]))) for end in (F.min, F.max))
+            held, *boxes = self._stored.groupBy("cell").agg(*corners).toArrow().columns
+            self.tree.enclose(held.to_numpy(), *(_matrix(corner) for corner in boxes))
+
+    def placed(self, vectors: DataFrame, lifted: bool = True) -> DataFrame:
+        """Candidates, or queries unless ``lifted``, with their projected ``point`` and their home ``cell``."""
+        tree, settings, radius = self.tree, self._settings, self._radius if lifted else None
+
+        @F.arrow_udf("point array<double>, cell int")
+        def place(embeddings: pa.Array) -> pa.Array:
+            points, widths = np.zeros((len(embeddings), settings.projections)), embeddings.value_lengths().to_numpy()
+            for width in np.unique(widths):
+                points[widths == width] = _projected(_matrix(embeddings.filter(widths == width)), settings, radius)
+            offsets = np.arange(0, points.size + 1, settings.projections, dtype=np.int32)
+            columns = [pa.ListArray.from_arrays(offsets, points.ravel()), tree.homes(points)]
+            return pa.StructArray.from_arrays(columns, ["point", "cell"])
+
+        return vectors.withColumn("place", place("embedding")).select("vec_id", "embedding", "place.*")
+
+    def further_visits(self, askers: DataFrame, at_home: DataFrame) -> DataFrame:
+        """Each query once for every other ``cell`` that may hold a score above its ``floor``, its last at home."""
+        tree, settings, radius = self.tree, self._settings, self._radius
+        at_once = max(1, min(QUERIES_AT_ONCE, settings.task_entries // settings.projections // tree.leaf_count))
+
+        def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in (batch[at : at + at_once] for batch in batches for at in range(0, len(batch), at_once)):
+                norms = np.array([np.linalg.norm(np.asarray(vector.values, float)) for vector in some["embedding"]])
+                limits = _reach(some["floor"].to_numpy(), radius * norms, settings)
+                rows, cells = tree.leaves_within(_matrix(some["point"]), limits)
+                offsets = np.searchsorted(rows, np.arange(len(some) + 1)).astype(np.int32)
+                yield some.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
+
+        floors = at_home.where(F.col("rank") == settings.count).selectExpr("query_id AS vec_id", "score AS floor")
+        bounded = askers.join(floors.hint("merge"), "vec_id", "left").fillna(-np.inf, "floor")
+        reached = bounded.mapInArrow(routed, bounded.selectExpr("*", "array(cell, NULL) AS cells").schema)
+        return reached.selectExpr("vec_id", "embedding", "floor", "explode(array_remove(cells, cell)) AS cell")
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """For each query and its ``cell``, the best candidates there that reach its ``floor``."""
+        settings, radius = self._settings, self._radius
+
+        def search_part(rows: pa.Table) -> pa.Table:
+            return _search_part(settings, radius, rows)
+
+        def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+        def dealt(rows: DataFrame, own: str, visited: str, floor: Column) -> DataFrame:
+            return rows.join(shapes, "cell").select(
+                *("cell", "vec_id", "embedding", floor.alias("floor"), F.size("embedding").alias("width")),
+                F.expr(f"pmod(xxhash64(vec_id, cell), {own}s) AS {own}"),
+                F.expr(f"explode(sequence(0L, {visited}s - 1)) AS {visited}"),
+            )
+
+        parts, blocks = pieces(self._stored, self._shard_size, "parts"), pieces(visits, self._block_size, "blocks")
+        shapes = F.broadcast(checkpointed(parts.join(blocks, "cell")))
+        return (
+            dealt(visits, "block", "part", F.col("floor"))
+            .unionByName(dealt(self._stored, "part", "block", F.lit(None)))
+            .groupBy("width", "cell", "part", "block")
+            .applyInArrow(search_part, "query_id long, vec_id long, score double")
         )
 
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("vec_id")
-        ids, asks = cell["vec_id"].to_numpy(), cell["asks"].to_numpy()
-        vectors = cell["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(cell), -1)
-        found, scores = search_shard(ids[asks], vectors[asks], ids[~asks], vectors[~asks], settings)
-        filled = scores > -np.inf
-        return pa.table({"query_id": ids[asks][filled.nonzero()[0]], "vec_id": found[filled], "score": scores[filled]})
 
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        dealt(queries, "block", blocks, "shard", shards)
-        .unionByName(dealt(candidates, "shard", shards, "block", blocks))
-        .groupBy("width", "shard", "block")
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= settings.count)
-    )
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+
+
+def _search_part(settings: SearchSettings, radius: float, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("vec_id")
+    ids, floors, vectors = rows["vec_id"].to_numpy(), rows["floor"].to_numpy(), _matrix(rows["embedding"])
+    asks = ~np.isnan(floors)
+    found, scores = search_shard(ids[asks], vectors[asks], ids[~asks], vectors[~asks], settings, radius, floors[asks])
+    filled = scores > -np.inf
+    return pa.table({"query_id": ids[asks][filled.nonzero()[0]], "vec_id": found[filled], "score": scores[filled]})
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
+
+
+def _projected(vectors: np.ndarray, settings: SearchSettings, radius: float | None = None) -> np.ndarray:
+    """Project candidates, once lifted from within ``radius`` onto the unit sphere, or queries scaled onto it."""
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    scales = norms if radius is None else radius
+    on_sphere = np.hstack([vectors / scales, np.sqrt(np.maximum(0, 1 - (norms / scales) ** 2))])
+    return on_sphere @ np.random.default_rng(settings.seed).standard_normal((on_sphere.shape[1], settings.projections))
+
+
+def _reach(scores: np.ndarray, scales: np.ndarray, settings: SearchSettings) -> np.ndarray:
+    """The projected squared distance that holds anything better. On the sphere, it is 2 - 2 * score / scale."""
+    return chi_square_quantile(settings.confidence, settings.projections) * (2 - 2 * scores / scales + ROUNDING_SLACK)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -101,27 +202,31 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def search_shard(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    settings: SearchSettings,
+    radius: float | None = None,
+    floors: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the ids and scores of the best vectors found, best first; unused places score minus infinity."""
+    """Per query, the ids and scores of the best vectors found, best first; unused places score minus infinity.
+
+    ``radius`` is the largest norm in all shards. Scores below a query's entry in ``floors`` are not looked for.
+    """
     best = _BestSoFar(len(queries), settings.count)
     if not len(queries) or not len(vectors):
         return best.ids, best.scores
 
-    # With vectors lifted and queries scaled onto one unit sphere, the squared distance is 2 - 2 * score / scale.
-    norms, query_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
-    scales = norms.max() * query_norms
-    lifted = np.column_stack([vectors / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2)])
-    projection = np.random.default_rng(settings.seed).standard_normal((lifted.shape[1], settings.projections))
-    tree = KdTree(lifted @ projection, settings.leaf_size)
+    radius = radius or np.linalg.norm(vectors, axis=1).max()
+    floors = np.full(len(queries), -np.inf) if floors is None else floors
+    scales, projected = radius * np.linalg.norm(queries, axis=1), _projected(queries, settings)
+    tree = KdTree(_projected(vectors, settings, radius), settings.leaf_size)
     ids, vectors = ids[tree.order], vectors[tree.order]
 
-    stretch = chi_square_quantile(settings.confidence, settings.projections)
-    projected = (queries / query_norms[:, None]) @ projection[:-1]
-
     def verify(leaf: slice, askers: np.ndarray) -> None:
         """A matrix product picks the contenders, whose scores are then summed in order so that equal vectors tie."""
-        to_beat = best.scores[askers, -1] - ROUNDING_SLACK * scales[askers]
+        to_beat = np.maximum(best.scores[askers, -1], floors[askers]) - ROUNDING_SLACK * scales[askers]
         rows, columns = np.nonzero(queries[askers] @ vectors[leaf].T >= to_beat[:, None])
         is_other = query_ids[askers[rows]] != ids[leaf][columns]
         askers, places = askers[rows[is_other]], leaf.start + columns[is_other]
@@ -129,11 +234,11 @@ def search_shard(
 
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         some = slice(first, first + QUERIES_AT_ONCE)
-        limits = np.full(len(projected[some]), np.inf)
+        limits = _reach(floors[some], scales[some], settings)
         for wave in tree.waves(projected[some], limits):
             for leaf, askers in wave:
                 verify(leaf, first + askers)
-            limits[:] = stretch * (2 - 2 * best.scores[some, -1] / scales[some] + ROUNDING_SLACK)
+            limits[:] = _reach(np.maximum(best.scores[some, -1], floors[some]), scales[some], settings)
     return best.ids, best.scores
 
 

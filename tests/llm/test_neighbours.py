@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spindlewatch.llm import queries
+from spindlewatch.llm import neighbours, queries
 from spindlewatch.llm.kdtree import KdTree
 from spindlewatch.llm.neighbours import SearchSettings, chi_square_quantile, nearest_neighbours, search_shard
 from tests.llm.made_up import table
@@ -67,6 +67,32 @@ def test_shards_and_blocks_find_the_largest_inner_products_of_unequal_vectors(sp
     assert_good_answers(found, vectors, range(50), 5)
 
 
+def test_on_clustered_vectors_a_query_visits_a_small_and_falling_share_of_the_cells(spark, monkeypatch):
+    shares, route = [], neighbours.ProjectedIndex.further_visits
+
+    def counted(index, askers, at_home):
+        visits = route(index, askers, at_home)
+        shares.append((1 + visits.count() / askers.count()) / index.tree.leaf_count)
+        return visits
+
+    monkeypatch.setattr(neighbours.ProjectedIndex, "further_visits", counted)
+    draw = np.random.default_rng(0)
+    for count in (2000, 8000):
+        vectors = np.repeat(draw.normal(size=(count // 40, 32)), 40, axis=0) + draw.normal(0, 0.05, (count, 32))
+        vectors = draw.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+        found = nearest_neighbours(rows.where("vec_id < 60"), rows, SearchSettings(count=5, task_entries=32 * 150))
+        assert_good_answers(found.collect(), vectors, range(60), 5)
+    assert shares[1] < shares[0] / 2 and shares[1] < 0.1
+
+
+def test_a_flood_of_equal_vectors_is_cut_into_parts_and_ranked_by_id(spark):
+    vectors = [[1.0, 2.0] if vec_id % 3 else [-1.0, 1 / (1 + vec_id)] for vec_id in range(900)]
+    rows = table(spark, enumerate(vectors), VECTORS)
+    found = nearest_neighbours(rows.where("vec_id = 2"), rows, SearchSettings(count=3, shard_size=100))
+    assert sorted(found.collect()) == [(2, 1, 1, 5.0), (2, 2, 4, 5.0), (2, 3, 5, 5.0)]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (2, [-1.0, 0.0]), (2, [-3.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [9.0, 9.0, 9.0]]
