@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spindlewatch.llm.arrays import bound_arrow_batches, ranges
 from spindlewatch.llm.components import connected_components
 from spindlewatch.llm.expressions import whole_text
-from spindlewatch.llm.joins import join_side
+from spindlewatch.llm.joins import join_side, without_findings
 from spindlewatch.llm.rtree import CountTree, similar_enough
 from spindlewatch.llm.shingles import shared_tokens, shingle_count
 from spindlewatch.operators.skew import salted_join
@@ -66,7 +66,7 @@ def near_duplicate_components(documents: DataFrame, settings: JoinSettings = Joi
 
     A text with fewer words than a shingle has its whole sequence as one. A null text or one without words has no
     shingles and links with nothing. Rows with a null id take no part. Rows that share an id are one document; if
-    their texts differ, the one with the smallest SHA-256 stands for it.
+    their texts differ, the one with the smallest SHA-256 stands for it. An empty table gives no rows.
 
     Pairs that are already connected are not verified. In a crowded block, documents first meet in random cells,
     which connects most of a large group of near copies in linear time. After that, only pairs with a document
@@ -96,15 +96,19 @@ def near_duplicate_components(documents: DataFrame, settings: JoinSettings = Joi
 
 
 def without_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row, with all its columns, for each of the ``near_duplicate_components``: that with the smallest id."""
+    """One row, with all its columns, for each of the ``near_duplicate_components``: that with the smallest id.
+
+    Rows with a null id go. Of rows that share an id, the one whose text has the smallest SHA-256 can stay. Null and
+    empty texts are nobody's copies and all stay, and an empty table stays empty.
+    """
     doc_id, row = F.col("doc_id"), F.struct("*")
-    later = near_duplicate_components(documents, settings).where("doc_id != component_id").select("doc_id")
+    later = near_duplicate_components(documents, settings).where("doc_id != component_id")
     repeated = join_side(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     single = documents.where(doc_id.isNotNull()).join(repeated, "doc_id", "left_anti")
     chosen = documents.join(repeated, "doc_id", "left_semi").select(doc_id, _digest().alias("digest"), row.alias("row"))
     chosen = chosen.groupBy("doc_id").agg(F.min_by("row", "digest").alias("row")).select("row.*")
     distinct = single if repeated.isEmpty() else single.unionByName(chosen)
-    return distinct.join(join_side(later), "doc_id", "left_anti")
+    return without_findings(distinct, later.selectExpr("doc_id AS found_id"))
 
 
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
@@ -144,11 +148,10 @@ def _prepare(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, D
 
     represents = F.col("doc_id") == F.col("representative")
     surplus = membership.where(~represents | F.col("digest").isNotNull()).select(
-        F.col("doc_id").alias("surplus_id"), F.when(represents, F.col("digest")).alias("spared")
+        F.col("doc_id").alias("found_id"), F.when(represents, F.col("digest")).alias("spared")
     )
-    is_surplus = (F.col("doc_id") == F.col("surplus_id")) & (F.col("spared").isNull() | (digest != F.col("spared")))
     text_count, shingle_total = membership.where(represents).agg(F.count("*"), F.sum("n_shingles")).first()
-    originals = texts.join(join_side(surplus), is_surplus, "left_anti")
+    originals = without_findings(texts, surplus, F.col("spared").isNull() | (digest != F.col("spared")))
     tokens = shared_tokens(originals, settings.width, text_count, shingle_total or 0, settings.hot_holders)
     return membership.drop("digest"), checkpointed(_profiles(tokens, membership, settings.min_percent))
 

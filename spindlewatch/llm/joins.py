@@ -1,14 +1,45 @@
-"""Attaching narrow findings to wide documents."""
+"""Attaching narrow findings to wide documents, without shuffling the documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlewatch.llm.expressions import unused_name
 from spindlewatch.session import checkpointed
 
 MAX_BROADCAST_ROWS = 1_000_000
+# A filter has 64 bits in each of its words. One in ten other ids passes it when it holds 10 million.
+FILTER_WORDS = 1 << 20
+FILTER_BITS_PER_ID = 3
 
 
 def join_side(findings: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Store and count rows of fixed width, and mark them for broadcast if they are few, else for a shuffle join."""
     stored = checkpointed(findings)
     return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored.hint("merge")
+
+
+def without_findings(documents: DataFrame, findings: DataFrame, also: Column | None = None) -> DataFrame:
+    """The documents but those whose ``doc_id`` is the ``found_id`` of a finding, for which ``also`` holds as well.
+
+    Few findings are broadcast. Of more, only a Bloom filter of fixed size is, and only the documents that it lets
+    through are shuffled for the exact join.
+    """
+    stored, matches = checkpointed(findings), F.col("doc_id") == F.col("finding.found_id")
+    matches = matches if also is None else matches & also
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return documents.join(F.broadcast(stored.alias("finding")), matches, "left_anti")
+
+    (word, bits), name = _filter_bits("found_id"), unused_name(documents)
+    words = stored.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).select(F.struct("*").alias(name))
+    (word, bits), entry = _filter_bits("doc_id"), F.col(name)
+    bloom, passes = F.broadcast(checkpointed(words)), (word == entry["word"]) & (entry["bits"].bitwiseAND(bits) == bits)
+    suspects = documents.join(bloom, passes, "left_semi")
+    cleared = suspects.join(stored.alias("finding").hint("merge"), matches, "left_anti")
+    return documents.join(bloom, passes, "left_anti").union(cleared)
+
+
+def _filter_bits(key: str) -> tuple[Column, Column]:
+    """The word of the filter that an id falls into, and its bits there."""
+    digest = f"xxhash64(bigint({key}))"
+    bits = (f"shiftleft(1L, int(shiftright({digest}, {40 + 6 * turn}) & 63))" for turn in range(FILTER_BITS_PER_ID))
+    return F.expr(f"pmod({digest}, {FILTER_WORDS})"), F.expr(" | ".join(bits))

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spindlewatch.llm import joins
 from spindlewatch.llm.components import connected_components
 from spindlewatch.llm.jaccard import JoinSettings, near_duplicate_components, similar_pairs, without_near_duplicates
 from spindlewatch.llm.rtree import CountTree
+from tests import task_sizes
 from tests.llm import made_up
 from tests.llm.made_up import prose, table
 
@@ -85,6 +87,18 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(without_near_duplicates(documents).collect()) == [rows[1], (7, None, "d"), (8, None, "e")]
 
 
+def test_beyond_the_broadcast_limit_only_suspected_documents_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 128)
+    documents = spark.range(20_000).selectExpr("nullif(int(id), 1) AS doc_id", "id % 3 AS found_id")
+    findings = spark.range(0, 20_000, 20).selectExpr("id AS found_id", "id % 40 = 0 AS spared")
+    kept = joins.without_findings(documents, findings, ~F.col("spared"))
+    with task_sizes.recorded(spark) as stages:
+        kept_ids = sorted(row.doc_id or 0 for row in kept.collect())
+    assert kept_ids == [0, 0, *(number for number in range(2, 20_000) if number % 40 != 20)]
+    assert 2000 < sum(task.shuffled for stage in stages for task in stage) < 3500
+
+
 def test_the_tree_returns_exactly_the_points_whose_bound_suffices():
     draw = np.random.default_rng(0)
     counts = draw.poisson(draw.uniform(0.5, 6, (700, 1)), (700, 16)).astype(np.int32)
