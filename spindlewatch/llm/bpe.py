@@ -40,7 +40,8 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, max_shared_word
     """Add ``token_ids``, the encoding of each whole ``text`` without special tokens, as tiktoken would give it.
 
     Every row is encoded on its own; a null or empty text has no tokens. ``max_shared_words`` trades memory for
-    time and never changes a result. The texts are read twice, first when this function is called.
+    time and never changes a result. The texts are read twice, first when this function is called. A column of the
+    same name is replaced, and an empty table stays empty.
     """
     encode, splitter = word_encoder(vocabulary), word_splitter()
     frequent = _frequent_words(documents.select(whole_text().alias("text")), splitter, max_shared_words)

@@ -52,7 +52,8 @@ def with_language(documents: DataFrame, dictionaries: Mapping[str, bytes], min_m
     The margin, from 0 to 1, is the share of bytes that the best dictionary saves over the second best, or over
     none if there is only one. Below ``min_margin`` the text is rejected but keeps its prediction; a tie goes to
     the language that sorts first. A text that is null or has no letter, and any text if there are no
-    dictionaries, is ``und`` with margin 0 and is rejected. Every row is judged on its own.
+    dictionaries, is ``und`` with margin 0 and is rejected. Every row is judged on its own, columns of the same
+    names are replaced, and an empty table stays empty.
     """
     bound_arrow_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))

@@ -68,7 +68,8 @@ def plan_batches(
     No batch exceeds ``token_budget`` tokens with padding, and only the last of a bucket has room for another
     sequence. Sequences enter batches in an order that depends on ``seed``, not on the partitioning. A document
     whose count is null or not positive gets one row with 0 tokens and no bucket or batch. Every input row is
-    packed, even if its id is null or repeated. Only the histogram, at most ``context`` rows, is collected.
+    packed, even if its id is null or repeated, and an empty table gives no rows. Other columns play no part.
+    Only the histogram, at most ``context`` rows, is collected.
     """
     if not (1 <= context <= token_budget and buckets >= 1):
         raise ValueError("Packing needs a bucket, and a token budget that holds the context")
@@ -114,13 +115,17 @@ def _bucket_layouts(histogram: Mapping[int, int], boundaries: list[int], token_b
 def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
     """One row ``(batch_id, lengths, input_ids)`` per batch of ``plan``, with its padded sequences in slot order.
 
-    ``encoded`` must have one row ``(doc_id, token_ids)`` per document. Sequences without such a row are left out.
+    ``encoded`` has the rows ``(doc_id, token_ids)`` that were planned, and every planned slot is filled once. Rows
+    that share an id, or have none, cannot be told apart, so all their slots take the tokens of the longest. Sequences
+    without any row are left out, and an empty plan gives no batches.
     """
     own_tokens = F.expr("slice(token_ids, int(token_start) + 1, int(n_tokens))")
     padded = F.concat(own_tokens, F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
+    longest = F.max(F.struct(F.size("token_ids"), "token_ids"))["token_ids"].alias("token_ids")
+    by_id = encoded.groupBy(F.col("doc_id").alias("encoded_id")).agg(longest)
     return (
         plan.where("batch_id IS NOT NULL")
-        .join(encoded.select("doc_id", "token_ids"), "doc_id")
+        .join(by_id, F.col("doc_id").eqNullSafe(F.col("encoded_id")))
         .groupBy("batch_id")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "n_tokens", padded.alias("ids")))).alias("rows"))
         .select("batch_id", F.col("rows.n_tokens").alias("lengths"), F.col("rows.ids").alias("input_ids"))

@@ -77,7 +77,8 @@ def with_quality(
     * ``n_lines`` and those that equal an earlier line (``n_dup_lines``), begin with a bullet (``n_bullet_lines``)
       or end in an ellipsis (``n_ellipsis_lines``).
 
-    Every row is judged on its own and on its whole text. A null text counts as empty, and so as too short.
+    Every row is judged on its own and on its whole text. A null text counts as empty, and so as too short. Columns
+    of the same names are replaced, and an empty table stays empty.
     """
 
     def judged(counts: Column, names: Iterable[str]) -> Column:

@@ -1,7 +1,8 @@
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from spindlewatch.llm import queries
+from spindlewatch.llm import language, queries
 from spindlewatch.llm.examples import draw_examples
 from spindlewatch.llm.language import fit_dictionaries, with_language
 from tests.llm import made_up
@@ -10,8 +11,8 @@ from tests.llm.made_up import prose, table
 SYLLABLES = {"xa": "ka lo mi ren tus ve", "xb": "zu ich ög fü sch ach"}
 
 
-def text_in(language, seed, words=80):
-    return prose(seed, words, SYLLABLES[language])
+def text_in(name, seed, words=80):
+    return prose(seed, words, SYLLABLES[name])
 
 
 def verdicts(spark, texts, dictionaries, **options):
@@ -21,7 +22,7 @@ def verdicts(spark, texts, dictionaries, **options):
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    rows = [(text_in(language, seed), language) for language in SYLLABLES for seed in range(20)]
+    rows = [(text_in(name, seed), name) for name in SYLLABLES for seed in range(20)]
     return fit_dictionaries(table(spark, [*rows, (None, "xc"), ("unlabelled", None)], "text string, lang string"))
 
 
@@ -38,6 +39,21 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, di
     assert verdicts(spark, cases, dictionaries) == list(cases.values())
 
 
+def test_predictions_and_margins_equal_compressing_every_text_on_its_own(spark, dictionaries):
+    def plain(text):
+        letters = regex.sub(r"[^\p{L}\p{M} ][^\p{L}\p{M}]*", " ", text.lower()).encode()
+        pieces = [b" " + piece + language.PADDING for piece in regex.findall(b"(?s).{1,2048}", letters)]
+        (best, name), (second, _) = sorted(
+            (sum(len(language._compressor(content).compress(piece)) for piece in pieces), name)
+            for name, content in dictionaries.items()
+        )
+        return name, 1 - best / second, 1 - best / second < 0.02
+
+    texts = [f"{text_in('xa', seed, 13 * seed)}; 42 {text_in('xb', seed, 300).title()}!" for seed in range(60)]
+    found = with_language(made_up.documents(spark, texts), dictionaries)
+    assert [row[2:] for row in sorted(found.collect())] == list(map(plain, texts))
+
+
 def test_narrow_margins_are_rejected_but_keep_a_learned_language(spark, dictionaries):
     texts = [f"{text_in('xa', 100)} {text_in('xb', 100)}", "совсем другие буквы " * 3]
     judged = verdicts(spark, texts, dictionaries, min_margin=0.1)

@@ -1,9 +1,10 @@
 import random
 
+import regex
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import queries
-from spindlewatch.llm.quality import Threshold, with_quality
+from spindlewatch.llm.quality import STOP_WORDS, Threshold, with_quality
 from tests.llm import made_up
 from tests.llm.made_up import column, prose
 
@@ -39,6 +40,30 @@ def test_words_in_repeated_windows_equal_brute_force(spark):
     assert column(counted, "n_repeat_words") == list(map(covered, word_lists))
 
 
+def test_all_counts_equal_a_plain_version(spark):
+    def plain(text):
+        words = regex.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if line.strip(" \t\r\v\f")]
+        return {
+            "n_words": len(words),
+            "word_chars": sum(map(len, words)),
+            "n_symbols": sum(map(text.count, "#*$%&|<>")),
+            "n_capitals": sum(map(str.isupper, text)),
+            "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
+            "n_stop_words": sum(word.lower() in STOP_WORDS for word in words),
+            "n_echo_words": sum(one == other for one, other in zip(words, words[1:])),
+            "n_lines": len(lines),
+            "n_dup_lines": len(lines) - len(set(lines)),
+            "n_bullet_lines": sum(bool(regex.match(r"(?a)\s*[-*•]\s", line)) for line in lines),
+            "n_ellipsis_lines": sum(line.rstrip(" \t\r").endswith(("...", "…")) for line in lines),
+        }
+
+    draw, parts = random.Random(0), [*"  \n\n\t\r\v\u00a0#<É😀7…•", "The ", "und ", "go go ", "- ", "* ", "...", "\nx\n"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(400)]
+    counted = sorted(with_quality(made_up.documents(spark, texts)).select("doc_id", *plain("")).collect())
+    assert [row[1:] for row in counted] == [tuple(plain(text).values()) for text in texts]
+
+
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
     # Deliberately corrupted versions of one made-up text.
     words = prose(1).split()
