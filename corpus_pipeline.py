@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the columns of ``documents``; other columns are dropped. An empty table stays empty through every stage.
 """
 
+import warnings
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +23,35 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.with_quality(docs).where("kept").select(*DOCUMENT_COLUMNS)
 
 
-def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that ``lang`` names anywhere in the input."""
-    identified = language.with_language(docs, language.fit_dictionaries(docs))
-    return identified.where("NOT lang_rejected").select(*DOCUMENT_COLUMNS)
+def drop_unclear_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, dictionaries: Mapping[str, bytes] | None = None
+) -> DataFrame:
+    """Keep the documents that are clearly in one language of ``dictionaries``, by default learned from ``lang``.
+
+    Null and empty texts and ties between languages are unclear, and repeated rows share their fate. If no language
+    is known, as when ``lang`` is null throughout, nothing can be judged: all documents stay, with a warning.
+    """
+    dictionaries = language.fit_dictionaries(docs) if dictionaries is None else dictionaries
+    if dictionaries:
+        docs = language.with_language(docs, dictionaries).where("NOT lang_rejected")
+    elif not docs.isEmpty():
+        warnings.warn("No document names its language, so none is dropped for being unclear", stacklevel=2)
+    return docs.select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of exact and near copies, that with the smallest id. Rows without an id go."""
+    """Keep one row of every group of exact and near copies, that with the smallest id.
+
+    Rows without an id go, and rows that share one count once. Null and empty texts are nobody's copies.
+    """
     return jaccard.without_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and bring ``n_chars`` up to date. Other documents stay as they are."""
+    """Replace every secret by a placeholder and bring ``n_chars`` up to date.
+
+    Overlapping secrets share a placeholder. Every row stays, also a repeated one, and null and empty texts are clean.
+    """
     return (
         secrets.with_secrets(docs)
         .withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
@@ -42,7 +61,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document its place in a length-bucketed batch."""
+    """Give every token of every document its place in a length-bucketed batch.
+
+    A null or empty text gets one row without a batch. Repeated rows are all packed, and equal lengths share a bucket.
+    """
     return packing.plan_batches(packing.with_token_counts(docs, Vocabulary.read()))
 
 
@@ -56,8 +78,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet on shared storage and read back."""
-    folder = Folder.fresh(spark, "corpus")
+    """Apply all stages to ``documents``. Each result is stored as Parquet in the output folder and read back."""
+    folder = Folder.for_output(spark, "corpus")
     docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
