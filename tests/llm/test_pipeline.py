@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from spindlewatch.llm.language import fit_dictionaries
 from spindlewatch.llm.secrets import PLACEHOLDER
 from spindlewatch.sources.storage import Folder, read_table
 from tests.llm import made_up
@@ -44,3 +46,12 @@ def test_all_tokens_of_the_redacted_texts_are_packed(stages, vocabulary):
 
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_corpus_without_language_labels_stays_unless_dictionaries_are_given(spark, odd_corpus):
+    labelled = read_table(spark, odd_corpus, "documents")
+    unlabelled = labelled.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="names its language"):
+        assert corpus_pipeline.drop_unclear_language(spark, unlabelled, odd_corpus).count() == labelled.count()
+    judged = corpus_pipeline.drop_unclear_language(spark, unlabelled, odd_corpus, fit_dictionaries(labelled))
+    assert ids(judged.collect()) == ids(corpus_pipeline.drop_unclear_language(spark, labelled, odd_corpus).collect())
