@@ -1,6 +1,7 @@
 """The streaming jobs, each fed its whole archived table in several deliveries with a restart between them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spindlewatch.models.bundle import load_bundles
 from spindlewatch.models.inputs import AUTOENCODER
@@ -20,12 +21,12 @@ def _streamed_warehouse(spark: SparkSession, data_dir: str, *derived: DerivedTab
     folder = Folder.fresh(spark, "feed-stream")
     warehouse, landing = Warehouse(folder / "warehouse", derived), folder.path_of("landing")
 
-    def catch_up() -> None:
-        await_all(ingest_feed(landing, warehouse))
-        if MACHINES in derived:
-            await_all(upsert_machines(warehouse))
+    def followers() -> list[StreamingQuery]:
+        return upsert_machines(warehouse) if MACHINES in derived else []
 
-    replay(read_table(spark, data_dir, "reading_feed"), "arrival_id", landing, catch_up)
+    feed = read_table(spark, data_dir, "reading_feed")
+    replay(feed, "arrival_id", landing, lambda: await_all([*ingest_feed(landing, warehouse), *followers()]))
+    await_all(followers())
     return warehouse
 
 
