@@ -9,8 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Vectors travel in pieces of this many numbers, and a task adds up at most ``FAN_IN`` pieces at a time.
-PIECE = 1 << 16
+# Vectors travel in pieces of this many numbers, unless all are 0. A task adds up at most ``FAN_IN`` pieces at a time.
+PIECE = 1 << 15
 FAN_IN = 32
 MAX_COLLECTED_BYTES = 64 << 20
 
@@ -29,7 +29,8 @@ def vector_total(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         amounts, source = np.asarray(summarise(batches), float).ravel(), TaskContext.get().partitionId()
         for piece, start in enumerate(range(0, size, PIECE)):
-            yield _piece(piece, source, amounts[start : start + PIECE])
+            if (part := amounts[start : start + PIECE]).any():
+                yield _piece(piece, source, part)
 
     sums = rows.mapInArrow(pieces, _COLUMNS)
     while partitions > max(1, min(FAN_IN, MAX_COLLECTED_BYTES // (8 * size))):
