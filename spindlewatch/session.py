@@ -1,6 +1,7 @@
 """The Spark session and what jobs need from it: shared scratch space and parallelism."""
 
 import math
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -13,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
+UNIX_SOCKETS_SETTING = "spark.python.unix.domain.socket.enabled"
 
 
 def build_session(app_name: str = "spindlewatch", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the defaults the jobs are tuned for; ``settings`` override them."""
+    return SparkSession.builder.appName(app_name).config(map=with_defaults(settings or {})).getOrCreate()
+
+
+def with_defaults(settings: dict[str, str]) -> dict[str, str]:
+    """``settings``, completed by those that the jobs are tuned for."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
@@ -25,7 +32,15 @@ def build_session(app_name: str = "spindlewatch", settings: dict[str, str] | Non
         # Recording a Python call site for every expression slows down building wide projections.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    # Over TCP each short Python job stalls for some 40 ms, and training runs thousands in sequence. A cluster has to
+    # opt in, because the folders of its containers can be too deep for the path of a socket.
+    if os.name == "posix" and _is_local(settings.get("spark.master", "")):
+        defaults[UNIX_SOCKETS_SETTING] = "true"
+    return defaults | settings
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="spindlewatch-"))
     return context.getCheckpointDir()

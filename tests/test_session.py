@@ -5,7 +5,15 @@ from types import SimpleNamespace
 import pytest
 
 from spindlewatch.queries.ingestion import machine_dimension
-from spindlewatch.session import checkpointed, run_folder, shared_folder, spread, task_count
+from spindlewatch.session import (
+    UNIX_SOCKETS_SETTING,
+    checkpointed,
+    run_folder,
+    shared_folder,
+    spread,
+    task_count,
+    with_defaults,
+)
 from spindlewatch.sources.storage import OUTPUT_SETTING, Folder
 
 
@@ -15,6 +23,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_local_master_uses_unix_sockets_unasked():
+    assert with_defaults({"spark.master": "local[4]"})[UNIX_SOCKETS_SETTING] == "true"
+    assert with_defaults({"spark.master": "local", UNIX_SOCKETS_SETTING: "false"})[UNIX_SOCKETS_SETTING] == "false"
+    for elsewhere in ({}, {"spark.master": "yarn"}, {"spark.master": "local-cluster[2,1,1024]"}):
+        assert UNIX_SOCKETS_SETTING not in with_defaults(elsewhere)
+
+
 def test_runs_get_separate_folders_below_the_shared_one(spark):
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second
