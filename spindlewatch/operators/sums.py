@@ -1,38 +1,34 @@
 """Adding up one vector per task, such as gradients or histograms, in a tree of Spark aggregations."""
 
+import gc
 import math
 from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Vectors travel in pieces of this many numbers, unless all are 0. A task adds up at most ``FAN_IN`` pieces at a time.
 PIECE = 1 << 15
 FAN_IN = 32
 MAX_COLLECTED_BYTES = 64 << 20
 
-_COLUMNS = "piece int, source int, amounts binary"
+Summarise = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
+_COLUMNS = StructType().add("piece", "integer").add("source", "integer").add("amounts", "binary")
 
-def vector_total(
-    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, partitions: int
-) -> np.ndarray:
+
+def vector_total(rows: DataFrame, summarise: Summarise, size: int, partitions: int) -> np.ndarray:
     """The sum over the ``partitions`` of ``rows`` of ``summarise(batches)``, an array of ``size`` numbers.
 
     The driver receives at most ``MAX_COLLECTED_BYTES``, or one vector if that is more. Vectors are added in the
     order of their partitions, whichever task ends first.
     """
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        amounts, source = np.asarray(summarise(batches), float).ravel(), TaskContext.get().partitionId()
-        for piece, start in enumerate(range(0, size, PIECE)):
-            if (part := amounts[start : start + PIECE]).any():
-                yield _piece(piece, source, part)
-
-    sums = rows.mapInArrow(pieces, _COLUMNS)
+    sums = rows.mapInArrow(partial(_pieces, summarise, PIECE), _COLUMNS)
     while partitions > max(1, min(FAN_IN, MAX_COLLECTED_BYTES // (8 * size))):
         grouped = sums.withColumn("group", F.expr(f"int(source div {FAN_IN})")).groupBy("piece", "group")
         sums, partitions = grouped.applyInArrow(_added, _COLUMNS), math.ceil(partitions / FAN_IN)
@@ -42,6 +38,25 @@ def vector_total(
     return total
 
 
+def _pieces(summarise: Summarise, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    amounts, source = np.asarray(summarise(batches), float).ravel(), TaskContext.get().partitionId()
+    for piece, start in enumerate(range(0, len(amounts), length)):
+        if (part := amounts[start : start + length]).any():
+            yield _piece(piece, source, part)
+    _settle_worker()
+
+
+@cache
+def _settle_worker() -> None:
+    """Exempt what this Python worker has loaded from the search for garbage cycles, once.
+
+    A worker runs a full collection after every task, and its next task waits for it. Walking through NumPy, Arrow
+    and pandas takes longer than a short pass does. Exempt objects are still freed with their last reference.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _piece(piece: int, source: int, amounts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"piece": np.int32([piece]), "source": np.int32([source]), "amounts": [amounts.tobytes()]})
 

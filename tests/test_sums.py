@@ -1,3 +1,6 @@
+import gc
+import os
+
 import numpy as np
 import pytest
 
@@ -14,3 +17,17 @@ def test_the_total_is_the_same_however_many_levels_add_it_up(spark, monkeypatch,
 
     rows = spark.range(0, 1000, numPartitions=7).where("id >= 197")
     assert list(sums.vector_total(rows, last_digits, 10, 7)) == [80] * 7 + [81] * 3
+
+
+def test_a_worker_exempts_its_modules_from_garbage_collection_only_once(spark):
+    def worker(batches):
+        return np.array([os.getpid(), gc.get_freeze_count(), sum(map(len, batches))])
+
+    rows, exempt = spark.range(5, numPartitions=1), {}
+    for _ in range(200):
+        process, count, _ = sums.vector_total(rows, worker, 3, 1)
+        exempt.setdefault(process, []).append(count)
+        if len(exempt[process]) == 3:
+            break
+    _, second, third = exempt[process]
+    assert 10_000 < third <= second
