@@ -188,7 +188,10 @@ def _split(texts: pa.Array, splitter: re.Pattern) -> tuple[pa.DictionaryArray, n
     # In UTF-8, white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[:-2], is_bound[text_bounds] = (data[:-1] == ord(" ")) & visible[1:], True
+    is_bound[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+    # What follows the last byte of a text belongs to another text.
+    is_bound[text_bounds - 1] = False
+    is_bound[text_bounds] = True
     chunk_bounds = np.flatnonzero(is_bound).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(chunk_bounds) - 1, pa.py_buffer(chunk_bounds), pa.py_buffer(data))
 

@@ -2,13 +2,17 @@ import random
 from hashlib import sha256
 from string import ascii_letters
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spindlewatch.llm import queries
+from spindlewatch.llm import bpe, queries
 from spindlewatch.llm.bpe import decoded, with_token_ids
-from spindlewatch.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from spindlewatch.llm.vocabulary import SPLIT_PATTERN, Vocabulary, word_splitter
 from tests.llm import made_up
 
 AWKWARD_TEXTS = [
@@ -50,6 +54,14 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, exp
     assert [row.bytes for row in rows] == [(text or "").encode() for text in texts]
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.text("aAzZstlrev@[`{  ''\n\t\x1c\x7f1.À×÷ÿſƀ\xa0\u2028\u0301東😀", max_size=30), max_size=6))
+def test_cutting_into_chunks_first_gives_the_words_of_the_pattern(texts):
+    words, bounds = bpe._split(pa.array(texts, pa.string()), word_splitter())
+    found = [words[start:end].to_pylist() for start, end in zip(bounds, bounds[1:])]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_the_query_digests_every_sample_document(spark, medium_data, sample_documents, expected_ids):
     expected = [digests(row["doc_id"], row["text"], expected_ids(row["text"])) for row in sample_documents]
     assert sorted(map(tuple, queries.bpe_round_trip(spark, medium_data).collect())) == sorted(expected)
