@@ -9,17 +9,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.subspace import leading_eigenpairs
 from spindlewatch.operators.sums import vector_total
 from spindlewatch.session import task_count
+from spindlewatch.sources.storage import small_table
 
 COMPONENTS = 16
 ENTRIES_PER_BLOCK = 1 << 19
 ENTRIES_PER_TASK = (1 << 20, 1 << 24)
 
+WHITENING_COLUMNS = (
+    "count bigint, mean array<double>, axes array<array<double>>, variances array<double>, residuals array<double>,"
+    " total_variance double, identity_error double"
+)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -112,6 +118,23 @@ def with_whitened(embeddings: DataFrame, whitening: Whitening) -> DataFrame:
     return embeddings.withColumn("whitened", whiten(F.when(is_finite(vector) & (F.size(vector) == len(mean)), vector)))
 
 
+def whitening_table(spark: SparkSession, whitening: Whitening) -> DataFrame:
+    """A fit as one row to store, so that vectors that come later can be brought into the very same space."""
+    record = {name: np.asarray(value).tolist() for name, value in vars(whitening).items()}
+    return small_table(spark, [record], WHITENING_COLUMNS)
+
+
+def whitening_from_table(table: DataFrame) -> Whitening:
+    """The fit that a ``whitening_table`` holds."""
+    rows = table.take(2)
+    if len(rows) != 1:
+        raise ValueError("A stored whitening has exactly one row")
+    (row,) = rows
+    mean, variances, residuals = map(np.array, (row.mean, row.variances, row.residuals))
+    axes = np.reshape(row.axes, (len(mean), len(variances)))
+    return Whitening(row["count"], mean, axes, variances, residuals, row.total_variance, row.identity_error)
+
+
 def _gram(rows: np.ndarray) -> np.ndarray:
     return rows.T @ rows
 

@@ -105,3 +105,13 @@ def test_repeated_and_missing_ids_keep_their_rows_and_a_deviation_beyond_64_bits
         (-1, 1, 2, None),
         (1, None, 2, None),
     ]
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_stored_fit_comes_back_exactly(spark, folder, count):
+    vectors = [(vector.tolist(),) for vector in np.random.default_rng(0).normal(size=(count, 3))]
+    fitted = fit_whitening(table(spark, vectors, "embedding array<double>"), components=2)
+    stored = folder.write("whitening", whitening.whitening_table(spark, fitted))
+    np.testing.assert_equal(vars(whitening.whitening_from_table(stored)), vars(fitted))
+    with pytest.raises(ValueError, match="exactly one row"):
+        whitening.whitening_from_table(stored.limit(0))
