@@ -34,6 +34,8 @@ STEPS_PER_TURN = 1024
 # Stands before and after a word's tokens, and for the rank of a merge that does not exist.
 NO_TOKEN = MAX_TOKENS - 1
 NO_MERGE = NO_TOKEN * MAX_TOKENS
+# These Latin letters are letters in every version of Unicode, so a run of them is one word.
+PLAIN_WORD = r"\A ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{17F}]+\z"
 
 
 def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, max_shared_words: int = MAX_SHARED_WORDS) -> DataFrame:
@@ -181,8 +183,8 @@ def _independent_merges(cells: Column, best: Column, reach: int) -> Column:
 def _split(texts: pa.Array, splitter: re.Pattern) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in order, and the bounds of each text among them.
 
-    A word never runs across the start of a space that a visible character follows. So the texts are cut there
-    first, and the pattern only has to split the distinct chunks.
+    A word never runs across the start of a space that a visible character follows, nor from a letter on to anything
+    else. So the texts are cut there first, as far as single bytes tell, and only the distinct chunks are split.
     """
     data, text_bounds = utf8_bytes(texts)
     # In UTF-8, white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
@@ -192,17 +194,28 @@ def _split(texts: pa.Array, splitter: re.Pattern) -> tuple[pa.DictionaryArray, n
     # What follows the last byte of a text belongs to another text.
     is_bound[text_bounds - 1] = False
     is_bound[text_bounds] = True
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_bound[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     chunk_bounds = np.flatnonzero(is_bound).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(chunk_bounds) - 1, pa.py_buffer(chunk_bounds), pa.py_buffer(data))
 
     chunks = pc.dictionary_encode(chunks)
-    split = pa.array(map(splitter.findall, chunks.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+    split = _words_of_chunks(chunks.dictionary, splitter)
     distinct = pc.dictionary_encode(split.values)
     codes = pa.ListArray.from_arrays(split.offsets, distinct.indices).take(chunks.indices)
     words = pa.DictionaryArray.from_arrays(codes.values, distinct.dictionary)
     return words, codes.offsets.to_numpy()[np.searchsorted(chunk_bounds, text_bounds)]
 
 
+def _words_of_chunks(chunks: pa.Array, splitter: re.Pattern) -> pa.ListArray:
+    """Most chunks are plainly a single word. Only the others go through the pattern."""
+    is_plain = pc.match_substring_regex(chunks, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    plain, others = chunks.filter(is_plain), chunks.filter(~is_plain).to_numpy(zero_copy_only=False)
+    singles = pa.ListArray.from_arrays(np.arange(len(plain) + 1, dtype=np.int32), plain)
+    split = pa.concat_arrays([singles, pa.array(map(splitter.findall, others), singles.type)])
+    return split.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+
 def _frequent_words(texts: DataFrame, splitter: re.Pattern, most: int) -> DataFrame:
     """At most ``most`` of the words that occur most often. A histogram of the counts finds the cut without a sort."""
 
@@ -229,7 +242,11 @@ def _runs_between_rare_words(
     words: pa.DictionaryArray, text_bounds: np.ndarray, known_words: pa.Array, known_ids: pa.ListArray
 ) -> pa.StructArray:
     """Per text, its words that are not known, and the runs of ids before, between and after them."""
-    entries = pc.index_in(words.dictionary, known_words.cast(pa.string())).take(words.indices)
+    # The hash table is built from the words at hand, which are far fewer than the known ones.
+    codes = pc.index_in(known_words.cast(pa.string()), words.dictionary).fill_null(-1).to_numpy()
+    met, places = np.flatnonzero(codes >= 0), np.full(len(words.dictionary), -1, np.int32)
+    places[codes[met]] = met
+    entries = pa.array(places, mask=places < 0).take(words.indices)
     ids = known_ids.take(entries)
     rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
     rare_before = np.searchsorted(rare, text_bounds).astype(np.int32)
