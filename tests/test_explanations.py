@@ -1,12 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spindlewatch.models import importance, shapley
-from spindlewatch.models.bundle import load_bundles
+from spindlewatch.models.bundle import Bundle, load_bundles
 from spindlewatch.models.importance import permutation_importance
+from spindlewatch.models.inputs import CLASSIFIER, Input
 from spindlewatch.queries import scoring
 from spindlewatch.sources.storage import read_table
-from tests import brute_force
+from tests import brute_force, task_sizes
 from tests.comparison import assert_same_table
 
 
@@ -105,3 +107,38 @@ def test_importances_are_the_same_when_failures_are_too_many_to_share(spark, sma
     shared = permutation_importance(small_readings, forest).toArrow()
     monkeypatch.setattr(importance, "MAX_SHARED_SCORES", 0)
     assert_same_table(permutation_importance(small_readings, forest).toArrow(), shared)
+
+
+def test_importances_are_exact_without_shuffling_a_row_per_score(spark, monkeypatch):
+    limits = {"MAX_SHARED_SCORES": 0, "SCORES_PER_STRETCH": 7000, "SCORES_PER_TALLY": 1, "PLACES_PER_RUN": 900}
+    for name, value in limits.items():
+        monkeypatch.setattr(importance, name, value)
+    dice, count, sensors = np.random.default_rng(0), 20_000, ["air_temp_k", "torque_nm", "tool_wear_min"]
+    values = dice.normal(size=(3, count)).round(1)
+    labels = (values.sum(axis=0) + dice.normal(size=count) > 2).astype(int)
+    columns = {"udi": np.arange(count), "machine_failure": labels, **dict(zip(sensors, values))}
+    readings = spark.createDataFrame(pa.table(columns))
+    layer = {"activation": "sigmoid", "weights": [[1.0, 0.7071, 0.3183]], "biases": [0.0]}
+    model = Bundle(CLASSIFIER, [Input(name, 0.0) for name in sensors], layers=[layer])
+    with task_sizes.recorded(spark) as stages:
+        found = permutation_importance(readings, model).collect()
+    assert sum(task.shuffled for tasks in stages for task in tasks) < 5 * count
+
+    def area(inputs):
+        return brute_force.average_precision(labels, model.scorer()(inputs).round(9))
+
+    draws = readings.orderBy("udi").selectExpr(*(f"xxhash64('shuffle:42', {repeat}, udi)" for repeat in (1, 2, 3)))
+    donors = [values[:, np.argsort(column.to_numpy())] for column in draws.toArrow().columns]
+    for row, moved in zip(found, np.eye(3, dtype=bool), strict=True):
+        drops = area(values) - np.array([area(np.where(moved[:, None], donor, values)) for donor in donors])
+        assert row[1:] == pytest.approx((area(values), drops.mean(), drops.std()), abs=1e-11)
+
+
+def test_swaps_by_sets_of_leaves_equal_swaps_by_walking(spark, small_data, monkeypatch):
+    forest = stored(spark, small_data, "forest")
+    groups = np.minimum(np.arange(len(forest.inputs)), 11)
+    cuts = [node["cut"] for tree in forest.trees for node in tree if node["cut"] is not None]
+    sides = np.random.default_rng(0).choice(cuts, size=(3, len(groups), 1500))
+    by_sets = forest.scorer().with_swaps(sides[0], sides[1:], groups)
+    monkeypatch.setattr("spindlewatch.models.scorer.MAX_WORDS_PER_TREE", 0)
+    np.testing.assert_allclose(by_sets, forest.scorer().with_swaps(sides[0], sides[1:], groups), atol=1e-12)
