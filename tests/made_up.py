@@ -55,6 +55,17 @@ def frame(spark, table, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
 
 
+def noisy_readings(spark, count):
+    """Readings that fail more often the higher their torque and wear, and now and then for no reason."""
+    dice, rows = random.Random(5), []
+    for udi in range(count):
+        air, torque, wear = round(dice.gauss(300, 2), 1), round(dice.gauss(40, 10), 1), dice.randrange(250)
+        sensors = air, round(air + dice.gauss(10, 1), 1), dice.randrange(1200, 2000), torque, wear
+        failed = dice.random() < 0.05 or torque + wear / 10 + dice.gauss(0, 5) > 70
+        rows.append(reading(udi, type=dice.choice("LMH"), machine_failure=int(failed), **dict(zip(SENSORS, sensors))))
+    return frame(spark, "sensor_readings", rows)
+
+
 def write_tables(tables, directory: Path) -> str:
     """Write all seven tables; those that are not given are empty."""
     for name, schema in SCHEMAS.items():
