@@ -31,3 +31,12 @@ def test_a_worker_exempts_its_modules_from_garbage_collection_only_once(spark):
             break
     _, second, third = exempt[process]
     assert 10_000 < third <= second
+
+
+@pytest.mark.parametrize(("fan_in", "collected_bytes"), [(32, 1 << 20), (2, 1 << 20), (32, 1)])
+def test_the_total_of_blocks_is_the_same_however_many_levels_add_it_up(spark, monkeypatch, fan_in, collected_bytes):
+    for name, value in {"PIECE": 4, "FAN_IN": fan_in, "MAX_COLLECTED_BYTES": collected_bytes}.items():
+        monkeypatch.setattr(sums, name, value)
+    numbers = spark.sparkContext.range(197, 1000, numSlices=7)
+    total = sums.block_total(numbers, lambda own: np.bincount(np.fromiter(own, int) % 10, minlength=10), 10)
+    assert list(total) == [80] * 7 + [81] * 3
